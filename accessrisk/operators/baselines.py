@@ -33,8 +33,13 @@ BASELINE_PROFILE_COLUMNS = (
 ROLE_COLUMNS = ("role_pct_offhours", "role_pct_export", "role_mean_sens", "role_pct_failure")
 
 
-def pair_activity(events: DataFrame) -> DataFrame:
-    """Per (user_id, resource) -- NULL resource being one value -- counts, sums and the first event."""
+def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
+    """Per (user_id, resource) -- NULL resource being one value -- counts, sums and the first event.
+
+    ``keys`` are the columns that identify an event row (``event_id``, plus
+    ``tile_copy`` for an amplified log); the first event is the earliest,
+    ties going to the smallest key.
+    """
     return events.groupBy("user_id", "resource").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum("is_offhours").alias("n_offhours"),
@@ -45,7 +50,7 @@ def pair_activity(events: DataFrame) -> DataFrame:
         F.max("sensitivity_score").alias("max_sensitivity"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.min(F.struct("timestamp", "event_id")).alias("first_event"),
+        F.min(F.struct("timestamp", *keys)).alias("first_event"),
     )
 
 
@@ -114,11 +119,14 @@ def user_resource_sets(pairs: DataFrame) -> DataFrame:
 
 def first_access_events(pairs: DataFrame) -> DataFrame:
     """Per (user, resource): the earliest event (ties to the smallest id) and the pair's count."""
+    extra = [F.col(f"first_event.{k}").alias(f"first_{k}")
+             for k in pairs.schema["first_event"].dataType.fieldNames()
+             if k not in ("timestamp", "event_id")]
     return pairs.select(
         "user_id", "resource",
         F.col("first_event.event_id").alias("first_event_id"),
         F.col("first_event.timestamp").alias("first_seen"),
-        "n_events",
+        "n_events", *extra,
     )
 
 

@@ -96,21 +96,22 @@ def deviation_features() -> dict[str, Column]:
     }
 
 
-def first_event_ids(first_access: DataFrame) -> DataFrame:
-    """The compact set of event ids that first touched their (user, resource) pair."""
-    return first_access.select(F.col("first_event_id").alias("event_id"),
+def first_event_ids(first_access: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
+    """The compact set of event keys that first touched their (user, resource) pair."""
+    return first_access.select(*[F.col(f"first_{k}").alias(k) for k in keys],
                                F.lit(1).alias("is_first_time_resource"))
 
 
-def event_features(events: DataFrame, users: DataFrame, first_access: DataFrame) -> DataFrame:
+def event_features(events: DataFrame, users: DataFrame, first_access: DataFrame,
+                   keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Every event with its user's habits, profile, role values and the fifteen features."""
     enriched = dimension_join(events, users, ["user_id"], weight="total_events")
-    enriched = dimension_join(enriched, first_event_ids(first_access), ["event_id"])
+    enriched = dimension_join(enriched, first_event_ids(first_access, keys), list(keys))
     enriched = enriched.withColumn(
         "is_first_time_resource", F.coalesce(F.col("is_first_time_resource"), F.lit(0)))
     return (enriched.withColumns(deviation_features())
             .withColumns(policy_flags())
-            .select(*EVENT_FEATURE_COLUMNS))
+            .select(*EVENT_FEATURE_COLUMNS, *[k for k in keys if k != "event_id"]))
 
 
 def feature_vector(df: DataFrame) -> Column:

@@ -92,3 +92,38 @@ class AuditRun:
     @cached_property
     def features(self) -> DataFrame:
         return FE.event_features(self.events, self.users, self.first_access)
+
+    # -- scoring -------------------------------------------------------------
+    model_id: str = config.DEFAULT_MODEL_ID
+
+    @cached_property
+    def forest(self):
+        from accessrisk.operators.forest import load_forest
+        return load_forest(self.table("forest_node"), self.table("forest_model"), self.model_id)
+
+    @cached_property
+    def model_scores(self) -> DataFrame:
+        """Features with raw_score / anomaly_score from the saved model (materialised once)."""
+        from accessrisk.operators.forest import score_events
+        return self._keep(score_events(self.features, self.forest), "model_scores")
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        from accessrisk.operators.ranking import percentile_risk
+        return percentile_risk(self.model_scores)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        from accessrisk.operators.scoring import scored_events
+        return self._keep(scored_events(self.ranked), "scored_events")
+
+    # -- downstream of scoring ------------------------------------------------
+    @cached_property
+    def evaluated(self) -> DataFrame:
+        from accessrisk.operators.evaluate import evaluated_events
+        return evaluated_events(self.scored)
+
+    @cached_property
+    def audit_log(self) -> DataFrame:
+        from accessrisk.operators.dlp import dlp_audit_log
+        return dlp_audit_log(self.scored)

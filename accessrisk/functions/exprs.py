@@ -34,12 +34,14 @@ def _char_class() -> str:
 # A regex character class valid in both Java and RE2 syntax.
 WHITESPACE_CLASS = _char_class()
 STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same set as a plain string of characters, for trim functions.
+WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_CODEPOINTS for c in range(lo, hi + 1))
 
 
 def clean_category(col: Column | str) -> Column:
-    """Lower-case and strip leading/trailing Unicode white space."""
+    """Lower-case and strip leading/trailing Unicode white space (a trim, not a regex)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, STRIP_PATTERN, ""))
+    return F.lower(F.btrim(c, F.lit(WHITESPACE_CHARS)))
 
 
 def rnd(col: Column | str, digits: int) -> Column:

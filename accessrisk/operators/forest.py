@@ -53,33 +53,40 @@ def make_normality_kernel():
 
     ``kernel(model, x)`` returns s = 2^(-mean path / c(sample_size)) for each
     row of raw features ``x``, where ``model`` is the dict of flat arrays
-    built by ``flatten_forest``.
+    built by ``FlatForest.arrays``. Leaves loop to themselves with an infinite
+    threshold, so every row simply takes ``max_depth`` steps with no masks:
+    one gather each for the split feature, the row's value, the threshold
+    and the child, over a (rows x trees) array of node numbers.
     """
     import numpy as np
 
     def kernel(model: dict, x):
+        x = np.asarray(x, dtype=np.float64)
         if len(x) == 0:
             return np.zeros(0)
-        uniq, inverse = np.unique(x, axis=0, return_inverse=True)
-        z = (uniq - model["scale_mean"]) / model["scale_std"]
-        n = len(z)
+        z = (x - model["scale_mean"]) / model["scale_std"]
+        n, k = z.shape
         roots = model["roots"]
-        node = np.broadcast_to(roots, (n, len(roots))).copy()
-        rows = np.arange(n)[:, None]
-        feature, threshold = model["feature"], model["threshold"]
-        left, right = model["left"], model["right"]
-        for _ in range(model["max_depth"] + 1):
-            feat = feature[node]
-            inner = feat >= 0
-            if not inner.any():
-                break
-            value = z[rows, np.where(inner, feat, 0)]
-            nxt = np.where(value <= threshold[node], left[node], right[node])
-            node = np.where(inner, nxt, node)
-        mean_path = model["leaf_path"][node].sum(axis=1) / node.shape[1]
+        feat, thr, child = model["feat"], model["thr"], model["child"]
+        total = np.zeros(n)
+        for start in range(0, n, 4096):
+            zc = np.ascontiguousarray(z[start:start + 4096])
+            rows = len(zc)
+            flat = zc.ravel()
+            base = (np.arange(rows, dtype=np.int32) * k)[:, None]
+            node = np.broadcast_to(roots, (rows, len(roots))).copy()
+            for _ in range(model["max_depth"]):
+                f = feat[node]
+                f += base
+                go = flat[f] > thr[node]
+                node <<= 1
+                node += go
+                node = child[node]
+            # trees summed in a fixed order: equal rows get bit-identical sums
+            total[start:start + rows] = model["leaf_path"][node].sum(axis=1)
+        mean_path = total / len(roots)
         c = model["c_sample"]
-        s = np.power(2.0, -mean_path / c) if c > 0 else np.ones(n)
-        return s[inverse.reshape(-1)]
+        return np.power(2.0, -mean_path / c) if c > 0 else np.ones(n)
 
     return kernel
 
@@ -101,12 +108,18 @@ class FlatForest:
     offset: float
 
     def arrays(self) -> dict:
-        """Plain arrays and numbers: what is broadcast to executors."""
+        """Plain arrays and numbers, in the kernel's layout: what is broadcast to executors."""
+        leaf = self.feature < 0
+        gid = np.arange(len(self.feature))
+        child = np.empty(2 * len(self.feature), dtype=np.int32)
+        child[0::2] = np.where(leaf, gid, self.left)
+        child[1::2] = np.where(leaf, gid, self.right)
         return {
-            "roots": self.roots, "feature": self.feature, "threshold": self.threshold,
-            "left": self.left, "right": self.right, "leaf_path": self.leaf_path,
-            "max_depth": self.max_depth, "scale_mean": self.scale_mean,
-            "scale_std": self.scale_std,
+            "roots": self.roots.astype(np.int32),
+            "feat": np.where(leaf, 0, self.feature).astype(np.int32),
+            "thr": np.where(leaf, np.inf, self.threshold),
+            "child": child, "leaf_path": self.leaf_path, "max_depth": self.max_depth,
+            "scale_mean": self.scale_mean, "scale_std": self.scale_std,
             "c_sample": float(average_path_length(np.array([float(self.sample_size)]))[0]),
         }
 
@@ -164,9 +177,14 @@ def load_forest(forest_node: DataFrame, forest_model: DataFrame, model_id: str)
     return flatten_forest(nodes, params)
 
 
-def score_events(features: DataFrame, forest: FlatForest) -> DataFrame:
-    """Append ``raw_score`` (higher is more normal) and ``anomaly_score`` = -raw_score."""
-    spark = features.sparkSession
+def score_vectors(vectors: DataFrame, forest: FlatForest, columns: list[str] | None = None
+                  ) -> DataFrame:
+    """Append ``raw_score`` (higher is more normal) and ``anomaly_score`` = -raw_score.
+
+    ``columns`` are the 15 model inputs in model order (default: the feature
+    names); NULL counts as 0. Scoring runs in Arrow batches on executors.
+    """
+    spark = vectors.sparkSession
     shared = spark.sparkContext.broadcast(forest.arrays())
     kernel = make_normality_kernel()
 
@@ -177,10 +195,15 @@ def score_events(features: DataFrame, forest: FlatForest) -> DataFrame:
         x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
         return pd.Series(kernel(shared.value, x))
 
-    inputs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in config.FEATURE_COLUMNS]
-    s = normality(*inputs)
-    raw = -s - F.lit(forest.offset)
-    return features.withColumn("raw_score", raw).withColumn("anomaly_score", -F.col("raw_score"))
+    names = columns or list(config.FEATURE_COLUMNS)
+    inputs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names]
+    raw = -normality(*inputs) - F.lit(forest.offset)
+    return vectors.withColumn("raw_score", raw).withColumn("anomaly_score", -F.col("raw_score"))
+
+
+def score_events(features: DataFrame, forest: FlatForest) -> DataFrame:
+    """Score every row directly (each row through the kernel)."""
+    return score_vectors(features, forest)
 
 
 # ---------------------------------------------------------------------------

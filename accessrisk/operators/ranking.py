@@ -26,9 +26,6 @@ from accessrisk import config
 from accessrisk.functions import rnd
 from accessrisk.operators.joins import dimension_join
 
-_GRID = 4096
-
-
 def _bucketize(df: DataFrame, col: str, splits: list[float], out: str) -> DataFrame:
     if len(splits) < 3:
         return df.withColumn(out, F.lit(0.0))
@@ -37,32 +34,56 @@ def _bucketize(df: DataFrame, col: str, splits: list[float], out: str) -> DataFr
     return b.transform(df.withColumn(as_double, F.col(col).cast("double"))).drop(as_double)
 
 
-def value_ranks(df: DataFrame, col: str, *, rows_per_bucket: int = 1_000_000,
-                max_buckets: int = 4096) -> DataFrame:
-    """Per distinct non-NULL value of ``col``: ``n`` rows holding it and ``below`` rows smaller."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    grid = [i / _GRID for i in range(1, _GRID)]
-    stats = counts.agg(F.count(F.lit(1)).alias("d"),
-                       F.percentile_approx(F.col(col).cast("double"), grid, 10 * _GRID).alias("q")
-                       ).first()
-    distinct = int(stats["d"] or 0)
+def _bucket_splits(df: DataFrame, col: str, distinct: int, rows_per_bucket: int,
+                   max_buckets: int) -> list[float]:
     buckets = min(max(math.ceil(distinct / rows_per_bucket), 1), max_buckets)
-    step = _GRID / buckets
-    chosen = sorted({float(stats["q"][int(round(k * step)) - 1]) for k in range(1, buckets)}) \
-        if buckets > 1 and stats["q"] else []
-    splits = [-math.inf] + [v for v in chosen if math.isfinite(v)] + [math.inf]
-    bucketed = _bucketize(counts, col, splits, "bucket")
-    totals = bucketed.groupBy("bucket").agg(F.sum("n").alias("bucket_n"))
+    if buckets <= 1:
+        return [-math.inf, math.inf]
+    probs = [k / buckets for k in range(1, buckets)]
+    q = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10 * buckets)
+               .alias("q")).first()["q"] or []
+    return [-math.inf] + sorted({float(v) for v in q if math.isfinite(v)}) + [math.inf]
+
+
+def rank_weighted(df: DataFrame, col: str, weight: str, *, rows_per_bucket: int = 1_000_000,
+                  max_buckets: int = 4096) -> tuple[DataFrame, int]:
+    """Add ``_rank_n`` (total weight of rows with this value) and ``_rank_below`` (weight of
+    smaller values) to every row of a table whose rows carry a weight; returns the table and the total weight.
+
+    Rows are range-bucketed on the value; running sums run inside each bucket
+    and bucket offsets come from a table of at most ``max_buckets`` rows.
+    """
+    stats = df.agg(F.sum(weight).alias("w"), F.approx_count_distinct(col, 0.02).alias("d")).first()
+    total, distinct = int(stats["w"] or 0), int(stats["d"] or 0)
+    splits = _bucket_splits(df, col, distinct, rows_per_bucket, max_buckets)
+    bucketed = _bucketize(df.where(F.col(col).isNotNull()), col, splits, "_bucket")
+    totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_n"))
     # at most max_buckets rows: a single ordered window is cheap here
     offsets = totals.withColumn(
-        "offset",
-        F.sum("bucket_n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
-        - F.col("bucket_n"),
-    ).select("bucket", "offset")
-    within = Window.partitionBy("bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    return (bucketed.join(F.broadcast(offsets), "bucket")
-            .withColumn("below", F.col("offset") + F.sum("n").over(within) - F.col("n"))
-            .select(col, "n", "below"))
+        "_offset",
+        F.sum("_bucket_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+        - F.col("_bucket_n"),
+    ).select("_bucket", "_offset")
+    upto = Window.partitionBy("_bucket").orderBy(col).rangeBetween(Window.unboundedPreceding, 0)
+    peers = Window.partitionBy("_bucket", col)
+    ranked = (bucketed.join(F.broadcast(offsets), "_bucket")
+              .withColumn("_rank_n", F.sum(weight).over(peers).cast("bigint"))
+              .withColumn("_rank_below",
+                          (F.col("_offset") + F.sum(weight).over(upto) - F.col("_rank_n"))
+                          .cast("bigint"))
+              .drop("_bucket", "_offset"))
+    return ranked, total
+
+
+def value_ranks(df: DataFrame, col: str, **opts) -> DataFrame:
+    """Per distinct non-NULL value of ``col``: ``n`` rows holding it and ``below`` rows smaller.
+
+    Rows are first collapsed to one per value (map-side combined), so a value
+    held by a third of the table is still one row in the ranking windows.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
+    ranked, _ = rank_weighted(counts, col, "_w", **opts)
+    return ranked.select(col, F.col("_rank_n").alias("n"), F.col("_rank_below").alias("below"))
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
@@ -92,14 +113,25 @@ def _risk_columns(fraction: F.Column) -> dict:
     return {"base_risk": base, "ml_score": rnd(base, 2)}
 
 
-def percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", **rank_opts) -> DataFrame:
-    """Add ``base_risk`` = 100 (r/n)^2.5 with r the average 1-based rank over the whole table."""
-    ranks = value_ranks(scores, score_col, **rank_opts)
-    n_total = ranks.agg(F.sum("n")).first()[0] or 0
-    avg_rank = F.col("below") + (F.col("n") + F.lit(1)) / F.lit(2.0)
-    ranked = dimension_join(scores, ranks, [score_col], weight="n")
+def percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
+                    weight: str | None = None, **rank_opts) -> DataFrame:
+    """Add ``base_risk`` = 100 (r/n)^2.5 with r the average 1-based rank over the whole table.
+
+    With ``weight``, each row of ``scores`` stands for that many events (a
+    distinct feature vector and its event count) and is ranked in place.
+    Without it, scores are collapsed per value, ranked, and joined back.
+    """
+    if weight is not None:
+        ranked, n_total = rank_weighted(scores, score_col, weight, **rank_opts)
+        ranked = ranked.withColumnsRenamed({"_rank_n": "_n", "_rank_below": "_below"})
+    else:
+        ranks = value_ranks(scores, score_col, **rank_opts) \
+            .withColumnsRenamed({"n": "_n", "below": "_below"})
+        n_total = ranks.agg(F.sum("_n")).first()[0] or 0
+        ranked = dimension_join(scores, ranks, [score_col], weight="_n")
+    avg_rank = F.col("_below") + (F.col("_n") + F.lit(1)) / F.lit(2.0)
     return ranked.withColumns(_risk_columns(avg_rank / F.lit(float(max(n_total, 1))))) \
-                 .drop("n", "below")
+                 .drop("_n", "_below")
 
 
 def approx_percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,

@@ -41,6 +41,18 @@ def with_event_ids(log: DataFrame) -> DataFrame:
     return log.withColumn("event_id", F.xxhash64(h, F.row_number().over(w)))
 
 
+def first_copies(log: DataFrame) -> DataFrame:
+    """One row per event_id: the first-received copy (copies are identical anyway).
+
+    One shuffle on the uniformly spread event id and a sort inside each
+    partition; cheaper than a generic dropDuplicates, whose string-valued
+    buffers force a sort-based aggregation on both sides of the shuffle.
+    """
+    order = [F.col("received_at").asc_nulls_last()] if "received_at" in log.columns else []
+    w = Window.partitionBy("event_id").orderBy(*(order or [F.col("timestamp")]))
+    return log.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def calendar_columns(ts: str = "timestamp") -> dict:
     """Calendar parts of the event time; Monday is day 0."""
     return {
@@ -56,7 +68,7 @@ def standardise_events(log: DataFrame) -> DataFrame:
     """One row per distinct event with cleaned categories, encodings, calendar parts and flags."""
     require_columns(log, config.REQUIRED_LOG_COLUMNS, "access log")
     log = with_event_ids(log)
-    deduped = log.dropDuplicates(["event_id"])
+    deduped = first_copies(log)
     cleaned = deduped.select(
         "event_id",
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),

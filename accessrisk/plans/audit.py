@@ -73,7 +73,7 @@ class AuditRun:
 
     @cached_property
     def baselines(self) -> DataFrame:
-        return self._keep(B.user_baselines_from_pairs(self.pairs, self.profiles), "user_baselines")
+        return B.user_baselines_from_pairs(self.pairs, self.profiles)
 
     @cached_property
     def roles(self) -> DataFrame:
@@ -86,8 +86,7 @@ class AuditRun:
     # -- features ----------------------------------------------------------
     @cached_property
     def users(self) -> DataFrame:
-        return self._keep(FE.user_dimension(self.baselines, self.profiles, self.roles),
-                          "user_dimension")
+        return FE.user_dimension(self.baselines, self.profiles, self.roles)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -101,16 +100,35 @@ class AuditRun:
         from accessrisk.operators.forest import load_forest
         return load_forest(self.table("forest_node"), self.table("forest_model"), self.model_id)
 
+    @cached_property
+    def features_stage(self) -> DataFrame:
+        return self._keep(self.features, "event_features")
+
+    @cached_property
+    def vector_risk(self) -> DataFrame:
+        """Each distinct feature vector scored once, ranked with its event count as weight."""
+        from accessrisk.operators.features import distinct_vectors
+        from accessrisk.operators.forest import score_vectors
+        from accessrisk.operators.features import VECTOR_KEYS
+        from accessrisk.operators.ranking import percentile_risk
+        from accessrisk.session import spread_for_python
+        vectors = self._keep(distinct_vectors(self.features_stage), "feature_vectors")
+        vectors = spread_for_python(vectors)
+        vectors = score_vectors(vectors, self.forest, VECTOR_KEYS)
+        vectors = self._keep(vectors, "vector_scores")
+        return self._keep(percentile_risk(vectors, weight="n"), "vector_risk")
+
     @cached_property
     def model_scores(self) -> DataFrame:
-        """Features with raw_score / anomaly_score from the saved model (materialised once)."""
-        from accessrisk.operators.forest import score_events
-        return self._keep(score_events(self.features, self.forest), "model_scores")
+        """Features with raw_score, anomaly_score, base_risk and ml_score for every event."""
+        from accessrisk.operators.features import VECTOR_KEYS, vector_key_columns
+        from accessrisk.operators.joins import dimension_join
+        keyed = self.features_stage.select("*", *vector_key_columns())
+        return dimension_join(keyed, self.vector_risk, VECTOR_KEYS, weight="n").drop(*VECTOR_KEYS, "n")
 
     @cached_property
     def ranked(self) -> DataFrame:
-        from accessrisk.operators.ranking import percentile_risk
-        return percentile_risk(self.model_scores)
+        return self.model_scores
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -64,3 +64,18 @@ def broadcast_budget_bytes(spark: SparkSession) -> int:
     else:
         value = int(text)
     return max(value, 0)
+
+
+def spread_for_python(df: DataFrame, rows_per_task: int = 8192) -> DataFrame:
+    """Round-robin ``df`` into enough partitions that a CPU-heavy Python step runs in parallel.
+
+    Adaptive execution sizes partitions by bytes and would pack a small but
+    expensive-to-score table into one task; an explicit partition count is
+    kept as given. ``df`` should be cheap to count (e.g. just materialised).
+    """
+    spark = df.sparkSession
+    rows = df.count()
+    parallel = spark.sparkContext.defaultParallelism
+    parts = max(1, min(-(-rows // rows_per_task), max(parallel, 1) * 64))
+    parts = max(parts, min(parallel, -(-rows // 512)))
+    return df.repartition(parts)

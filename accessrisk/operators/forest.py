@@ -230,7 +230,7 @@ def _unit_hash(*cols) -> F.Column:
 
 
 def training_sample(vectors: DataFrame, n_events: int, n_trees: int, max_samples: int,
-                    seed: int) -> DataFrame:
+                    seed: int, prefilter: bool = True) -> DataFrame:
     """(tree_id, event_id, z...) rows: each tree gets psi = min(max_samples, n) distinct events.
 
     With at least n_trees x psi events the pool of the n_trees x psi smallest
@@ -242,7 +242,7 @@ def training_sample(vectors: DataFrame, n_events: int, n_trees: int, max_samples
     pool = n_trees * psi
     zcols = [f"z{i}" for i in range(len(config.FEATURE_COLUMNS))]
     if n_events >= pool:
-        keep = min(1.0, 4.0 * pool / max(n_events, 1))
+        keep = min(1.0, 4.0 * pool / max(n_events, 1)) if prefilter else 1.0
         keyed = vectors.withColumn("_u", _unit_hash(F.lit(seed), F.col("event_id")))
         cand = keyed.where(F.col("_u") < F.lit(keep))
         ranked = cand.withColumn("_rank", F.row_number().over(Window.orderBy("_u", "event_id")))

@@ -86,9 +86,15 @@ def value_ranks(df: DataFrame, col: str, **opts) -> DataFrame:
     return ranked.select(col, F.col("_rank_n").alias("n"), F.col("_rank_below").alias("below"))
 
 
-def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
-    """Quantile ``q`` of ``col`` with linear interpolation between order statistics."""
-    ranks = value_ranks(df, col)
+def exact_quantile(df: DataFrame, col: str, q: float, weight: str | None = None) -> float | None:
+    """Quantile ``q`` of ``col`` with linear interpolation between order statistics
+    (each row counted ``weight`` times when given)."""
+    if weight is None:
+        ranks = value_ranks(df, col)
+    else:
+        ranked, _ = rank_weighted(df, col, weight)
+        ranks = ranked.select(col, F.col("_rank_n").alias("n"),
+                              F.col("_rank_below").alias("below")).distinct()
     n = ranks.agg(F.sum("n")).first()[0]
     if not n:
         return None
@@ -134,9 +140,14 @@ def percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
                  .drop("_n", "_below")
 
 
-def approx_percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
-                           grid: int = 2000, accuracy: int = 100_000) -> DataFrame:
-    """Like ``percentile_risk`` with the rank fraction within about 1/(2 grid) + 1/accuracy."""
+def risk_reference(scores: DataFrame, score_col: str = "anomaly_score", *, grid: int = 2000,
+                   accuracy: int = 100_000) -> tuple[DataFrame, list[float], int]:
+    """A frozen, compact picture of a score distribution: one quantile sketch pass.
+
+    Returns a lookup table of at most grid + 2 rows (segment, boundary, the
+    rank fraction of a score equal to the boundary, and of a score strictly
+    above it), the Bucketizer splits, and the number of scores.
+    """
     probs = [i / grid for i in range(grid + 1)]
     stats = scores.agg(F.count(F.lit(1)).alias("n"),
                        F.percentile_approx(F.col(score_col).cast("double"), probs, accuracy)
@@ -149,15 +160,18 @@ def approx_percentile_risk(scores: DataFrame, score_col: str = "anomaly_score",
         first_i.setdefault(v, i)
         last_i[v] = i
     values = sorted(first_i)
-    spark = scores.sparkSession
     rows = [(0.0, None, None, 0.5 / grid)]
     for b, v in enumerate(values, start=1):
-        b = float(b)
-        exact = (first_i[v] + last_i[v]) / (2.0 * grid)
-        gap = (last_i[v] + 0.5) / grid
-        rows.append((b, v, exact, gap))
-    table = spark.createDataFrame(rows, "segment double, boundary double, p_exact double, p_gap double")
-    splits = [-math.inf] + values + [math.inf]
+        rows.append((float(b), v, (first_i[v] + last_i[v]) / (2.0 * grid), (last_i[v] + 0.5) / grid))
+    table = scores.sparkSession.createDataFrame(
+        rows, "segment double, boundary double, p_exact double, p_gap double")
+    return table, [-math.inf] + values + [math.inf], n
+
+
+def apply_risk_reference(scores: DataFrame, reference: tuple[DataFrame, list[float], int],
+                         score_col: str = "anomaly_score") -> DataFrame:
+    """base_risk / ml_score of each score from its approximate rank fraction in the reference."""
+    table, splits, n = reference
     seg = _bucketize(scores, score_col, splits, "segment")
     joined = seg.join(F.broadcast(table), "segment", "left")
     p = F.when(F.col(score_col).cast("double") == F.col("boundary"), F.col("p_exact")) \
@@ -166,6 +180,13 @@ def approx_percentile_risk(scores: DataFrame, score_col: str = "anomaly_score",
     return joined.withColumns(_risk_columns(p)).drop("segment", "boundary", "p_exact", "p_gap")
 
 
+def approx_percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
+                           grid: int = 2000, accuracy: int = 100_000) -> DataFrame:
+    """Like ``percentile_risk`` with the rank fraction within about 1/(2 grid) + 1/accuracy."""
+    ref = risk_reference(scores, score_col, grid=grid, accuracy=accuracy)
+    return apply_risk_reference(scores, ref, score_col)
+
+
 def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` (which must be a total order) without a one-task window.
 

@@ -107,24 +107,12 @@ class AuditRun:
     @cached_property
     def vector_risk(self) -> DataFrame:
         """Each distinct feature vector scored once, ranked with its event count as weight."""
-        from accessrisk.operators.features import distinct_vectors
-        from accessrisk.operators.forest import score_vectors
-        from accessrisk.operators.features import VECTOR_KEYS
-        from accessrisk.operators.ranking import percentile_risk
-        from accessrisk.session import spread_for_python
-        vectors = self._keep(distinct_vectors(self.features_stage), "feature_vectors")
-        vectors = spread_for_python(vectors)
-        vectors = score_vectors(vectors, self.forest, VECTOR_KEYS)
-        vectors = self._keep(vectors, "vector_scores")
-        return self._keep(percentile_risk(vectors, weight="n"), "vector_risk")
+        return score_vectors_once(self.features_stage, self.forest, self._keep)
 
     @cached_property
     def model_scores(self) -> DataFrame:
         """Features with raw_score, anomaly_score, base_risk and ml_score for every event."""
-        from accessrisk.operators.features import VECTOR_KEYS, vector_key_columns
-        from accessrisk.operators.joins import dimension_join
-        keyed = self.features_stage.select("*", *vector_key_columns())
-        return dimension_join(keyed, self.vector_risk, VECTOR_KEYS, weight="n").drop(*VECTOR_KEYS, "n")
+        return attach_vector_scores(self.features_stage, self.vector_risk)
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -145,3 +133,26 @@ class AuditRun:
     def audit_log(self) -> DataFrame:
         from accessrisk.operators.dlp import dlp_audit_log
         return dlp_audit_log(self.scored)
+
+
+def score_vectors_once(features: DataFrame, forest, keep=materialise, rank: bool = True
+                       ) -> DataFrame:
+    """Distinct feature vectors with their event count ``n``, raw/anomaly scores and, when
+    ``rank``, base_risk / ml_score from the weighted global rank."""
+    from accessrisk.operators.features import VECTOR_KEYS, distinct_vectors
+    from accessrisk.operators.forest import score_vectors
+    from accessrisk.operators.ranking import percentile_risk
+    from accessrisk.session import spread_for_python
+    vectors = spread_for_python(keep(distinct_vectors(features), "feature_vectors"))
+    vectors = keep(score_vectors(vectors, forest, VECTOR_KEYS), "vector_scores")
+    if not rank:
+        return vectors
+    return keep(percentile_risk(vectors, weight="n"), "vector_risk")
+
+
+def attach_vector_scores(features: DataFrame, vector_table: DataFrame) -> DataFrame:
+    """Join per-vector results back to every event (salted for vectors many events share)."""
+    from accessrisk.operators.features import VECTOR_KEYS, vector_key_columns
+    from accessrisk.operators.joins import dimension_join
+    keyed = features.select("*", *vector_key_columns())
+    return dimension_join(keyed, vector_table, VECTOR_KEYS, weight="n").drop(*VECTOR_KEYS, "n")

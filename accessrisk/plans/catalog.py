@@ -171,3 +171,68 @@ def overview_kpis(spark, base_dir): return R.overview_kpis(_run(spark, base_dir)
 
 def alert_count(df: DataFrame) -> int:
     return df.where(F.col("risk_score") >= F.lit(config.ANOMALY_THRESHOLD)).count()
+
+
+# -- feed, model fitting and multi-stage jobs -------------------------------------------
+def json_feed_events(spark, base_dir):
+    from accessrisk.sources.feed import feed_events
+    return feed_events(_run(spark, base_dir).table("log_feed"))
+
+
+def feed_quarantine(spark, base_dir):
+    from accessrisk.sources.feed import feed_quarantine as quarantine
+    return quarantine(_run(spark, base_dir).table("log_feed"))
+
+
+def feed_stream_ingest(spark, base_dir):
+    from accessrisk.session import stage_path
+    from accessrisk.sources.tables import table_path
+    from accessrisk.streaming.feed_ingest import run_feed_ingest
+    return run_feed_ingest(spark, table_path(base_dir, "log_feed"), stage_path(spark, "feed_ingest"))
+
+
+def streaming_risk_scoring(spark, base_dir):
+    from accessrisk.session import stage_path
+    from accessrisk.streaming.risk_stream import run_risk_stream
+    return run_risk_stream(spark, base_dir, stage_path(spark, "risk_stream"))
+
+
+def streaming_dlp_enforcement(spark, base_dir):
+    from accessrisk.session import stage_path
+    from accessrisk.streaming.risk_stream import run_risk_stream
+    return run_risk_stream(spark, base_dir, stage_path(spark, "dlp_stream"), dlp=True)
+
+
+def fit_isolation_forest(spark, base_dir):
+    from accessrisk.plans.jobs import fit_isolation_forest as fit
+    return fit(spark, base_dir)
+
+
+def train_and_score(spark, base_dir):
+    from accessrisk.plans.jobs import train_and_score as train
+    return train(spark, base_dir)
+
+
+def historical_baseline_scoring(spark, base_dir):
+    from accessrisk.plans.jobs import historical_baseline_scoring as historical
+    return historical(spark, base_dir)
+
+
+def tiled_scale_scoring(spark, base_dir):
+    from accessrisk.plans.jobs import tiled_scale_scoring as tiled
+    return tiled(spark, base_dir)
+
+
+def csv_stage_round_trip(spark, base_dir):
+    from accessrisk.plans.jobs import csv_stage_round_trip as round_trip
+    return round_trip(spark, base_dir)
+
+
+def end_to_end_audit_run(spark, base_dir):
+    from accessrisk.plans.jobs import end_to_end_audit_run as whole_run
+    return whole_run(spark, base_dir)
+
+
+def investigation_dashboard(spark, base_dir):
+    from accessrisk.plans.jobs import investigation_dashboard as dashboard
+    return dashboard(spark, base_dir)

@@ -174,3 +174,27 @@ def _role_baselines_cte(baselines: str = "user_baselines", name: str = "role_bas
 
 USER_BASELINES_CTE = _user_baselines_cte()
 ROLE_BASELINES_CTE = _role_baselines_cte()
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
+
+def _base_ctes() -> tuple[str, ...]:
+    from accessrisk.operators.standardise import STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE
+    return (STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE, USER_BASELINES_CTE)
+
+
+USER_BASELINES_SQL = _with(*_base_ctes()) + "SELECT * FROM user_baselines"
+ROLE_BASELINES_SQL = _with(*_base_ctes(), ROLE_BASELINES_CTE) + "SELECT * FROM role_baselines"
+
+USER_RESOURCE_SETS_SQL = _with(*_base_ctes()[:1]) + """
+SELECT user_id,
+       coalesce(list_sort(list(DISTINCT resource) FILTER (WHERE resource IS NOT NULL)), []) AS resource_set,
+       CAST(count(DISTINCT resource) AS INTEGER) AS n_resources
+FROM standardised_events GROUP BY user_id"""
+
+FIRST_ACCESS_EVENTS_SQL = _with(*_base_ctes()[:1]) + """
+SELECT user_id, resource, arg_min(event_id, ("timestamp", event_id)) AS first_event_id,
+       min("timestamp") AS first_seen, count(*) AS n_events
+FROM standardised_events GROUP BY user_id, resource"""

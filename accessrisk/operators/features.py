@@ -202,3 +202,50 @@ def event_features_cte(events: str = "standardised_events", baselines: str = "us
 
 
 EVENT_FEATURES_CTE = event_features_cte()
+
+
+def _feature_ctes() -> str:
+    from accessrisk.operators.baselines import ROLE_BASELINES_CTE, USER_BASELINES_CTE
+    from accessrisk.operators.standardise import STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE
+    return "WITH " + ",".join((STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE, USER_BASELINES_CTE,
+                               ROLE_BASELINES_CTE, EVENT_FEATURES_CTE)) + "\n"
+
+
+EVENT_FEATURES_SQL = _feature_ctes() + "SELECT * FROM event_features"
+
+ACCESS_POLICY_FLAGS_SQL = _feature_ctes() + """
+SELECT event_id, cross_dept_access, priv_mismatch, admin_op_by_nonadmin, stale_account_active
+FROM event_features"""
+
+FEATURE_VECTORS_SQL = _feature_ctes() + "SELECT event_id, [" + ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in config.FEATURE_COLUMNS) + "] AS features FROM event_features"
+
+FEATURE_SUMMARY_SQL = _feature_ctes() + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {i} AS position, avg(coalesce(CAST({c} AS DOUBLE), 0.0)) AS mean, "
+    f"avg(CASE WHEN {c} > 0 THEN 1.0 ELSE 0.0 END) AS nonzero_share FROM event_features"
+    for i, c in enumerate(config.FEATURE_COLUMNS))
+
+FEATURE_SCALER_STATS_SQL = _feature_ctes() + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c}' AS feature, avg(coalesce(CAST({c} AS DOUBLE), 0.0)) AS mean, "
+    f"CASE WHEN stddev_pop(coalesce(CAST({c} AS DOUBLE), 0.0)) = 0 THEN 1.0 "
+    f"ELSE stddev_pop(coalesce(CAST({c} AS DOUBLE), 0.0)) END AS scale FROM event_features"
+    for i, c in enumerate(config.FEATURE_COLUMNS))
+
+TOP_HABIT_DEVIATIONS_SQL = _feature_ctes() + """
+SELECT CAST(row_number() OVER (ORDER BY offhours_deviation + export_deviation DESC, event_id) AS INTEGER) AS rank,
+       event_id, user_id, "timestamp", action, offhours_deviation, export_deviation,
+       offhours_deviation + export_deviation AS deviation_sum
+FROM event_features ORDER BY deviation_sum DESC, event_id LIMIT 20"""
+
+PSEUDO_LABELS_SQL = _feature_ctes() + """,
+lab AS (
+  SELECT event_id, list_filter([
+    CASE WHEN is_failure = 1 AND sensitivity_score >= 3 AND is_offhours = 1 THEN '1-A' END,
+    CASE WHEN is_export = 1 AND stale_account_active = 1 AND time_classification IN ('night', 'unusual_hours') THEN '1-B' END,
+    CASE WHEN action = 'admin_operation' AND sensitivity_score >= 3 AND privilege_level = 'user' THEN '1-C' END,
+    CASE WHEN is_first_time_resource = 1 AND sensitivity_score >= 3 AND is_offhours = 1 THEN '1-D' END,
+    CASE WHEN is_export = 1 AND is_offhours = 1 AND sensitivity_score >= 3 THEN '2-E' END,
+    CASE WHEN cross_dept_access = 1 AND sensitivity_score >= 3 AND (is_offhours = 1 OR is_first_time_resource = 1) THEN '2-F' END,
+    CASE WHEN admin_op_by_nonadmin = 1 THEN '2-G' END], lambda x: x IS NOT NULL) AS rules
+  FROM event_features)
+SELECT event_id, CAST(CASE WHEN len(rules) > 0 THEN 1 ELSE 0 END AS INTEGER) AS y_true_pseudo, rules FROM lab"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from accessrisk import config
 from accessrisk.functions import flag, fmt, rnd, text_or_unknown, timestamp_text
-from accessrisk.operators.explain import ALERT_ORDER
+from accessrisk.operators.explain import alert_order
 from accessrisk.operators.ranking import global_row_number
 
 
@@ -226,7 +226,7 @@ def filter_alerts(scored: DataFrame, min_risk: float = 50.0,
     kept = scored.where(cond).select(
         "event_id", "timestamp", "username", "department", "action", "resource",
         "resource_sensitivity", "time_classification", "risk_score", "severity", "ml_score")
-    ranked = global_row_number(kept, list(ALERT_ORDER))
+    ranked = global_row_number(kept, alert_order())
     return ranked.select("rank", "event_id", "timestamp", "username", "department", "action",
                          "resource", "resource_sensitivity", "time_classification", "risk_score",
                          "severity")
@@ -247,9 +247,9 @@ def alert_label() -> Column:
 
 
 def top_alerts(scored: DataFrame, k: int = 5) -> DataFrame:
-    top = scored.orderBy(*ALERT_ORDER).limit(int(k))
+    top = scored.orderBy(*alert_order()).limit(int(k))
     return top.select(
-        F.row_number().over(Window.orderBy(*ALERT_ORDER)).alias("rank"), "event_id", "timestamp",
+        F.row_number().over(Window.orderBy(*alert_order())).alias("rank"), "event_id", "timestamp",
         "username", "department", "action", "resource", "resource_sensitivity",
         "time_classification", "risk_score", "severity", "ml_score", alert_label().alias("label"))
 
@@ -263,3 +263,91 @@ def overview_kpis(audit: DataFrame) -> DataFrame:
     return c.select("n_events", "n_flagged",
                     F.try_divide(F.col("n_flagged").cast("double"), F.col("n_events").cast("double"))
                     .alias("flagged_share"), "n_critical", "n_blocked", "n_users")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports that need no model.
+
+def _ctes(with_features: bool = False) -> str:
+    from accessrisk.operators.baselines import ROLE_BASELINES_CTE, USER_BASELINES_CTE
+    from accessrisk.operators.features import EVENT_FEATURES_CTE
+    from accessrisk.operators.standardise import STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE
+    parts = [STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE, USER_BASELINES_CTE]
+    if with_features:
+        parts += [ROLE_BASELINES_CTE, EVENT_FEATURES_CTE]
+    return "WITH " + ",".join(parts) + "\n"
+
+
+def _r(expr: str, d: int) -> str:
+    return f"(round_even(({expr}) * {10 ** d}.0::DOUBLE, 0) / {10 ** d}.0::DOUBLE)"
+
+
+def _describe_sql(table: str, columns: Sequence[str]) -> str:
+    parts = []
+    for c in columns:
+        v = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count({v}) AS count, {_r(f'avg({v})', 3)} AS mean, "
+            f"{_r(f'stddev_samp({v})', 3)} AS std, {_r(f'min({v})', 3)} AS min, "
+            f"{_r(f'quantile_cont({v}, 0.25)', 3)} AS q25, {_r(f'quantile_cont({v}, 0.5)', 3)} AS q50, "
+            f"{_r(f'quantile_cont({v}, 0.75)', 3)} AS q75, {_r(f'max({v})', 3)} AS max FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_SUMMARY_SQL = _ctes() + """
+SELECT count(*) AS n_events, (SELECT count(*) FROM standardised_profiles) AS n_profiles,
+       CAST(min("timestamp") AS DATE) AS first_date, CAST(max("timestamp") AS DATE) AS last_date,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT resource) AS n_resources,
+       avg(is_failure) AS failure_rate, avg(is_offhours) AS offhours_rate, avg(is_export) AS export_rate
+FROM standardised_events"""
+
+CATEGORY_BREAKDOWN_SQL = _ctes() + """,
+long AS (
+  SELECT 'action' AS dimension, action AS value FROM standardised_events
+  UNION ALL SELECT 'time_classification', time_classification FROM standardised_events
+  UNION ALL SELECT 'resource_sensitivity', resource_sensitivity FROM standardised_events)
+SELECT dimension, value, count(*) AS n,
+       count(*) / (SELECT count(*) FROM standardised_events) AS share
+FROM long WHERE value IS NOT NULL GROUP BY dimension, value"""
+
+HOURLY_VOLUME_SQL = _ctes() + "SELECT hour, count(*) AS n_events FROM standardised_events GROUP BY hour"
+MONTHLY_VOLUME_SQL = _ctes() + "SELECT year_month, count(*) AS n_events FROM standardised_events GROUP BY year_month"
+
+PRIVILEGE_SUMMARY_SQL = _ctes() + f"""
+SELECT privilege_level, {_r('avg(pct_offhours)', 3)} AS pct_offhours, {_r('avg(pct_weekend)', 3)} AS pct_weekend,
+       {_r('avg(pct_export)', 3)} AS pct_export, {_r('avg(mean_sensitivity)', 3)} AS mean_sensitivity
+FROM user_baselines WHERE privilege_level IS NOT NULL GROUP BY privilege_level"""
+
+ACCOUNT_SUMMARY_SQL = _ctes() + """
+SELECT count(*) AS n_users, count(*) FILTER (WHERE total_events > 0) AS n_active_in_logs,
+       count(*) FILTER (WHERE stale_account = 1) AS n_stale,
+       CASE WHEN count(stale_account) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE stale_account = 1)) / count(stale_account) END AS stale_share
+FROM user_baselines"""
+
+BASELINE_SAMPLE_SQL = _ctes() + """
+SELECT user_id, department, privilege_level, pct_offhours, pct_export, mean_sensitivity, total_events
+FROM user_baselines ORDER BY user_id LIMIT 5"""
+
+DESCRIBE_BASELINES_SQL = _ctes() + _describe_sql("user_baselines", BASELINE_RATE_COLUMNS)
+DESCRIBE_FEATURES_SQL = _ctes(True) + _describe_sql("event_features", config.FEATURE_COLUMNS)
+
+OFFHOURS_BY_PRIVILEGE_SQL = _ctes() + """
+SELECT privilege_level, count(*) AS n_users, min(pct_offhours) AS min,
+       quantile_cont(pct_offhours, 0.25) AS q1, quantile_cont(pct_offhours, 0.5) AS median,
+       quantile_cont(pct_offhours, 0.75) AS q3, max(pct_offhours) AS max
+FROM user_baselines WHERE privilege_level IS NOT NULL GROUP BY privilege_level"""
+
+INACTIVITY_HISTOGRAM_SQL = _ctes() + """
+SELECT CAST(2 * floor(days_inactive / 2) AS INTEGER) AS bin_start,
+       CAST(2 * floor(days_inactive / 2) + 2 AS INTEGER) AS bin_end, count(*) AS n_users
+FROM user_baselines WHERE days_inactive IS NOT NULL GROUP BY 1, 2"""
+
+FEATURE_CORRELATIONS_SQL = _ctes(True) + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+    + (f"CASE WHEN stddev_pop(CAST({a} AS DOUBLE)) > 0 THEN 1.0 END" if a == b else
+       f"CASE WHEN stddev_pop(CAST({a} AS DOUBLE)) > 0 AND stddev_pop(CAST({b} AS DOUBLE)) > 0 THEN "
+       f"covar_pop(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) / (stddev_pop(CAST({a} AS DOUBLE)) * "
+       f"stddev_pop(CAST({b} AS DOUBLE))) END")
+    + " AS corr FROM event_features"
+    for a in config.FEATURE_COLUMNS for b in config.FEATURE_COLUMNS)

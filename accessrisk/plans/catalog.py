@@ -144,7 +144,7 @@ def alert_context(spark, base_dir, event_id: int | None = None):
     """Investigation view of one alert; by default the riskiest event."""
     scored = _run(spark, base_dir).scored
     if event_id is None:
-        top = scored.orderBy(*X.ALERT_ORDER).select("event_id").first()
+        top = scored.orderBy(*X.alert_order()).select("event_id").first()
         event_id = top["event_id"] if top else -1
     return X.alert_context(scored, event_id)
 

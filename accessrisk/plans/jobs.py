@@ -197,7 +197,7 @@ def investigation_dashboard(spark: SparkSession, base_dir: str, min_risk: float
     run = AuditRun.from_dir(spark, base_dir)
     audit = materialise(run.audit_log, "dlp_audit_log")
     evaluated = E.evaluated_events(audit)
-    top = X.ALERT_ORDER
+    top = X.alert_order()
     chosen = audit.orderBy(*top).select("event_id").first()
     panels = {
         "overview_kpis": R.overview_kpis(audit),

@@ -63,3 +63,42 @@ def feed_events(feed: DataFrame) -> DataFrame:
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Invalid messages with their feed_offset and the reason."""
     return parse_feed(feed).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+# Reference SQL (DuckDB): valid feed messages, first-received copy per event id.
+JSON_FEED_EVENTS_SQL = """
+WITH parsed AS (
+  SELECT feed_offset, received_at, payload,
+         json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_object,
+         json_keys(payload) AS keys
+  FROM log_feed WHERE payload IS NOT NULL
+),
+fields AS (
+  SELECT feed_offset, received_at,
+    TRY_CAST(json_extract(payload, '$.event_id') AS BIGINT) AS event_id,
+    json_type(payload, '$.event_id') AS id_type,
+    json_extract_string(payload, '$.timestamp') AS ts_text,
+    json_type(payload, '$.timestamp') AS ts_type,
+    json_extract_string(payload, '$.user_id') AS user_id,
+    json_extract_string(payload, '$.username') AS username,
+    json_extract_string(payload, '$.action') AS action,
+    json_extract_string(payload, '$.resource') AS resource,
+    json_extract_string(payload, '$.resource_sensitivity') AS resource_sensitivity,
+    json_extract_string(payload, '$.status') AS status,
+    json_extract_string(payload, '$.source_ip') AS source_ip,
+    json_extract_string(payload, '$.time_classification') AS time_classification,
+    keys
+  FROM parsed WHERE is_object
+),
+valid AS (
+  SELECT *, CAST(COALESCE(try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S.%f'),
+                          try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S')) AS TIMESTAMP) AS "timestamp"
+  FROM fields
+  WHERE id_type IN ('UBIGINT', 'BIGINT') AND ts_type = 'VARCHAR'
+    AND list_has_all(keys, ['event_id', 'timestamp', 'user_id', 'username', 'action', 'resource',
+                            'resource_sensitivity', 'status', 'source_ip', 'time_classification'])
+)
+SELECT event_id, "timestamp", user_id, username, action, resource, resource_sensitivity, status,
+       source_ip, time_classification, feed_offset, received_at
+FROM valid WHERE "timestamp" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_offset) = 1"""

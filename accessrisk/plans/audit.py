@@ -8,6 +8,7 @@ both cuts lineage and keeps a Python scorer from running twice.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,3 +157,37 @@ def attach_vector_scores(features: DataFrame, vector_table: DataFrame) -> DataFr
     from accessrisk.operators.joins import dimension_join
     keyed = features.select("*", *vector_key_columns())
     return dimension_join(keyed, vector_table, VECTOR_KEYS, weight="n").drop(*VECTOR_KEYS, "n")
+
+
+_RUNS: dict[tuple, AuditRun] = {}
+
+
+def _fingerprint(base_dir: str) -> tuple | None:
+    """Size and modification time of the audit inputs, when they are local files."""
+    marks = []
+    for name in ("access_log", "user_profile", "forest_node", "forest_model", "log_feed"):
+        path = os.path.join(base_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        marks.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(marks)
+
+
+def shared_run(spark: SparkSession, base_dir: str) -> AuditRun:
+    """The audit run over ``base_dir``; queries in one session share its stage tables
+    while the input files are unchanged (otherwise a fresh run is built)."""
+    mark = _fingerprint(base_dir)
+    if mark is None:
+        return AuditRun.from_dir(spark, base_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), mark)
+    if key not in _RUNS:
+        _RUNS[key] = AuditRun.from_dir(spark, base_dir)
+    return _RUNS[key]
+
+
+def fresh_run(spark: SparkSession, base_dir: str) -> AuditRun:
+    """Forget the shared stages of ``base_dir`` so the next query rebuilds them."""
+    for key in [k for k in _RUNS if k[1] == os.path.abspath(base_dir)]:
+        del _RUNS[key]
+    return shared_run(spark, base_dir)

@@ -16,11 +16,11 @@ from accessrisk.operators import ranking as RK
 from accessrisk.operators import reports as R
 from accessrisk.operators.features import POLICY_FLAG_COLUMNS
 from accessrisk.operators.tiling import tile_events
-from accessrisk.plans.audit import AuditRun
+from accessrisk.plans.audit import AuditRun, shared_run
 
 
 def _run(spark: SparkSession, base_dir: str) -> AuditRun:
-    return AuditRun.from_dir(spark, base_dir)
+    return shared_run(spark, base_dir)
 
 
 # -- ingest -------------------------------------------------------------------
@@ -62,34 +62,34 @@ def inactivity_histogram(spark, base_dir):
 
 
 # -- features -----------------------------------------------------------------
-def event_features(spark, base_dir): return _run(spark, base_dir).features
+def event_features(spark, base_dir): return _run(spark, base_dir).features_stage
 def first_access_events(spark, base_dir): return _run(spark, base_dir).first_access.select(
     "user_id", "resource", "first_event_id", "first_seen", "n_events")
 
 
 def access_policy_flags(spark, base_dir):
-    return _run(spark, base_dir).features.select("event_id", *POLICY_FLAG_COLUMNS)
+    return _run(spark, base_dir).features_stage.select("event_id", *POLICY_FLAG_COLUMNS)
 
 
-def feature_vectors(spark, base_dir): return FE.feature_vectors(_run(spark, base_dir).features)
-def feature_summary(spark, base_dir): return R.feature_summary(_run(spark, base_dir).features)
+def feature_vectors(spark, base_dir): return FE.feature_vectors(_run(spark, base_dir).features_stage)
+def feature_summary(spark, base_dir): return R.feature_summary(_run(spark, base_dir).features_stage)
 
 
 def describe_features(spark, base_dir):
-    return R.describe(_run(spark, base_dir).features, config.FEATURE_COLUMNS)
+    return R.describe(_run(spark, base_dir).features_stage, config.FEATURE_COLUMNS)
 
 
 def approx_describe_features(spark, base_dir):
-    return R.describe(_run(spark, base_dir).features, config.FEATURE_COLUMNS, approximate=True)
+    return R.describe(_run(spark, base_dir).features_stage, config.FEATURE_COLUMNS, approximate=True)
 
 
-def feature_correlations(spark, base_dir): return R.feature_correlations(_run(spark, base_dir).features)
-def top_habit_deviations(spark, base_dir): return R.top_habit_deviations(_run(spark, base_dir).features)
+def feature_correlations(spark, base_dir): return R.feature_correlations(_run(spark, base_dir).features_stage)
+def top_habit_deviations(spark, base_dir): return R.top_habit_deviations(_run(spark, base_dir).features_stage)
 
 
 def feature_scaler_stats(spark, base_dir):
     from accessrisk.operators.forest import scaler_stats
-    return scaler_stats(_run(spark, base_dir).features)
+    return scaler_stats(_run(spark, base_dir).features_stage)
 
 
 # -- scoring ------------------------------------------------------------------
@@ -110,7 +110,7 @@ def scored_events(spark, base_dir): return _run(spark, base_dir).scored
 
 
 # -- evaluation ---------------------------------------------------------------
-def pseudo_labels(spark, base_dir): return E.pseudo_labels(_run(spark, base_dir).features)
+def pseudo_labels(spark, base_dir): return E.pseudo_labels(_run(spark, base_dir).features_stage)
 def evaluated_events(spark, base_dir): return _run(spark, base_dir).evaluated
 def detection_metrics(spark, base_dir): return E.detection_metrics(_run(spark, base_dir).evaluated)
 def confusion_matrix(spark, base_dir): return E.confusion_matrix(_run(spark, base_dir).evaluated)

@@ -23,7 +23,7 @@ from accessrisk.operators import ranking as RK
 from accessrisk.operators import reports as R
 from accessrisk.operators.scoring import scored_events
 from accessrisk.operators.tiling import tile_events
-from accessrisk.plans.audit import AuditRun, attach_vector_scores, score_vectors_once
+from accessrisk.plans.audit import AuditRun, attach_vector_scores, score_vectors_once, shared_run
 from accessrisk.session import materialise, stage_path
 from accessrisk.sources import csv_stage, model_store
 
@@ -58,7 +58,7 @@ def fit_forest(features: DataFrame, *, n_estimators: int = config.N_ESTIMATORS,
 
 def fit_isolation_forest(spark: SparkSession, base_dir: str, seed: int = config.SEED) -> DataFrame:
     """The fitted forest's node table with the model's offset on every row."""
-    run = AuditRun.from_dir(spark, base_dir)
+    run = shared_run(spark, base_dir)
     nodes, _, offset, _ = fit_forest(run.features_stage, seed=seed)
     return nodes.withColumn("offset", F.lit(offset))
 
@@ -87,7 +87,7 @@ def historical_baseline_scoring(spark: SparkSession, base_dir: str,
                                 cutoff: _dt.datetime = config.DEFAULT_CUTOFF,
                                 model_id: str = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Score events at or after ``cutoff`` against baselines learned before it."""
-    run = AuditRun.from_dir(spark, base_dir)
+    run = shared_run(spark, base_dir)
     events = run.events
     before = events.where(F.col("timestamp") < F.lit(cutoff))
     after = events.where(F.col("timestamp") >= F.lit(cutoff))
@@ -109,7 +109,7 @@ def tiled_scale_run(spark: SparkSession, base_dir: str, target_n: int = 1_000_00
     Every stage is forced in full (written) and timed; returns the scores and the times.
     """
     times: dict[str, float] = {}
-    run = AuditRun.from_dir(spark, base_dir)
+    run = shared_run(spark, base_dir)
     keys = ("event_id", "tile_copy")
     t = time.perf_counter()
     tiled = materialise(tile_events(run.events, target_n), "tiled_events")
@@ -147,7 +147,7 @@ PROMPT_SCHEMA = ("event_id bigint, user_id string, username string, timestamp ti
 def csv_stage_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     """Write the incident report and prompts as headed CSV and read the prompts back."""
-    run = AuditRun.from_dir(spark, base_dir)
+    run = shared_run(spark, base_dir)
     report = materialise(X.incident_report(run.scored), "incident_report")
     prompts = X.llm_prompts(report)
     folder = out_dir or stage_path(spark, "csv")
@@ -161,7 +161,7 @@ def csv_stage_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None
 def end_to_end_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     """Whole audit from the raw log and directory, writing every stage; returns a manifest."""
-    run = AuditRun.from_dir(spark, base_dir)
+    run = shared_run(spark, base_dir)
     folder = out_dir or stage_path(spark, "audit")
     evaluated = run.evaluated
     audit = run.audit_log
@@ -194,7 +194,7 @@ def end_to_end_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None
 def investigation_dashboard(spark: SparkSession, base_dir: str, min_risk: float = 50.0,
                             severities=("CRITICAL", "HIGH"), departments=()) -> DataFrame:
     """Every dashboard panel from one stored audit table, as (panel, row as JSON)."""
-    run = AuditRun.from_dir(spark, base_dir)
+    run = shared_run(spark, base_dir)
     audit = materialise(run.audit_log, "dlp_audit_log")
     evaluated = E.evaluated_events(audit)
     top = X.alert_order()

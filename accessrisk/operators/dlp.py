@@ -116,3 +116,73 @@ def dlp_queue(audit: DataFrame, verdict: str = "BLOCK", limit: int | None = None
     return ranked.select("rank", "event_id", "timestamp", "username", "department", "action",
                          "resource", "resource_sensitivity", "risk_score", "severity",
                          "dlp_policy_rule", "dlp_justification")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the scored-events CTEs.
+
+def _audit_sql(body: str) -> str:
+    from accessrisk.operators.scoring import SCORED_CTES
+    sens = "sensitivity_score >= 3"
+    arms = [
+        ("severity = 'CRITICAL'", "BLOCK", "DLP-001", "'CRITICAL-risk export event — automatic block'"),
+        ("stale_account_active = 1", "BLOCK", "DLP-002",
+         "'Stale account (' || coalesce(CAST(days_inactive AS VARCHAR), 'unknown') || ' days inactive) attempting export'"),
+        (f"{sens} AND is_offhours = 1", "BLOCK", "DLP-003", "'High-sensitivity data export during off-hours'"),
+        ("is_failure = 1", "BLOCK", "DLP-004", "'Failed export attempt — possible exfiltration probe blocked'"),
+        ("severity = 'HIGH'", "QUARANTINE", "DLP-005", "'HIGH-risk export — held for analyst review'"),
+        (f"is_first_time_resource = 1 AND {sens}", "QUARANTINE", "DLP-006",
+         "'First-time export of high-sensitivity resource'"),
+        ("is_offhours = 1 AND pct_export < 0.05", "QUARANTINE", "DLP-007",
+         "'Off-hours export by user with no export history'"),
+        (f"cross_dept_access = 1 AND {sens}", "QUARANTINE", "DLP-008", "'Cross-department export of sensitive data'"),
+        ("severity = 'MEDIUM'", "MONITOR", "DLP-009", "'MEDIUM-risk export — logged for periodic review'"),
+        ("is_weekend = 1", "MONITOR", "DLP-010", "'Weekend export — logged for review'"),
+        ("TRUE", "MONITOR", "DLP-011", "'All export actions monitored by policy'"),
+    ]
+
+    def case(idx: int) -> str:
+        out = "CASE WHEN is_export <> 1 THEN " + ["'ALLOW'", "'DLP-000'",
+                                                   "'Non-export action — logged for audit trail only'"][idx]
+        for cond, verdict, rule, why in arms:
+            out += f" WHEN coalesce({cond}, FALSE) THEN " + [f"'{verdict}'", f"'{rule}'", why][idx]
+        return out + " END"
+
+    return SCORED_CTES + f""",
+audit AS (
+  SELECT *, {config.DEFAULT_EVALUATED_AT.strftime("'%Y-%m-%dT%H:%M:%S'")} AS dlp_evaluated_at
+  FROM (SELECT *, {case(0)} AS dlp_action, {case(1)} AS dlp_policy_rule, {case(2)} AS dlp_justification
+        FROM scored_events)),
+audit_log AS (
+  SELECT * EXCLUDE (dlp_evaluated_at), dlp_evaluated_at,
+         CASE dlp_action WHEN 'BLOCK' THEN 'Immediate' WHEN 'QUARANTINE' THEN '< 4 hours'
+              WHEN 'MONITOR' THEN '< 24 hours' ELSE 'No action' END AS dlp_sla
+  FROM audit)
+""" + body
+
+
+DLP_AUDIT_LOG_SQL = _audit_sql("SELECT * FROM audit_log")
+DLP_SUMMARY_SQL = _audit_sql("""
+SELECT count(*) AS total_events, count(*) FILTER (WHERE is_export = 1) AS export_events,
+       count(*) FILTER (WHERE dlp_action = 'BLOCK') AS n_block,
+       count(*) FILTER (WHERE dlp_action = 'QUARANTINE') AS n_quarantine,
+       count(*) FILTER (WHERE dlp_action = 'MONITOR') AS n_monitor,
+       count(*) FILTER (WHERE dlp_action = 'ALLOW') AS n_allow,
+       (count(*) FILTER (WHERE dlp_action = 'BLOCK')) / count(*)::DOUBLE AS blocked_pct,
+       count(*) FILTER (WHERE dlp_action = 'BLOCK' AND is_export = 1) AS exfil_prevented
+FROM audit_log""")
+DLP_RULES_FIRED_SQL = _audit_sql("""
+SELECT dlp_policy_rule, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, dlp_policy_rule) AS INTEGER) AS rank
+FROM audit_log GROUP BY dlp_policy_rule""")
+DLP_QUEUE_SQL = _audit_sql("""
+SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, ml_score DESC, event_id) AS INTEGER) AS rank,
+       event_id, "timestamp", username, department, action, resource, resource_sensitivity,
+       risk_score, severity, dlp_policy_rule, dlp_justification
+FROM audit_log WHERE dlp_action = 'BLOCK'""")
+OVERVIEW_KPIS_SQL = _audit_sql("""
+SELECT count(*) AS n_events, count(*) FILTER (WHERE risk_score >= 40) AS n_flagged,
+       (count(*) FILTER (WHERE risk_score >= 40)) / count(*)::DOUBLE AS flagged_share,
+       count(*) FILTER (WHERE severity = 'CRITICAL') AS n_critical,
+       count(*) FILTER (WHERE dlp_action = 'BLOCK') AS n_blocked, count(DISTINCT user_id) AS n_users
+FROM audit_log""")

@@ -155,3 +155,75 @@ def feature_importance(scored: DataFrame) -> DataFrame:
     w = Window.orderBy(F.col("importance").desc_nulls_last(), F.col("feature"))
     return (long.withColumn("rank", F.row_number().over(w))
             .withColumn("is_top5", F.col("rank") <= 5))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the scored-events CTEs.
+
+def _sql(body: str) -> str:
+    from accessrisk.operators.scoring import SCORED_CTES
+    return SCORED_CTES + """,
+labelled AS (
+  SELECT *, CAST(CASE WHEN
+      (is_failure = 1 AND sensitivity_score >= 3 AND is_offhours = 1)
+   OR (is_export = 1 AND stale_account_active = 1 AND time_classification IN ('night', 'unusual_hours'))
+   OR (action = 'admin_operation' AND sensitivity_score >= 3 AND privilege_level = 'user')
+   OR (is_first_time_resource = 1 AND sensitivity_score >= 3 AND is_offhours = 1)
+   OR (is_export = 1 AND is_offhours = 1 AND sensitivity_score >= 3)
+   OR (cross_dept_access = 1 AND sensitivity_score >= 3 AND (is_offhours = 1 OR is_first_time_resource = 1))
+   OR (admin_op_by_nonadmin = 1) THEN 1 ELSE 0 END AS INTEGER) AS y_true_pseudo
+  FROM scored_events),
+evaluated AS (
+  SELECT *, CAST(CASE WHEN risk_score >= 40 THEN 1 ELSE 0 END AS INTEGER) AS y_pred FROM labelled)
+""" + body
+
+
+def _prf_sql(tp: str, fp: str, fn: str) -> str:
+    p = f"CASE WHEN ({tp}) + ({fp}) = 0 THEN 0.0 ELSE ({tp}) / (({tp}) + ({fp}))::DOUBLE END"
+    r = f"CASE WHEN ({tp}) + ({fn}) = 0 THEN 0.0 ELSE ({tp}) / (({tp}) + ({fn}))::DOUBLE END"
+    return p, r
+
+
+_P40, _R40 = _prf_sql("count(*) FILTER (WHERE y_pred = 1 AND y_true_pseudo = 1)",
+                      "count(*) FILTER (WHERE y_pred = 1 AND y_true_pseudo = 0)",
+                      "count(*) FILTER (WHERE y_pred = 0 AND y_true_pseudo = 1)")
+
+EVALUATED_EVENTS_SQL = _sql("SELECT * FROM evaluated")
+DETECTION_METRICS_SQL = _sql(f"""
+SELECT 40 AS threshold, p AS precision, r AS recall,
+       CASE WHEN p + r = 0 THEN 0.0 ELSE 2.0 * p * r / (p + r) END AS f1
+FROM (SELECT {_P40} AS p, {_R40} AS r FROM evaluated)""")
+METRIC_TARGETS_SQL = _sql(f"""
+SELECT p AS precision, r AS recall, f1, p >= 0.75 AS precision_met, r >= 0.70 AS recall_met,
+       f1 >= 0.72 AS f1_met
+FROM (SELECT p, r, CASE WHEN p + r = 0 THEN 0.0 ELSE 2.0 * p * r / (p + r) END AS f1
+      FROM (SELECT {_P40} AS p, {_R40} AS r FROM evaluated))""")
+CONFUSION_MATRIX_SQL = _sql("""
+SELECT count(*) FILTER (WHERE y_pred = 0 AND y_true_pseudo = 0) AS tn,
+       count(*) FILTER (WHERE y_pred = 1 AND y_true_pseudo = 0) AS fp,
+       count(*) FILTER (WHERE y_pred = 0 AND y_true_pseudo = 1) AS fn,
+       count(*) FILTER (WHERE y_pred = 1 AND y_true_pseudo = 1) AS tp,
+       count(*) FILTER (WHERE y_true_pseudo = 1) AS n_positive,
+       count(*) FILTER (WHERE y_true_pseudo = 0) AS n_negative,
+       (count(*) FILTER (WHERE y_true_pseudo = 1)) / count(*)::DOUBLE AS prevalence
+FROM evaluated""")
+_PT, _RT = _prf_sql("sum(CASE WHEN risk_score >= t AND y_true_pseudo = 1 THEN 1 ELSE 0 END)",
+                    "sum(CASE WHEN risk_score >= t AND y_true_pseudo = 0 THEN 1 ELSE 0 END)",
+                    "sum(CASE WHEN risk_score < t AND y_true_pseudo = 1 THEN 1 ELSE 0 END)")
+_SWEEP = f""",
+sweep AS (
+  SELECT CAST(t AS INTEGER) AS threshold, p AS precision, r AS recall,
+         CASE WHEN p + r = 0 THEN 0.0 ELSE 2.0 * p * r / (p + r) END AS f1, n_flagged
+  FROM (SELECT t, {_PT} AS p, {_RT} AS r,
+               CAST(sum(CASE WHEN risk_score >= t THEN 1 ELSE 0 END) AS BIGINT) AS n_flagged
+        FROM evaluated, (SELECT unnest(range(20, 81, 5)) AS t) g GROUP BY t))
+"""
+THRESHOLD_SWEEP_SQL = _sql("").rstrip() + _SWEEP + "SELECT * FROM sweep"
+BEST_THRESHOLD_SQL = _sql("").rstrip() + _SWEEP + """
+SELECT CASE WHEN max(f1) <= 0 THEN 40 ELSE arg_min(threshold, (-f1, threshold)) END AS best_threshold,
+       CASE WHEN max(f1) <= 0 THEN 0.0 ELSE max(f1) END AS best_f1 FROM sweep"""
+SEVERITY_PRECISION_SQL = _sql("""
+SELECT severity, count(*) FILTER (WHERE y_true_pseudo = 1) AS tp,
+       count(*) FILTER (WHERE y_true_pseudo = 0) AS fp,
+       (count(*) FILTER (WHERE y_true_pseudo = 1)) / count(*)::DOUBLE AS precision
+FROM evaluated GROUP BY severity""")

@@ -51,7 +51,8 @@ def average_path_length(m: np.ndarray | float) -> np.ndarray:
 def make_normality_kernel():
     """A self-contained scorer (it only needs NumPy), safe to ship to executors.
 
-    ``kernel(model, x)`` returns s = 2^(-mean path / c(sample_size)) for each
+    ``kernel(model, x)`` returns s = 2^(-mean path / c(sample_size)), the mean
+    path taken to 1e-9 so it does not depend on summation order, for each
     row of raw features ``x``, where ``model`` is the dict of flat arrays
     built by ``FlatForest.arrays``. Leaves loop to themselves with an infinite
     threshold, so every row simply takes ``max_depth`` steps with no masks:
@@ -84,7 +85,9 @@ def make_normality_kernel():
                 node = child[node]
             # trees summed in a fixed order: equal rows get bit-identical sums
             total[start:start + rows] = model["leaf_path"][node].sum(axis=1)
-        mean_path = total / len(roots)
+        # mean path on a 1e-9 grid (half to even): vectors whose path lengths are equal
+        # up to summation order get bit-identical scores
+        mean_path = np.rint(total / len(roots) * 1e9) / 1e9
         c = model["c_sample"]
         return np.power(2.0, -mean_path / c) if c > 0 else np.ones(n)
 
@@ -129,7 +132,13 @@ class FlatForest:
 
 
 def flatten_forest(nodes: pd.DataFrame, params: dict) -> FlatForest:
-    """Build flat arrays from node rows of one model and its parameter row."""
+    """Build flat arrays from node rows of one model and its parameter row.
+
+    A node whose split is incomplete (feature, threshold or a child id
+    missing, or a child id pointing at no node) is scored as a leaf, and a
+    leaf of unknown size adds no expected-path term, so a damaged model still
+    gives a finite score for every row.
+    """
     nodes = nodes.drop_duplicates(["tree_id", "node_id"]).sort_values(["tree_id", "node_id"])
     trees = np.sort(nodes["tree_id"].unique())
     sizes = nodes.groupby("tree_id")["node_id"].max().reindex(trees).to_numpy() + 1
@@ -141,17 +150,29 @@ def flatten_forest(nodes: pd.DataFrame, params: dict) -> FlatForest:
     left = np.zeros(total, dtype=np.int64)
     right = np.zeros(total, dtype=np.int64)
     leaf_path = np.zeros(total)
-    offs = nodes["tree_id"].map(base_of).to_numpy()
-    gid = offs + nodes["node_id"].to_numpy()
-    is_leaf = nodes["feature"].isna().to_numpy()
-    inner = ~is_leaf
-    feature[gid[inner]] = nodes["feature"].to_numpy()[inner].astype(np.int64)
-    threshold[gid[inner]] = nodes["threshold"].to_numpy()[inner].astype(np.float64)
-    left[gid[inner]] = offs[inner] + nodes["left_id"].to_numpy()[inner].astype(np.int64)
-    right[gid[inner]] = offs[inner] + nodes["right_id"].to_numpy()[inner].astype(np.int64)
-    leaf_sizes = nodes["leaf_size"].to_numpy()[is_leaf].astype(np.float64)
-    leaf_path[gid[is_leaf]] = (nodes["depth"].to_numpy()[is_leaf].astype(np.float64)
-                               + average_path_length(leaf_sizes))
+    offs = nodes["tree_id"].map(base_of).to_numpy().astype(np.int64)
+    gid = offs + nodes["node_id"].to_numpy().astype(np.int64)
+    size_of_tree = dict(zip(trees.tolist(), sizes.tolist()))
+    tree_size = nodes["tree_id"].map(size_of_tree).to_numpy()
+    exists = np.zeros(total, dtype=bool)
+    exists[gid] = True
+
+    def num(col: str) -> np.ndarray:
+        return pd.to_numeric(nodes[col], errors="coerce").to_numpy(dtype=np.float64)
+
+    feat, thr, lft, rgt = num("feature"), num("threshold"), num("left_id"), num("right_id")
+    inner = ~(np.isnan(feat) | np.isnan(thr) | np.isnan(lft) | np.isnan(rgt))
+    inner &= (lft >= 0) & (rgt >= 0) & (np.nan_to_num(lft) < tree_size) & (np.nan_to_num(rgt) < tree_size)
+    lg = offs + np.nan_to_num(lft).astype(np.int64)
+    rg = offs + np.nan_to_num(rgt).astype(np.int64)
+    inner &= exists[np.where(inner, lg, 0)] & exists[np.where(inner, rg, 0)]
+    feature[gid[inner]] = feat[inner].astype(np.int64)
+    threshold[gid[inner]] = thr[inner]
+    left[gid[inner]] = lg[inner]
+    right[gid[inner]] = rg[inner]
+    leaf = ~inner
+    leaf_sizes = np.nan_to_num(num("leaf_size")[leaf], nan=1.0)
+    leaf_path[gid[leaf]] = num("depth")[leaf] + average_path_length(leaf_sizes)
     std = np.asarray(params["scale_std"], dtype=np.float64)
     return FlatForest(
         roots=base.astype(np.int64), feature=feature, threshold=threshold, left=left,
@@ -316,3 +337,54 @@ def scaled_vectors(features: DataFrame, stats: list) -> DataFrame:
         v = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
         cols.append(((v - F.lit(by_pos[i]["mean"])) / F.lit(by_pos[i]["scale"])).alias(f"z{i}"))
     return features.select("event_id", *cols)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): walk the saved trees for every distinct feature vector.
+
+def _duck_c(m: str) -> str:
+    return (f"(CASE WHEN {m} > 2 THEN 2.0 * (ln({m} - 1.0) + {config.EULER_GAMMA}) - 2.0 * ({m} - 1.0) / {m} "
+            f"WHEN {m} = 2 THEN 1.0 ELSE 0.0 END)")
+
+
+def saved_model_scores_cte(features: str = "event_features", model_id: str = config.DEFAULT_MODEL_ID,
+                           name: str = "model_scores") -> str:
+    k = len(config.FEATURE_COLUMNS)
+    xs = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in config.FEATURE_COLUMNS)
+    zs = ", ".join(
+        f"(x[{i + 1}] - fm.scale_mean[{i + 1}]) / CASE WHEN fm.scale_std[{i + 1}] = 0 THEN 1.0 "
+        f"ELSE fm.scale_std[{i + 1}] END" for i in range(k))
+    return f"""
+{name}_fm AS (SELECT * FROM forest_model WHERE model_id = '{model_id}'),
+{name}_fn AS (
+  SELECT DISTINCT tree_id, node_id, depth, feature, threshold, left_id, right_id, leaf_size
+  FROM forest_node WHERE model_id = '{model_id}'),
+{name}_ev AS (SELECT event_id, [{xs}] AS x FROM {features}),
+{name}_vz AS (
+  SELECT x, row_number() OVER () AS vid, [{zs}] AS z
+  FROM (SELECT DISTINCT x FROM {name}_ev) v, {name}_fm fm),
+{name}_walk AS (
+  SELECT v.vid, t.tree_id, 0 AS node_id
+  FROM {name}_vz v, (SELECT DISTINCT tree_id FROM {name}_fn) t
+  UNION ALL
+  SELECT w.vid, w.tree_id,
+         CASE WHEN v.z[n.feature + 1] <= n.threshold THEN n.left_id ELSE n.right_id END
+  FROM {name}_walk w JOIN {name}_fn n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN {name}_vz v ON v.vid = w.vid
+  WHERE n.feature IS NOT NULL
+),
+{name}_paths AS (
+  SELECT w.vid, w.tree_id, n.depth + {_duck_c('CAST(n.leaf_size AS DOUBLE)')} AS path
+  FROM {name}_walk w JOIN {name}_fn n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL
+),
+{name}_vs AS (
+  SELECT p.vid, round_even(list_sum(list(p.path ORDER BY p.tree_id)) / count(*) * 1e9, 0) / 1e9 AS h
+  FROM {name}_paths p GROUP BY p.vid
+),
+{name} AS (
+  SELECT e.event_id,
+         -pow(2.0, -s.h / {_duck_c('CAST(fm.sample_size AS DOUBLE)')}) - fm."offset" AS raw_score,
+         pow(2.0, -s.h / {_duck_c('CAST(fm.sample_size AS DOUBLE)')}) + fm."offset" AS anomaly_score
+  FROM {name}_ev e JOIN {name}_vz v ON v.x = e.x JOIN {name}_vs s ON s.vid = v.vid, {name}_fm fm
+)"""

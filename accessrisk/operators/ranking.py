@@ -192,11 +192,15 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
 
     Rows are range-partitioned on the full ordering key, each range is
     numbered locally, and the ranges' sizes -- one small row per partition --
-    give each range its offset.
+    give each range its offset. The range assignment comes from sampled
+    bounds, so it is written once and both the sizes and the numbering read
+    that same assignment.
     """
+    from accessrisk.session import materialise
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialise(df.repartitionByRange(parts, *order)
+                         .withColumn("_part", F.spark_partition_id()), "ranked_ranges")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

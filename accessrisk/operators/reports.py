@@ -351,3 +351,51 @@ FEATURE_CORRELATIONS_SQL = _ctes(True) + "\nUNION ALL\n".join(
        f"stddev_pop(CAST({b} AS DOUBLE))) END")
     + " AS corr FROM event_features"
     for a in config.FEATURE_COLUMNS for b in config.FEATURE_COLUMNS)
+
+
+def _scored_sql(body: str) -> str:
+    from accessrisk.operators.scoring import SCORED_CTES
+    return SCORED_CTES + ("" if body.startswith(",") else "\n") + body
+
+
+RISK_SUMMARY_SQL = _scored_sql("""
+SELECT count(*) AS n_events, count(*) FILTER (WHERE risk_score >= 40) AS n_flagged,
+       (count(*) FILTER (WHERE risk_score >= 40)) / count(*)::DOUBLE AS flagged_share,
+       avg(risk_score) AS mean_risk, quantile_cont(risk_score, 0.5) AS median_risk,
+       max(risk_score) AS max_risk
+FROM scored_events""")
+SEVERITY_DISTRIBUTION_SQL = _scored_sql("""
+SELECT b.severity, b.band_order, count(s.event_id) AS n,
+       count(s.event_id) / (SELECT count(*) FROM scored_events)::DOUBLE AS share
+FROM (VALUES ('CRITICAL', 1), ('HIGH', 2), ('MEDIUM', 3), ('LOW', 4)) b(severity, band_order)
+LEFT JOIN scored_events s ON s.severity = b.severity
+GROUP BY b.severity, b.band_order""")
+RISK_HISTOGRAM_SQL = _scored_sql("""
+SELECT CAST(least(2 * floor(risk_score / 2), 98) AS INTEGER) AS bin_start, severity, count(*) AS n
+FROM scored_events GROUP BY 1, 2""")
+DEPARTMENT_RISK_SQL = _scored_sql("""
+SELECT department, avg(risk_score) AS avg_risk,
+       CAST(row_number() OVER (ORDER BY avg(risk_score) DESC, department) AS INTEGER) AS rank
+FROM scored_events WHERE department IS NOT NULL GROUP BY department""")
+MONTHLY_RISK_SQL = _scored_sql(
+    "SELECT year_month, avg(risk_score) AS avg_risk FROM scored_events GROUP BY year_month")
+LIST_DEPARTMENTS_SQL = _scored_sql("""
+SELECT department, CAST(row_number() OVER (ORDER BY department) AS INTEGER) AS position
+FROM (SELECT DISTINCT department FROM scored_events WHERE department IS NOT NULL)""")
+FILTER_ALERTS_SQL = _scored_sql("""
+SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, ml_score DESC, event_id) AS INTEGER) AS rank,
+       event_id, "timestamp", username, department, action, resource, resource_sensitivity,
+       time_classification, risk_score, severity
+FROM scored_events WHERE risk_score >= 50 AND severity IN ('CRITICAL', 'HIGH')""")
+FLAGGED_TIMELINE_SQL = _scored_sql("""
+SELECT event_id, "timestamp", risk_score, severity, username, department, action, resource
+FROM scored_events WHERE risk_score >= 40""")
+FEATURE_IMPORTANCE_SQL = _scored_sql(",\nimp AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) > 0 AND stddev_pop(risk_score) > 0 "
+    f"THEN abs(covar_pop(CAST({c} AS DOUBLE), risk_score) / (stddev_pop(CAST({c} AS DOUBLE)) * "
+    f"stddev_pop(risk_score))) END AS importance FROM scored_events"
+    for c in config.FEATURE_COLUMNS) + """)
+SELECT feature, importance,
+       CAST(row_number() OVER (ORDER BY importance DESC NULLS LAST, feature) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY importance DESC NULLS LAST, feature) <= 5 AS is_top5
+FROM imp""")

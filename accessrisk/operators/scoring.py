@@ -69,3 +69,57 @@ def score_columns(ranked: DataFrame) -> DataFrame:
 
 def scored_events(ranked: DataFrame) -> DataFrame:
     return score_columns(ranked).select(*SCORED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): saved-model scores, exact percentile risk, scored events.
+
+def scored_ctes() -> str:
+    """CTEs ending in ``scored_events`` (and ``model_scores``, ``ranked``) from raw tables."""
+    from accessrisk.operators.features import _feature_ctes
+    from accessrisk.operators.forest import saved_model_scores_cte
+    sens = "sensitivity_score >= 3"
+    boosts = [
+        (f"is_offhours = 1 AND is_export = 1 AND {sens}", config.BOOST_OFFHOURS_SENSITIVE_EXPORT),
+        ("stale_account_active = 1 AND action IN ('export_data', 'admin_operation')",
+         config.BOOST_STALE_EXPORT_OR_ADMIN),
+        ("admin_op_by_nonadmin = 1", config.BOOST_ADMIN_BY_NONADMIN),
+        ("is_failure = 1", config.BOOST_FAILURE),
+        (f"is_first_time_resource = 1 AND {sens}", config.BOOST_FIRST_TIME_SENSITIVE),
+        (f"cross_dept_access = 1 AND {sens}", config.BOOST_CROSS_DEPT_SENSITIVE),
+        ("priv_mismatch = 1", config.BOOST_PRIV_MISMATCH),
+    ]
+    risk = "base_risk"
+    for cond, pts in boosts:
+        risk = f"({risk} + CASE WHEN {cond} THEN {pts}::DOUBLE ELSE 0.0::DOUBLE END)"
+    routine = ("time_classification = 'business_hours' AND sensitivity_score <= 2 AND is_failure = 0 "
+               "AND admin_op_by_nonadmin = 0 AND is_first_time_resource = 0 AND cross_dept_access = 0")
+    capped = f"CASE WHEN coalesce({routine}, FALSE) THEN least({risk}, {config.ROUTINE_CAP}::DOUBLE) ELSE {risk} END"
+    clipped = f"least(greatest({capped}, 0.0::DOUBLE), 100.0::DOUBLE)"
+    cols = ", ".join(f"f.{c}" for c in EVENT_FEATURE_COLUMNS)
+    return (_feature_ctes().replace("WITH ", "WITH RECURSIVE ", 1) + "," + saved_model_scores_cte() + f""",
+ranked AS (
+  SELECT event_id, anomaly_score,
+         100.0 * pow((rank() OVER (ORDER BY anomaly_score)
+                      + (count(*) OVER (PARTITION BY anomaly_score) - 1) / 2.0)
+                     / count(*) OVER (), {config.RISK_POWER}) AS base_risk
+  FROM model_scores
+),
+scored_raw AS (
+  SELECT {cols}, round_even(r.base_risk * 100.0, 0) / 100.0 AS ml_score,
+         round_even({clipped.replace('base_risk', 'r.base_risk')} * 10.0, 0) / 10.0 AS risk_score
+  FROM event_features f JOIN ranked r USING (event_id)
+),
+scored_events AS (
+  SELECT *, CASE WHEN risk_score >= 80 THEN 'CRITICAL' WHEN risk_score >= 60 THEN 'HIGH'
+                 WHEN risk_score >= 40 THEN 'MEDIUM' ELSE 'LOW' END AS severity,
+         CAST(CASE WHEN risk_score >= 40 THEN 1 ELSE 0 END AS INTEGER) AS is_anomaly
+  FROM scored_raw
+)""")
+
+
+SCORED_CTES = scored_ctes()
+SAVED_MODEL_SCORES_SQL = SCORED_CTES + "\nSELECT event_id, raw_score, anomaly_score FROM model_scores"
+PERCENTILE_RISK_SQL = SCORED_CTES + """
+SELECT event_id, base_risk, round_even(base_risk * 100.0, 0) / 100.0 AS ml_score FROM ranked"""
+SCORED_EVENTS_SQL = SCORED_CTES + "\nSELECT * FROM scored_events"

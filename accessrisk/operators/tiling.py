@@ -44,3 +44,29 @@ def tile_events(events: DataFrame, target_n: int = 1_000_000) -> DataFrame:
         "user_id": F.replace(F.col("user_id"), F.lit("USR"), prefix),
     })
     return shifted.withColumns(calendar_columns()).select(*STANDARDISED_EVENT_COLUMNS, "tile_copy")
+
+
+# Reference SQL (DuckDB): the default million-row amplification of the standardised log.
+def _tile_sql(target_n: int = 1_000_000) -> str:
+    from accessrisk.operators.standardise import STANDARDISED_EVENTS_CTE
+    cols = ", ".join(c for c in STANDARDISED_EVENT_COLUMNS
+                     if c not in ("timestamp", "user_id", "hour", "dow", "month", "year_month", "is_weekend"))
+    return f"""WITH {STANDARDISED_EVENTS_CTE},
+numbered AS (SELECT *, row_number() OVER (ORDER BY event_id) AS pos, count(*) OVER () AS n FROM standardised_events),
+copies AS (
+  SELECT e.*, CAST(c.i AS INTEGER) AS tile_copy,
+         e."timestamp" + to_days(CAST(30 * c.i AS INTEGER)) AS shifted
+  FROM numbered e, (SELECT unnest(range(0, {target_n} + 1)) AS i) c
+  WHERE c.i <= {target_n} // e.n AND c.i * e.n + e.pos <= {target_n})
+SELECT event_id, shifted AS "timestamp",
+       replace(user_id, 'USR', 'C' || lpad(CAST(tile_copy % 10 AS VARCHAR), 2, '0') || 'USR') AS user_id,
+       username, action, resource, resource_sensitivity, status, source_ip, time_classification,
+       sensitivity_score, time_risk_score, action_risk_score,
+       CAST(hour(shifted) AS INTEGER) AS hour, CAST(isodow(shifted) - 1 AS INTEGER) AS dow,
+       CAST(month(shifted) AS INTEGER) AS month, strftime(shifted, '%Y-%m') AS year_month,
+       CAST(CASE WHEN isodow(shifted) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       is_offhours, is_export, is_failure, tile_copy
+FROM copies"""
+
+
+TILE_EVENTS_SQL = _tile_sql()

@@ -74,8 +74,9 @@ def scored_events(ranked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): saved-model scores, exact percentile risk, scored events.
 
-def scored_ctes() -> str:
-    """CTEs ending in ``scored_events`` (and ``model_scores``, ``ranked``) from raw tables."""
+def scored_ctes(prefix: str | None = None) -> str:
+    """CTEs ending in ``scored_events`` (and ``model_scores``, ``ranked``) from raw tables;
+    ``prefix`` is a WITH clause ending in an ``event_features`` CTE (default: all events)."""
     from accessrisk.operators.features import _feature_ctes
     from accessrisk.operators.forest import saved_model_scores_cte
     sens = "sensitivity_score >= 3"
@@ -97,7 +98,8 @@ def scored_ctes() -> str:
     capped = f"CASE WHEN coalesce({routine}, FALSE) THEN least({risk}, {config.ROUTINE_CAP}::DOUBLE) ELSE {risk} END"
     clipped = f"least(greatest({capped}, 0.0::DOUBLE), 100.0::DOUBLE)"
     cols = ", ".join(f"f.{c}" for c in EVENT_FEATURE_COLUMNS)
-    return (_feature_ctes().replace("WITH ", "WITH RECURSIVE ", 1) + "," + saved_model_scores_cte() + f""",
+    prefix = prefix or _feature_ctes()
+    return (prefix.replace("WITH ", "WITH RECURSIVE ", 1) + "," + saved_model_scores_cte() + f""",
 ranked AS (
   SELECT event_id, anomaly_score,
          100.0 * pow((rank() OVER (ORDER BY anomaly_score)
@@ -123,3 +125,23 @@ SAVED_MODEL_SCORES_SQL = SCORED_CTES + "\nSELECT event_id, raw_score, anomaly_sc
 PERCENTILE_RISK_SQL = SCORED_CTES + """
 SELECT event_id, base_risk, round_even(base_risk * 100.0, 0) / 100.0 AS ml_score FROM ranked"""
 SCORED_EVENTS_SQL = SCORED_CTES + "\nSELECT * FROM scored_events"
+
+
+def _historical_prefix(cutoff=config.DEFAULT_CUTOFF) -> str:
+    from accessrisk.operators.baselines import _role_baselines_cte, _user_baselines_cte
+    from accessrisk.operators.features import event_features_cte
+    from accessrisk.operators.standardise import STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE
+    stamp = cutoff.strftime("%Y-%m-%d %H:%M:%S")
+    return "WITH " + ",".join((
+        STANDARDISED_EVENTS_CTE, STANDARDISED_PROFILES_CTE,
+        f"""
+hb_before AS (SELECT * FROM standardised_events WHERE "timestamp" < TIMESTAMP '{stamp}'),
+hb_after AS (SELECT * FROM standardised_events WHERE "timestamp" >= TIMESTAMP '{stamp}')""",
+        _user_baselines_cte("hb_before", "hb_baselines"),
+        _role_baselines_cte("hb_baselines", "hb_roles"),
+        event_features_cte(events="hb_after", baselines="hb_baselines", roles="hb_roles",
+                           first_pool="standardised_events", name="event_features"),
+    )) + "\n"
+
+
+HISTORICAL_BASELINE_SCORING_SQL = scored_ctes(_historical_prefix()) + "\nSELECT * FROM scored_events"

@@ -33,13 +33,40 @@ BASELINE_PROFILE_COLUMNS = (
 ROLE_COLUMNS = ("role_pct_offhours", "role_pct_export", "role_mean_sens", "role_pct_failure")
 
 
+_DEC = "decimal(38,0)"
+_ID_SPAN = 1 << 64
+_ID_SHIFT = 1 << 63
+
+
+def _dec(value: int) -> F.Column:
+    return F.lit(str(value)).cast(_DEC)
+
+
+def first_event_key(ts: str = "timestamp", event_id: str = "event_id") -> F.Column:
+    """(timestamp, event_id) as one order-preserving fixed-width number.
+
+    micros since the epoch x 2^64 + (event_id + 2^63) fits in decimal(38,0)
+    and orders exactly like the pair, so ``min`` of it stays a hash
+    aggregation (``min`` of a struct would force a sort on both sides of the
+    shuffle).
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
+    return micros.cast(_DEC) * _dec(_ID_SPAN) + (F.col(event_id).cast(_DEC) + _dec(_ID_SHIFT))
+
+
+def event_id_of_key(key: F.Column) -> F.Column:
+    return (F.pmod(key, _dec(_ID_SPAN)) - _dec(_ID_SHIFT)).cast("bigint")
+
+
 def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Per (user_id, resource) -- NULL resource being one value -- counts, sums and the first event.
 
     ``keys`` are the columns that identify an event row (``event_id``, plus
     ``tile_copy`` for an amplified log); the first event is the earliest,
-    ties going to the smallest key.
+    ties going to the smallest event id.
     """
+    first = first_event_key()
+    extra = [F.min_by(F.col(k), first).alias(f"first_{k}") for k in keys if k != "event_id"]
     return events.groupBy("user_id", "resource").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum("is_offhours").alias("n_offhours"),
@@ -50,8 +77,9 @@ def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> D
         F.max("sensitivity_score").alias("max_sensitivity"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.min(F.struct("timestamp", *keys)).alias("first_event"),
-    )
+        F.min(first).alias("_first_key"),
+        *extra,
+    ).withColumn("first_event_id", event_id_of_key(F.col("_first_key"))).drop("_first_key")
 
 
 def user_activity(pairs: DataFrame) -> DataFrame:
@@ -119,15 +147,9 @@ def user_resource_sets(pairs: DataFrame) -> DataFrame:
 
 def first_access_events(pairs: DataFrame) -> DataFrame:
     """Per (user, resource): the earliest event (ties to the smallest id) and the pair's count."""
-    extra = [F.col(f"first_event.{k}").alias(f"first_{k}")
-             for k in pairs.schema["first_event"].dataType.fieldNames()
-             if k not in ("timestamp", "event_id")]
-    return pairs.select(
-        "user_id", "resource",
-        F.col("first_event.event_id").alias("first_event_id"),
-        F.col("first_event.timestamp").alias("first_seen"),
-        "n_events", *extra,
-    )
+    extra = [c for c in pairs.columns if c.startswith("first_") and c != "first_event_id"
+             and c != "first_seen"]
+    return pairs.select("user_id", "resource", "first_event_id", "first_seen", "n_events", *extra)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ never over events.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -140,25 +141,42 @@ def feature_summary(features: DataFrame) -> DataFrame:
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:
+    """Pearson correlation of every feature pair from one pass of plain sums.
+
+    The distributed work is one hash aggregation of counts, sums, sums of
+    products and min/max (a constant column -- min equal to max -- has no
+    correlation). Its one-row result, 15 x 15 numbers whatever the table
+    size, is finished into the matrix on the driver.
+    """
     cols = config.FEATURE_COLUMNS
-    v = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.stddev_pop(v[c]).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(v[cols[i]], v[cols[j]]).alias(f"c{i}_{j}"))
-    row = features.agg(*aggs)
-    items = []
+    k = len(cols)
+    v = [F.col(c).cast("double") for c in cols]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        aggs += [F.sum(v[i]).alias(f"s{i}"), F.min(v[i]).alias(f"lo{i}"), F.max(v[i]).alias(f"hi{i}")]
+        for j in range(i, k):
+            aggs.append(F.sum(v[i] * v[j]).alias(f"p{i}_{j}"))
+    row = features.agg(*aggs).first().asDict()
+    n = float(row["n"] or 0)
+
+    def cov(i: int, j: int) -> float:
+        a, b = min(i, j), max(i, j)
+        return row[f"p{a}_{b}"] / n - (row[f"s{a}"] / n) * (row[f"s{b}"] / n)
+
+    def varies(i: int) -> bool:
+        return n > 0 and row[f"hi{i}"] is not None and row[f"hi{i}"] > row[f"lo{i}"]
+
+    out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            si, sj = F.col(f"s{i}"), F.col(f"s{j}")
+            corr = None
             if i == j:
-                corr = F.when(si > 0, F.lit(1.0))
-            else:
-                cov = F.col(f"c{min(i, j)}_{max(i, j)}")
-                corr = F.when((si > 0) & (sj > 0), F.try_divide(cov, si * sj))
-            items.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  corr.alias("corr")))
-    return row.select(_rows(*items).alias("r")).select("r.*")
+                corr = 1.0 if varies(i) else None
+            elif varies(i) and varies(j):
+                den = math.sqrt(max(cov(i, i), 0.0)) * math.sqrt(max(cov(j, j), 0.0))
+                corr = cov(i, j) / den if den > 0 else None
+            out.append((a, b, corr))
+    return features.sparkSession.createDataFrame(out, "feature_a string, feature_b string, corr double")
 
 
 def top_habit_deviations(features: DataFrame, n: int = 20) -> DataFrame:

@@ -140,7 +140,7 @@ def percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
                  .drop("_n", "_below")
 
 
-def risk_reference(scores: DataFrame, score_col: str = "anomaly_score", *, grid: int = 2000,
+def score_distribution(scores: DataFrame, score_col: str = "anomaly_score", *, grid: int = 2000,
                    accuracy: int = 100_000) -> tuple[DataFrame, list[float], int]:
     """A frozen, compact picture of a score distribution: one quantile sketch pass.
 
@@ -168,10 +168,10 @@ def risk_reference(scores: DataFrame, score_col: str = "anomaly_score", *, grid:
     return table, [-math.inf] + values + [math.inf], n
 
 
-def apply_risk_reference(scores: DataFrame, reference: tuple[DataFrame, list[float], int],
+def apply_score_distribution(scores: DataFrame, distribution: tuple[DataFrame, list[float], int],
                          score_col: str = "anomaly_score") -> DataFrame:
-    """base_risk / ml_score of each score from its approximate rank fraction in the reference."""
-    table, splits, n = reference
+    """base_risk / ml_score of each score from its approximate rank fraction in the frozen distribution."""
+    table, splits, n = distribution
     seg = _bucketize(scores, score_col, splits, "segment")
     joined = seg.join(F.broadcast(table), "segment", "left")
     p = F.when(F.col(score_col).cast("double") == F.col("boundary"), F.col("p_exact")) \
@@ -183,8 +183,8 @@ def apply_risk_reference(scores: DataFrame, reference: tuple[DataFrame, list[flo
 def approx_percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
                            grid: int = 2000, accuracy: int = 100_000) -> DataFrame:
     """Like ``percentile_risk`` with the rank fraction within about 1/(2 grid) + 1/accuracy."""
-    ref = risk_reference(scores, score_col, grid=grid, accuracy=accuracy)
-    return apply_risk_reference(scores, ref, score_col)
+    ref = score_distribution(scores, score_col, grid=grid, accuracy=accuracy)
+    return apply_score_distribution(scores, ref, score_col)
 
 
 def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:

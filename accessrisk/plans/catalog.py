@@ -169,10 +169,6 @@ def top_alerts(spark, base_dir): return R.top_alerts(_run(spark, base_dir).score
 def overview_kpis(spark, base_dir): return R.overview_kpis(_run(spark, base_dir).audit_log)
 
 
-def alert_count(df: DataFrame) -> int:
-    return df.where(F.col("risk_score") >= F.lit(config.ANOMALY_THRESHOLD)).count()
-
-
 # -- feed, model fitting and multi-stage jobs -------------------------------------------
 def json_feed_events(spark, base_dir):
     from accessrisk.sources.feed import feed_events

@@ -4,7 +4,8 @@ Baselines, the user dimension, the (user, resource) pairs already seen and
 the score distribution are computed once from the historical log and frozen:
 ranking inside each micro-batch would make risk depend on batch size. Each
 micro-batch (``foreachBatch``) standardises its new events, joins the frozen
-user dimension, scores them with the saved model, places each score in the
+user dimension, flags pairs seen neither in history nor in earlier batches
+(kept as a small per-batch table of pairs), scores them with the saved model, places each score in the
 frozen distribution, applies boosts, cap and bands, and -- for DLP -- the
 export policy. Output is written per batch id, overwriting only that batch's
 folder, so a retried batch replaces its own partial output: exactly once.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from accessrisk import config
 from accessrisk.operators import baselines as B
@@ -37,7 +39,7 @@ class FrozenHistory:
         self.pairs = materialise(run.pairs.select("user_id", "resource"), "frozen_pairs")
         self.forest = FO.load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
         history = score_vectors_once(run.features_stage, self.forest, rank=False)
-        self.reference = RK.risk_reference(
+        self.distribution = RK.score_distribution(
             history.select("anomaly_score", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))))
 
 
@@ -51,7 +53,7 @@ def score_batch(batch: DataFrame, frozen: FrozenHistory, seen_pairs: DataFrame |
     feats = FE.event_features(events, frozen.users, firsts)
     vectors = score_vectors_once(feats, frozen.forest, rank=False)
     scored = attach_vector_scores(feats, vectors)
-    ranked = RK.apply_risk_reference(scored, frozen.reference)
+    ranked = RK.apply_score_distribution(scored, frozen.distribution)
     return score_columns(ranked).select(*SCORED_COLUMNS)
 
 
@@ -62,16 +64,22 @@ def start_risk_stream(spark: SparkSession, source: str, history: AuditRun, out:
     parsed = parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
     fresh = first_copies_stream(parsed)
 
+    pairs_dir = f"{checkpoint.rstrip('/')}_pairs"
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        # pairs first seen by earlier batches: one small row per (user, resource), not per event
         try:
-            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id) \
+            earlier = spark.read.parquet(pairs_dir).where(F.col("batch_id") < batch_id) \
                 .select("user_id", "resource")
-        except Exception:
+        except AnalysisException:
             earlier = None
-        scored = score_batch(batch.drop("feed_offset", "received_at"), frozen, earlier)
+        batch = materialise(batch.drop("feed_offset", "received_at"), "stream_batch")
+        scored = score_batch(batch, frozen, earlier)
         result = D.dlp_audit_log(scored) if dlp else scored
         (result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{out}/batch_id={batch_id}"))
+        (batch.select("user_id", "resource").distinct().withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}"))
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     return (fresh.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -116,3 +116,27 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf_dir):
     assert sorted(got.select("event_id", "feed_offset").collect()) == \
         sorted(want.select("event_id", "feed_offset").collect())
     assert spark.read.parquet(f"{out}/quarantine").count() == feed_quarantine(feed).count()
+
+
+def test_stream_scoring_does_not_depend_on_batching(spark):
+    from tests.conftest import data_root
+    from accessrisk.plans.audit import AuditRun
+    from accessrisk.streaming.risk_stream import start_risk_stream
+    base = os.path.join(data_root(), "sf0.001")
+    feed = spark.read.parquet(table_path(base, "log_feed"))
+    ordered = feed.orderBy("feed_offset").collect()
+    half = len(ordered) // 2
+    results = []
+    for chunks in ([ordered], [ordered[:half], ordered[half:]]):
+        src = tempfile.mkdtemp(prefix="risk-src-")
+        out = tempfile.mkdtemp(prefix="risk-out-")
+        for k, rows in enumerate(chunks):
+            spark.createDataFrame(rows, feed.schema).coalesce(1).write.parquet(f"{src}/part-{k}")
+        q = start_risk_stream(spark, f"{src}/part-*", AuditRun.from_dir(spark, base), f"{out}/scored",
+                              f"{out}/checkpoint", max_files_per_trigger=1)
+        q.awaitTermination()
+        results.append(spark.read.parquet(f"{out}/scored")
+                       .select("event_id", "is_first_time_resource", "risk_score", "severity"))
+    one, two = results
+    assert two.select("event_id").distinct().count() == two.count() == feed_events(feed).count()
+    assert sorted(one.collect()) == sorted(two.collect())

@@ -56,8 +56,9 @@ class AuditRun:
 
     @cached_property
     def _profile_split(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        versioned, accepted, rejected = S.split_profiles(self.user_profile, self.as_of)
-        return versioned, accepted, rejected
+        versioned, _, _ = S.split_profiles(self.user_profile, self.as_of)
+        versioned = self._keep(versioned, "profile_versions")
+        return versioned, S.accepted_profiles(versioned, self.as_of), S.rejected_profiles(versioned)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -74,7 +75,7 @@ class AuditRun:
 
     @cached_property
     def baselines(self) -> DataFrame:
-        return B.user_baselines_from_pairs(self.pairs, self.profiles)
+        return self._keep(B.user_baselines_from_pairs(self.pairs, self.profiles), "user_baselines")
 
     @cached_property
     def roles(self) -> DataFrame:

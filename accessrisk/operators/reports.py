@@ -26,15 +26,28 @@ def _rows(*structs: Column) -> Column:
 
 # -- ingest -----------------------------------------------------------------
 
-def ingest_summary(events: DataFrame, profiles: DataFrame) -> DataFrame:
+def ingest_summary(events: DataFrame, profiles: DataFrame, pairs: DataFrame | None = None
+                   ) -> DataFrame:
+    """Volumes, date range, distinct users and resources, and headline rates.
+
+    With the (user, resource) pair table, the distinct counts come from it --
+    a small table -- instead of a distinct aggregation over every event.
+    """
     n_profiles = profiles.count()
+    if pairs is None:
+        distinct = [F.count_distinct("user_id").alias("n_users"),
+                    F.count_distinct("resource").alias("n_resources")]
+    else:
+        counts = pairs.agg(F.count_distinct("user_id").alias("u"),
+                           F.count_distinct("resource").alias("r")).first()
+        distinct = [F.lit(counts["u"]).cast("bigint").alias("n_users"),
+                    F.lit(counts["r"]).cast("bigint").alias("n_resources")]
     return events.agg(
         F.count(F.lit(1)).alias("n_events"),
         F.lit(n_profiles).cast("bigint").alias("n_profiles"),
         F.to_date(F.min("timestamp")).alias("first_date"),
         F.to_date(F.max("timestamp")).alias("last_date"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("resource").alias("n_resources"),
+        *distinct,
         F.avg("is_failure").alias("failure_rate"),
         F.avg("is_offhours").alias("offhours_rate"),
         F.avg("is_export").alias("export_rate"),

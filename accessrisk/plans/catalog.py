@@ -31,7 +31,7 @@ def duplicate_profiles(spark, base_dir): return _run(spark, base_dir).duplicate_
 
 def ingest_summary(spark, base_dir):
     run = _run(spark, base_dir)
-    return R.ingest_summary(run.events, run.profiles)
+    return R.ingest_summary(run.events, run.profiles, run.pairs)
 
 
 def category_breakdown(spark, base_dir): return R.category_breakdown(_run(spark, base_dir).events)

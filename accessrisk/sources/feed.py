@@ -9,7 +9,7 @@ chosen with a map-side combined ``min_by`` rather than a sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessrisk import config
@@ -48,10 +48,14 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def first_received(valid: DataFrame) -> DataFrame:
-    """One row per event_id: the valid message with the smallest feed_offset."""
-    payload = F.struct(*[F.col(c) for c in FEED_EVENT_COLUMNS if c != "event_id"])
-    return (valid.groupBy("event_id").agg(F.min_by(payload, F.col("feed_offset")).alias("_m"))
-            .select("event_id", "_m.*").select(*FEED_EVENT_COLUMNS))
+    """One row per event_id: the valid message with the smallest feed_offset.
+
+    A per-id row_number that Spark turns into a partial top-1 before the
+    shuffle (the offset is unique, so the choice is exact).
+    """
+    w = Window.partitionBy("event_id").orderBy(F.col("feed_offset"))
+    return (valid.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+            .select(*FEED_EVENT_COLUMNS))
 
 
 def feed_events(feed: DataFrame) -> DataFrame:

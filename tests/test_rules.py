@@ -20,6 +20,7 @@ T0 = dt.datetime(2025, 3, 3, 10, 0, 0)
 
 
 def log_rows(spark, rows):
+    """Made-up access events for the test: defaults plus the given overrides."""
     full = []
     for i, r in enumerate(rows):
         base = dict(event_id=i + 1, timestamp=T0, user_id="USR1", username="u", action="login",
@@ -54,6 +55,7 @@ def test_missing_column_is_named(spark):
 
 
 def profile_rows(spark, rows):
+    """Made-up directory rows for the test: defaults plus the given overrides."""
     cols = ("user_id string, username string, email string, department string, job_title string, "
             "privilege_level string, systems_access string, last_login date, days_inactive int, "
             "is_active boolean, hire_date date")

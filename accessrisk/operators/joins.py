@@ -5,10 +5,13 @@ schema row size, checked on the table itself) is broadcast, so the event
 table is never shuffled for it. Beyond that budget the join is a shuffle
 join; when the dimension carries a per-key event count, keys holding more
 than one shuffle partition's fair share of events are salted: their events
-spread over ``salt_buckets`` sub-keys by a hash of the event id and their
+spread over sub-keys by a hash of the event id and their
 dimension row is replicated once per sub-key. The hot-key list is bounded by
 construction (fewer keys than shuffle partitions can each hold more than
-1/partitions of the weight) and is itself broadcast.
+1/partitions of the weight) and is itself broadcast. Each hot key gets
+ceil(weight / fair share) sub-keys, so a key with a third of all events
+spreads over about a third of the partitions, and the dimension rows added
+by replication total at most twice the partition count.
 """
 
 from __future__ import annotations
@@ -58,9 +61,9 @@ def dimension_join(
     *,
     weight: str | None = None,
     salt_source: str = "event_id",
-    salt_buckets: int = 64,
     how: str = "left",
     budget_bytes: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on equal ``on`` keys, broadcasting or salting as sizes require."""
     on = list(on)
@@ -69,20 +72,20 @@ def dimension_join(
     if weight is None:
         return facts.join(dim, on, how)
     spark = dim.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     total = dim.agg(F.sum(weight)).first()[0] or 0
-    threshold = max(float(total) / max(partitions, 1), 1.0)
-    hot = (dim.where(F.col(weight) > F.lit(threshold))
-           .select(*on).distinct().withColumn("_hot", F.lit(True)))
+    share = max(float(total) / max(parts, 1), 1.0)
+    hot = (dim.where(F.col(weight) > F.lit(share))
+           .groupBy(*on).agg(F.max(F.ceil(F.col(weight) / F.lit(share))).cast("int").alias("_subkeys")))
     salted_facts = (facts.join(F.broadcast(hot), on, "left")
-                    .withColumn("_salt", F.when(F.col("_hot"),
-                                                F.pmod(F.xxhash64(F.col(salt_source)),
-                                                       F.lit(salt_buckets)))
+                    .withColumn("_salt", F.when(F.col("_subkeys").isNotNull(),
+                                                F.pmod(F.xxhash64(F.col(salt_source)), F.col("_subkeys")))
                                 .otherwise(F.lit(0)).cast("int"))
-                    .drop("_hot"))
+                    .drop("_subkeys"))
     salted_dim = (dim.join(F.broadcast(hot), on, "left")
                   .withColumn("_salt", F.explode(
-                      F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                      F.when(F.col("_subkeys").isNotNull(),
+                             F.sequence(F.lit(0), F.col("_subkeys") - F.lit(1)))
                       .otherwise(F.array(F.lit(0)))))
-                  .drop("_hot"))
+                  .drop("_subkeys"))
     return salted_facts.join(salted_dim, on + ["_salt"], how).drop("_salt")

@@ -16,9 +16,12 @@ def test_salted_join_matches_broadcast(spark):
                                         .alias("user_id"))
     dim = facts.groupBy("user_id").agg(F.count("*").alias("total_events")).withColumn("v", F.length("user_id"))
     a = dimension_join(facts, dim, ["user_id"], weight="total_events", budget_bytes=1 << 30)
-    b = dimension_join(facts, dim, ["user_id"], weight="total_events", budget_bytes=0, salt_buckets=7)
+    b = dimension_join(facts, dim, ["user_id"], weight="total_events", budget_bytes=0, partitions=16)
     assert sorted(a.collect()) == sorted(b.collect())
     assert b.count() == 5000
+    # the hot key (a third of the rows) is spread over about a third of 16 partitions
+    plan = b._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
 
 
 def test_bucketed_ranks_match_single_bucket(spark):

@@ -48,7 +48,8 @@ def materialise(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     target = path or stage_path(spark, name)
     df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    # the schema is known: no footer pass to infer it again
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def broadcast_budget_bytes(spark: SparkSession) -> int:

@@ -48,8 +48,9 @@ def user_dimension(baselines: DataFrame, profiles: DataFrame, roles: DataFrame)
     prof = profiles.select("user_id", "department", "job_title", "privilege_level",
                            "days_inactive", "stale_account")
     users = base.join(prof, "user_id", "full")
-    users = users.join(F.broadcast(roles.select("privilege_level", *ROLE_COLUMNS)),
-                       "privilege_level", "left")
+    # one row per privilege word: broadcast after the size check like any dimension
+    users = dimension_join(users, roles.select("privilege_level", *ROLE_COLUMNS),
+                           ["privilege_level"])
     thin = F.coalesce(F.col("total_events"), F.lit(0)) < F.lit(config.THIN_HISTORY_EVENTS)
     habits = {h: F.when(thin, F.col(ROLE_FOR_HABIT[h])).otherwise(F.col(h)) for h in HABIT_COLUMNS}
     return users.withColumns(habits).select(

@@ -356,9 +356,14 @@ def saved_model_scores_cte(features: str = "event_features", model_id: str = con
         f"ELSE fm.scale_std[{i + 1}] END" for i in range(k))
     return f"""
 {name}_fm AS (SELECT * FROM forest_model WHERE model_id = '{model_id}'),
-{name}_fn AS (
+{name}_nodes AS (
   SELECT DISTINCT tree_id, node_id, depth, feature, threshold, left_id, right_id, leaf_size
   FROM forest_node WHERE model_id = '{model_id}'),
+{name}_fn AS (
+  SELECT n.*, (n.feature IS NULL OR n.threshold IS NULL OR l.node_id IS NULL OR r.node_id IS NULL) AS is_leaf
+  FROM {name}_nodes n
+  LEFT JOIN {name}_nodes l ON l.tree_id = n.tree_id AND l.node_id = n.left_id
+  LEFT JOIN {name}_nodes r ON r.tree_id = n.tree_id AND r.node_id = n.right_id),
 {name}_ev AS (SELECT event_id, [{xs}] AS x FROM {features}),
 {name}_vz AS (
   SELECT x, row_number() OVER () AS vid, [{zs}] AS z
@@ -371,12 +376,12 @@ def saved_model_scores_cte(features: str = "event_features", model_id: str = con
          CASE WHEN v.z[n.feature + 1] <= n.threshold THEN n.left_id ELSE n.right_id END
   FROM {name}_walk w JOIN {name}_fn n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN {name}_vz v ON v.vid = w.vid
-  WHERE n.feature IS NOT NULL
+  WHERE NOT n.is_leaf
 ),
 {name}_paths AS (
-  SELECT w.vid, w.tree_id, n.depth + {_duck_c('CAST(n.leaf_size AS DOUBLE)')} AS path
+  SELECT w.vid, w.tree_id, n.depth + {_duck_c('CAST(coalesce(n.leaf_size, 1) AS DOUBLE)')} AS path
   FROM {name}_walk w JOIN {name}_fn n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-  WHERE n.feature IS NULL
+  WHERE n.is_leaf
 ),
 {name}_vs AS (
   SELECT p.vid, round_even(list_sum(list(p.path ORDER BY p.tree_id)) / count(*) * 1e9, 0) / 1e9 AS h

@@ -28,7 +28,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_dir():
-    return os.path.join(data_root(), "sf0.01")
+    """The tables the comparisons run on: sf0.01, or another folder under TEST_DATA_DIR
+    named by TEST_TABLES (for example the small copy with nulls and repeats)."""
+    return os.path.join(data_root(), os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

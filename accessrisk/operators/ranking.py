@@ -211,3 +211,61 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
             .join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_part", "_local", "_offset"))
+
+
+def _covers(k: F.Column) -> F.Column:
+    """The distinct value whose run of positions includes 0-based position k."""
+    return (F.col("_below") <= k) & (k < F.col("_below") + F.col("_w"))
+
+
+def grouped_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                      group: str | None = None, *, rows_per_bucket: int = 1_000_000,
+                      max_buckets: int = 1024) -> DataFrame:
+    """Exact quantiles with linear interpolation, for several columns and optional groups.
+
+    Returns (group?, column_name, prob, value). Values are collapsed to one
+    row per distinct value with its count; each (group, column) is split into
+    value-range buckets of at most about ``rows_per_bucket`` distinct values
+    (bounds from a quantile sketch), running counts are taken inside buckets
+    and offset by small per-bucket totals, and the two order statistics
+    around (count - 1) x prob are picked and interpolated. No task ever holds
+    all values of a group.
+    """
+    keys = [group] if group else []
+    long = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        for c in columns])).alias("_kv")).select(*keys, "_kv.*").where(F.col("value").isNotNull())
+    gk = keys + ["column_name"]
+    counts = long.groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("_w"))
+    sizes = counts.groupBy(*gk).agg(F.count(F.lit(1)).alias("_d"))
+    widest = sizes.agg(F.max("_d")).first()[0] or 0
+    buckets = min(max(math.ceil(widest / rows_per_bucket), 1), max_buckets)
+    if buckets > 1:
+        bounds = counts.groupBy(*gk).agg(F.percentile_approx(
+            "value", [k / buckets for k in range(1, buckets)], 10 * buckets).alias("_bounds"))
+        counts = counts.join(bounds, gk).withColumn(
+            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("value")))).drop("_bounds")
+    else:
+        counts = counts.withColumn("_bucket", F.lit(0))
+    totals = counts.groupBy(*gk, "_bucket").agg(F.sum("_w").alias("_bn"))
+    # a few rows per (group, column): small ordered windows
+    per_group = Window.partitionBy(*gk).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (totals.withColumn("_offset", F.sum("_bn").over(per_group) - F.col("_bn"))
+              .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*gk))))
+    within = Window.partitionBy(*gk, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.join(totals, gk + ["_bucket"])
+              .withColumn("_below", F.col("_offset") + F.sum("_w").over(within) - F.col("_w")))
+    picks = []
+    for p in probs:
+        h = (F.col("_n") - F.lit(1)) * F.lit(float(p))
+        lo = F.floor(h)
+        hi = F.least(lo + F.lit(1), F.col("_n") - F.lit(1))
+        picks.append(F.struct(F.lit(float(p)).alias("prob"), (h - lo).alias("_frac"),
+                              F.when(_covers(lo), F.col("value")).alias("_lo"),
+                              F.when(_covers(hi), F.col("value")).alias("_hi")))
+    chosen = (ranked.select(*gk, F.explode(F.array(*picks)).alias("_p")).select(*gk, "_p.*")
+              .where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
+              .groupBy(*gk, "prob").agg(F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+                                         F.max("_frac").alias("_frac")))
+    return chosen.select(*gk, "prob",
+                         (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from accessrisk import config
 from accessrisk.functions import flag, fmt, rnd, text_or_unknown, timestamp_text
 from accessrisk.operators.explain import alert_order
-from accessrisk.operators.ranking import global_row_number
+from accessrisk.operators.ranking import global_row_number, grouped_quantiles
 
 
 def _rows(*structs: Column) -> Column:
@@ -99,37 +99,52 @@ def baseline_sample(baselines: DataFrame, n: int = 5) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str], approximate: bool = False,
              accuracy: int = 10_000) -> DataFrame:
-    """count, mean, sample std, min, quartiles, max per column, 3 decimals (quartiles exact
-    with interpolation, or sketch-based and unrounded when ``approximate``)."""
+    """count, mean, sample std, min, quartiles, max per column, 3 decimals.
+
+    Quartiles are exact order statistics with interpolation, computed with
+    the distributed ``grouped_quantiles``; or, when ``approximate``, values
+    from a quantile sketch, unrounded.
+    """
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        q = (F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approximate
-             else F.percentile(v, [0.25, 0.5, 0.75]))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"),
-                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 q.alias(f"q{i}"), F.max(v).alias(f"hi{i}")]
+                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if approximate:
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     row = df.agg(*aggs)
-    quart = (lambda i, k: F.col(f"q{i}")[k]) if approximate else (lambda i, k: rnd(F.col(f"q{i}")[k], 3))
     items = [F.struct(
         F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
         rnd(F.col(f"a{i}"), 3).alias("mean"), rnd(F.col(f"s{i}"), 3).alias("std"),
-        rnd(F.col(f"lo{i}"), 3).alias("min"), quart(i, 0).alias("q25"),
-        quart(i, 1).alias("q50"), quart(i, 2).alias("q75"),
+        rnd(F.col(f"lo{i}"), 3).alias("min"),
+        *([F.col(f"q{i}")[k].alias(name) for k, name in enumerate(("q25", "q50", "q75"))]
+          if approximate else []),
         rnd(F.col(f"hi{i}"), 3).alias("max")) for i, c in enumerate(columns)]
-    return row.select(_rows(*items).alias("r")).select("r.*")
+    stats = row.select(_rows(*items).alias("r")).select("r.*")
+    if approximate:
+        return stats.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    quart = grouped_quantiles(df, list(columns), [0.25, 0.5, 0.75])
+    wide = quart.groupBy("column_name").agg(
+        *[rnd(F.max(F.when(F.col("prob") == p, F.col("value"))), 3).alias(name)
+          for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    return (stats.join(wide, "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
 BASELINE_RATE_COLUMNS = ("pct_offhours", "pct_export", "pct_failure", "mean_sensitivity")
 
 
 def offhours_by_privilege(baselines: DataFrame) -> DataFrame:
-    q = F.percentile(F.col("pct_offhours"), [0.25, 0.5, 0.75])
-    return (baselines.where(F.col("privilege_level").isNotNull()).groupBy("privilege_level")
-            .agg(F.count(F.lit(1)).alias("n_users"), F.min("pct_offhours").alias("min"),
-                 q.alias("_q"), F.max("pct_offhours").alias("max"))
-            .select("privilege_level", "n_users", "min", F.col("_q")[0].alias("q1"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max"))
+    known = baselines.where(F.col("privilege_level").isNotNull())
+    box = known.groupBy("privilege_level").agg(
+        F.count(F.lit(1)).alias("n_users"), F.min("pct_offhours").alias("min"),
+        F.max("pct_offhours").alias("max"))
+    quart = grouped_quantiles(known, ["pct_offhours"], [0.25, 0.5, 0.75], group="privilege_level")
+    wide = quart.groupBy("privilege_level").agg(
+        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(name)
+          for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    return (box.join(wide, "privilege_level", "left")
+            .select("privilege_level", "n_users", "min", "q1", "median", "q3", "max"))
 
 
 def inactivity_histogram(baselines: DataFrame) -> DataFrame:
@@ -204,6 +219,8 @@ def top_habit_deviations(features: DataFrame, n: int = 20) -> DataFrame:
 # -- risk dashboards ----------------------------------------------------------
 
 def risk_summary(scored: DataFrame) -> DataFrame:
+    """Events, flagged count and share, mean/median/max risk. The exact median uses Spark's
+    ``percentile``: risk is rounded to 0.1 in [0, 100], so it holds at most 1,001 values."""
     flagged = F.col("risk_score") >= F.lit(config.ANOMALY_THRESHOLD)
     c = scored.agg(F.count(F.lit(1)).alias("n_events"), F.count_if(flagged).alias("n_flagged"),
                    F.avg("risk_score").alias("mean_risk"),

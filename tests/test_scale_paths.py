@@ -44,3 +44,16 @@ def test_global_row_number_matches_window(spark):
     got = global_row_number(df, order).select("a", "b", "rank")
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_grouped_quantiles_multi_bucket_matches_numpy(spark):
+    import numpy as np
+    from accessrisk.operators.ranking import grouped_quantiles
+    rng = np.random.default_rng(5)
+    rows = [(str(g), float(v), float(w)) for g, v, w in
+            zip(rng.integers(0, 3, 4000), rng.integers(0, 500, 4000), rng.normal(size=4000).round(3))]
+    df = spark.createDataFrame(rows, "g string, a double, b double")
+    got = grouped_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.9, 1.0], group="g", rows_per_bucket=37)
+    for r in got.collect():
+        vals = np.array([x[1] if r.column_name == "a" else x[2] for x in rows if x[0] == r.g])
+        assert abs(r.value - np.quantile(vals, r.prob)) < 1e-9

@@ -12,7 +12,7 @@ first-time-access feature without a window over (skewed) user partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessrisk.functions import rnd
@@ -97,11 +97,14 @@ def user_activity(pairs: DataFrame) -> DataFrame:
         F.max("max_sensitivity").alias("max_sensitivity"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        # most events first, then the smallest name in binary order
-        F.min_by(F.col("resource"),
-                 F.when(known, F.struct((-F.col("n_events")).alias("n"), F.col("resource"))))
-         .alias("top_resource"),
     )
+    # most used resource: most events first, then the smallest name in binary order. A top-1
+    # window (pruned per task before its shuffle) keeps the sums above a hash aggregation.
+    best = Window.partitionBy("user_id").orderBy(F.col("n_events").desc(), F.col("resource").asc())
+    top = (pairs.where(known).select("user_id", "resource", "n_events")
+           .withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+           .select("user_id", F.col("resource").alias("top_resource")))
+    rolled = rolled.join(top, "user_id", "left")
     active_days = F.expr("timestampdiff(DAY, first_seen, last_seen)") + F.lit(1)
     return rolled.select(
         "user_id", "total_events", "n_unique_resources",

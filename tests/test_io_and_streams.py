@@ -140,3 +140,39 @@ def test_stream_scoring_does_not_depend_on_batching(spark):
     one, two = results
     assert two.select("event_id").distinct().count() == two.count() == feed_events(feed).count()
     assert sorted(one.collect()) == sorted(two.collect())
+
+
+def test_log_and_profile_readers_bind_by_name(spark):
+    import json
+
+    import pytest
+
+    from accessrisk.operators.standardise import standardise_events
+    from accessrisk.sources.tables import read_access_log, read_user_profile
+    folder = tempfile.mkdtemp(prefix="readers-")
+    # made-up log lines: columns out of order, one extra column, a quoted name with a comma
+    with open(f"{folder}/log.csv", "w") as fh:
+        fh.write("user_id,timestamp,extra,username,action,resource,resource_sensitivity,status,"
+                 "source_ip,time_classification,event_id\n")
+        fh.write('USR1,2025-03-01 10:00:00,x,"o\'neil, j",login,HRIS,low,success,10.0.0.1,night,7\n')
+    log = read_access_log(spark, f"{folder}/log.csv", fmt="csv")
+    row = log.first()
+    assert row.timestamp == dt.datetime(2025, 3, 1, 10, 0) and row.event_id == 7
+    assert row.username == "o'neil, j" and row.extra == "x"
+    with open(f"{folder}/log.json", "w") as fh:
+        fh.write(json.dumps({"event_id": 8, "timestamp": "2025-03-01T10:00:00.5", "user_id": "U",
+                             "username": "u", "action": "login", "resource": "HRIS",
+                             "resource_sensitivity": "low", "status": "success",
+                             "source_ip": "10.0.0.1", "time_classification": "night"}) + "\n")
+    assert read_access_log(spark, f"{folder}/log.json", fmt="json").first().timestamp == \
+        dt.datetime(2025, 3, 1, 10, 0, 0, 500000)
+    with open(f"{folder}/prof.csv", "w") as fh:
+        fh.write("user_id,username,department,job_title,privilege_level,systems_access,last_login,"
+                 "days_inactive,is_active,hire_date\n")
+        fh.write("USR1,u,HR,Analyst,user,VPN,2026-02-01,3,,not-a-date\n")
+    prof = read_user_profile(spark, f"{folder}/prof.csv", fmt="csv").first()
+    assert prof.hire_date is None and prof.email is None and prof.days_inactive == 3
+    with pytest.raises(FileNotFoundError):
+        read_access_log(spark, f"{folder}/missing.parquet")
+    with pytest.raises(ValueError, match="status"):
+        standardise_events(read_access_log(spark, f"{folder}/log.csv", fmt="csv").drop("status"))

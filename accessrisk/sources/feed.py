@@ -106,3 +106,40 @@ SELECT event_id, "timestamp", user_id, username, action, resource, resource_sens
        source_ip, time_classification, feed_offset, received_at
 FROM valid WHERE "timestamp" IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_offset) = 1"""
+
+
+# Reference SQL (DuckDB): invalid messages with the first reason that applies.
+FEED_QUARANTINE_SQL = """
+WITH parts AS (
+  SELECT feed_offset, received_at, collector, payload,
+         CASE WHEN payload IS NULL OR NOT json_valid(payload) THEN FALSE
+              ELSE json_type(payload) = 'OBJECT' END AS is_object
+  FROM log_feed
+),
+fields AS (
+  SELECT *,
+    CASE WHEN is_object THEN json_keys(payload) END AS keys,
+    CASE WHEN is_object THEN TRY_CAST(json_extract(payload, '$.event_id') AS BIGINT) END AS event_id,
+    CASE WHEN is_object THEN json_type(payload, '$.event_id') END AS id_type,
+    CASE WHEN is_object THEN json_type(payload, '$.timestamp') END AS ts_type,
+    CASE WHEN is_object THEN json_extract_string(payload, '$.timestamp') END AS ts_text
+  FROM parts
+),
+checked AS (
+  SELECT *,
+    list_filter(['event_id', 'timestamp', 'user_id', 'username', 'action', 'resource',
+                 'resource_sensitivity', 'status', 'source_ip', 'time_classification'],
+                lambda k: NOT list_contains(coalesce(keys, []), k)) AS missing,
+    CASE WHEN ts_type = 'VARCHAR' THEN COALESCE(try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S.%f'),
+                                                try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S')) END AS ts
+  FROM fields
+)
+SELECT feed_offset, received_at, collector, payload,
+  CASE WHEN payload IS NULL THEN 'null payload'
+       WHEN NOT is_object THEN 'not a JSON object'
+       WHEN len(missing) > 0 THEN 'missing keys: ' || array_to_string(missing, ', ')
+       WHEN id_type NOT IN ('UBIGINT', 'BIGINT') OR event_id IS NULL THEN 'event_id is not an integer'
+       WHEN ts IS NULL THEN 'timestamp is not ISO-8601 local date-time text' END AS reason
+FROM checked
+WHERE payload IS NULL OR NOT is_object OR len(missing) > 0
+   OR id_type NOT IN ('UBIGINT', 'BIGINT') OR event_id IS NULL OR ts IS NULL"""

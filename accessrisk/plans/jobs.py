@@ -89,8 +89,10 @@ def historical_baseline_scoring(spark: SparkSession, base_dir: str,
     """Score events at or after ``cutoff`` against baselines learned before it."""
     run = shared_run(spark, base_dir)
     events = run.events
-    before = events.where(F.col("timestamp") < F.lit(cutoff))
-    after = events.where(F.col("timestamp") >= F.lit(cutoff))
+    # a time-zone-free literal: naive datetimes would pass through the OS time zone
+    at = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    before = events.where(F.col("timestamp") < at)
+    after = events.where(F.col("timestamp") >= at)
     base_before = B.user_baselines(before, run.profiles)
     roles_before = B.role_baselines(base_before)
     users = FE.user_dimension(base_before, run.profiles, roles_before)

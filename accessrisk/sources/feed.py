@@ -17,7 +17,22 @@ from accessrisk import config
 FEED_KEYS = ("event_id",) + config.REQUIRED_LOG_COLUMNS
 TEXT_FIELDS = config.REQUIRED_LOG_COLUMNS[1:]
 PAYLOAD_SCHEMA = "event_id long, timestamp string, " + ", ".join(f"{c} string" for c in TEXT_FIELDS)
-ISO_LOCAL = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+# ISO-8601 local date-time: date, 'T', time, optional fraction of up to six digits
+ISO_LOCAL = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+
+
+def iso_local_timestamp(text: Column) -> Column:
+    """Parse ISO local date-time text to timestamp_ntz without any time zone (NULL if invalid).
+
+    Parsing to an instant and casting back would pass through the session
+    time zone and move wall times that fall in a daylight-saving gap.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, ISO_LOCAL, i)
+
+    return F.when(text.rlike(ISO_LOCAL), F.try_make_timestamp_ntz(
+        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), part(4).cast("int"),
+        part(5).cast("int"), part(6).cast("decimal(8,6)")))
 
 FEED_EVENT_COLUMNS = ("event_id", "timestamp") + TEXT_FIELDS + ("feed_offset", "received_at")
 QUARANTINE_COLUMNS = ("feed_offset", "received_at", "collector", "payload", "reason")
@@ -38,7 +53,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     parsed = F.from_json("payload", PAYLOAD_SCHEMA)
     with_parts = feed.select("feed_offset", "received_at", "collector", "payload",
                              keys.alias("_keys"), parsed.alias("_p"))
-    ts = F.try_to_timestamp(F.col("_p.timestamp"), F.lit(ISO_LOCAL)).cast("timestamp_ntz")
+    ts = iso_local_timestamp(F.col("_p.timestamp"))
     return with_parts.select(
         "feed_offset", "received_at", "collector", "payload",
         F.col("_p.event_id").alias("event_id"), ts.alias("timestamp"),

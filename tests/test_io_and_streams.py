@@ -176,3 +176,15 @@ def test_log_and_profile_readers_bind_by_name(spark):
         read_access_log(spark, f"{folder}/missing.parquet")
     with pytest.raises(ValueError, match="status"):
         standardise_events(read_access_log(spark, f"{folder}/log.csv", fmt="csv").drop("status"))
+
+
+def test_feed_times_ignore_the_session_time_zone(spark):
+    from accessrisk.sources.feed import iso_local_timestamp
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09T02:30:00",), ("2025-02-30T01:00:00",)], "s string")
+        got = [r.t for r in df.select(iso_local_timestamp(F.col("s")).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2025, 3, 9, 2, 30), None]

@@ -5,10 +5,14 @@ Each query takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessrisk.llm import language_id, simhash
+from accessrisk.llm import (
+    language_id, licenses, mixing, nearest, packing, quality, secrets, simhash, token_files, url_filter)
+from accessrisk.session import materialise, stage_path
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +32,70 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and its group of near-duplicates."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     return simhash.near_duplicates(documents, radius=4, shingle_words=4)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's size and target.
+
+    ``taken`` counts a document's words as often as the mix repeats the document.
+    """
+    sizes = materialise(mixing.document_sizes(spark.read.parquet(f"{folder}/documents.parquet")), "sizes")
+    placed = mixing.place_documents(sizes, mixing.plan_mix(sizes))
+    return placed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality measures of every document and whether it is kept."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    judged = quality.judge(documents, spark.read.parquet(f"{folder}/labels.parquet"), keep_text=False)
+    return judged.select("doc_id", *(f"measures.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), "base_failed", "kept")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices found in every document: a row for each document and license."""
+    return licenses.find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+#: Places whose pages are wanted or unwanted as a whole.
+PLACES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules for places first and for subjects second."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    rules = [*(url_filter.listed_rule(place, verdict) for place, verdict in PLACES.items()), *url_filter.UNWANTED]
+    return url_filter.judge_urls(pages, rules).drop("url")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string in the documents that looks like a credential, with the forest's verdict."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
+    return secrets.find_secrets(documents, secrets.fit(secrets.example_findings(spark)))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the ORC files.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    path = stage_path(spark, "tokens")
+    token_files.write_tokens(documents, path, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return token_files.checksums(token_files.read_tokens(spark, path))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and the place in it of every piece of every document."""
+    return packing.pack(packing.spans(spark.read.parquet(f"{folder}/documents.parquet")))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors, by inner product, of every fiftieth vector.
+
+    Components are taken as whole 256ths. Vectors with a missing or non-finite one take no part.
+    """
+    x = spark.read.parquet(f"{folder}/embeddings.parquet")
+    finite = F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
+    vectors = x.where(finite).select("vec_id", F.transform("embedding", lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
+    return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)

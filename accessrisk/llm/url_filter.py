@@ -41,7 +41,7 @@ def listed_rule(place: str, verdict: str) -> Rule:
     # the last word of a path may go on in the URL
     whole = re.sub(r"[A-Za-z0-9]+$", "", f"{host}/{path}")
     quoted = re.sub(r"([^A-Za-z0-9/])", r"\\\1", f"{host}/{path}")
-    return Rule(place, verdict, rf"^(?:[^/]*\\.)?{quoted}", tuple(re.findall("[a-z0-9]+", whole.lower())), 1000 + len(place), True)
+    return Rule(place, verdict, rf"^(?:[^/]*\.)?{quoted}", tuple(re.findall("[a-z0-9]+", whole.lower())), 1000 + len(place), True)
 
 
 def word_rule(words: str, verdict: str = "block") -> Rule:
@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", de
         {"word": min(r.words, key=lambda w: (seen.get(w, 0), w)), "name": r.name, "verdict": r.verdict, "pattern": r.pattern,
          "weight": r.weight, "listed": r.listed} for r in rules], "word string, name string, verdict string, pattern string, weight int, listed boolean")
     best = F.min(F.struct((-F.col("weight")).alias("place"), "name", "verdict", "listed")).alias("best")
-    judged = words.join(F.broadcast(index), "word").where(address.rlike(F.col("pattern"))).groupBy("host", "path").agg(best)
+    judged = words.join(F.broadcast(index), "word").where(F.rlike(address, F.col("pattern"))).groupBy("host", "path").agg(best)
     return parted.join(judged, ["host", "path"], "left").select(
         *pages.columns, "host", "path", F.when(F.col("best.listed"), F.col("best.name")).alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -86,8 +86,6 @@ def text_or_unknown(col: Column | str) -> Column:
 def timestamp_text(col: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss', plus '.ffffff' only when microseconds are not zero."""
     c = F.col(col) if isinstance(col, str) else col
-    frac = F.date_format(c, "SSSSSS")
-    return F.concat(
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-        F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-    )
+    text = c.cast("string")
+    # the cast drops trailing zeros of the fraction, and does not use the session time zone
+    return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)

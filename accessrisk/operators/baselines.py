@@ -42,6 +42,11 @@ def _dec(value: int) -> F.Column:
     return F.lit(str(value)).cast(_DEC)
 
 
+def elapsed_seconds(start: str, end: str) -> F.Column:
+    """Seconds between two wall times, untouched by the session's daylight saving."""
+    return F.expr(f"cast(cast({end} - {start} as interval second) as decimal(18,6))")
+
+
 def first_event_key(ts: str = "timestamp", event_id: str = "event_id") -> F.Column:
     """(timestamp, event_id) as one order-preserving fixed-width number.
 
@@ -50,8 +55,8 @@ def first_event_key(ts: str = "timestamp", event_id: str = "event_id") -> F.Colu
     aggregation (``min`` of a struct would force a sort on both sides of the
     shuffle).
     """
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
-    return micros.cast(_DEC) * _dec(_ID_SPAN) + (F.col(event_id).cast(_DEC) + _dec(_ID_SHIFT))
+    seconds = elapsed_seconds("TIMESTAMP_NTZ'1970-01-01 00:00:00'", ts)
+    return (seconds * 1_000_000).cast(_DEC) * _dec(_ID_SPAN) + (F.col(event_id).cast(_DEC) + _dec(_ID_SHIFT))
 
 
 def event_id_of_key(key: F.Column) -> F.Column:
@@ -105,7 +110,7 @@ def user_activity(pairs: DataFrame) -> DataFrame:
            .withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
            .select("user_id", F.col("resource").alias("top_resource")))
     rolled = rolled.join(top, "user_id", "left")
-    active_days = F.expr("timestampdiff(DAY, first_seen, last_seen)") + F.lit(1)
+    active_days = F.floor(elapsed_seconds("first_seen", "last_seen") / 86400).cast("bigint") + F.lit(1)
     return rolled.select(
         "user_id", "total_events", "n_unique_resources",
         (F.col("_off") / total).alias("pct_offhours"),

@@ -17,8 +17,8 @@ from accessrisk import config
 FEED_KEYS = ("event_id",) + config.REQUIRED_LOG_COLUMNS
 TEXT_FIELDS = config.REQUIRED_LOG_COLUMNS[1:]
 PAYLOAD_SCHEMA = "event_id long, timestamp string, " + ", ".join(f"{c} string" for c in TEXT_FIELDS)
-# ISO-8601 local date-time: date, 'T', time, optional fraction of up to six digits
-ISO_LOCAL = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+# ISO-8601 local date-time: date, 'T', time, optional fraction, cut to microseconds
+ISO_LOCAL = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(?:(\.\d{1,6})\d*)?$"
 
 
 def iso_local_timestamp(text: Column) -> Column:
@@ -32,7 +32,7 @@ def iso_local_timestamp(text: Column) -> Column:
 
     return F.when(text.rlike(ISO_LOCAL), F.try_make_timestamp_ntz(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), part(4).cast("int"),
-        part(5).cast("int"), part(6).cast("decimal(8,6)")))
+        part(5).cast("int"), F.concat(part(6), part(7)).cast("decimal(8,6)")))
 
 FEED_EVENT_COLUMNS = ("event_id", "timestamp") + TEXT_FIELDS + ("feed_offset", "received_at")
 QUARANTINE_COLUMNS = ("feed_offset", "received_at", "collector", "payload", "reason")
@@ -49,7 +49,9 @@ def _reason(keys: Column, parsed: Column, ts: Column) -> Column:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every message with its parsed fields and ``reason`` (NULL when valid)."""
-    keys = F.json_object_keys("payload")
+    # text after the object would be ignored by the parser, so count the values first
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    keys = F.when(alone, F.json_object_keys("payload"))
     parsed = F.from_json("payload", PAYLOAD_SCHEMA)
     with_parts = feed.select("feed_offset", "received_at", "collector", "payload",
                              keys.alias("_keys"), parsed.alias("_p"))

@@ -99,13 +99,15 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
         def confirmed(found: Column) -> Column:
             fetched = F.filter(templates, lambda t: F.arrays_overlap(t["keys"], found))
             shared = F.transform(fetched, lambda t: let(F.array_intersect(codes, t["codes"]), lambda both: F.struct(
-                t["license"].alias("license"), (F.size(both) / F.size(t["codes"])).alias("containment"),
-                (F.array_position(codes, both[0]) - 1).alias("first_word"))))
-            return F.filter(shared, lambda m: m["containment"] >= least)
+                (-F.size(both) / F.size(t["codes"])).alias("order"),
+                (F.array_position(codes, F.get(both, F.lit(0))) - 1).alias("first_word"), t["license"].alias("license"))))
+            return let(F.sort_array(F.filter(shared, lambda m: m["order"] <= -least)), best)
+
+        def best(ranked: Column) -> Column:
+            return F.filter(ranked, lambda m, i: F.array_position(ranked["license"], m["license"]) == i + 1)
 
         keys = F.array_intersect(F.concat(codes, window_bands(codes)), known)
         return let(keys, lambda found: F.when(F.size(found) > 0, confirmed(found)))
 
     found = documents.select(F.col(id_col), F.explode(let(shingles(F.col(text_col)), matches)).alias("match"))
-    # a license has few notices: keep the best of each within the row's own list
-    return found.select(id_col, "match.*")
+    return found.select(id_col, "match.license", (-F.col("match.order")).alias("containment"), "match.first_word")

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -19,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Where a byte-level tokenizer always cuts: it never joins text across these places.
-CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Where a byte-level tokenizer always cuts: it never joins text across these places. Words of
+#: Latin letters are chunks without the ASCII punctuation after them, so that they repeat more often.
+CHUNK = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s!-&(-/:-@\[-`{-~]|\Z)| ?\S+|\s+(?!\S)|\s+")
 #: White space for Python, but not for the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -38,7 +41,7 @@ class WordCachingEncoder:
         self.room, self.known = room, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -51,6 +54,12 @@ class WordCachingEncoder:
         return [self._encode([t])[0] if c is None else b"".join(map(known, c)) for t, c in zip(texts, chunks)]
 
 
+@cache
+def _encoder(definition: str) -> WordCachingEncoder:
+    """One encoder for all tasks of a Python process, which then share the known chunks."""
+    return WordCachingEncoder(definition)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
                  text_col: str = "text", id_col: str = "doc_id") -> None:
     """Write the ids of every text, and ``end_id`` after it, as ORC files in ascending id order.
@@ -65,7 +74,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     kind = documents.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordCachingEncoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(definition.value), np.array([end_id], "<u4").tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, len(whole), 500):
@@ -93,7 +102,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return files.join(offsets, "part").select(
+    # one row for each file; without the hint all ids would be shuffled
+    return files.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "tokens")
 
 

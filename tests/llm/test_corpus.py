@@ -136,7 +136,7 @@ def test_token_files_return_the_tokenizer_ids(spark, tmp_path):
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
     file = f"{folder}/byte_bpe_50k.json"
-    rows = list(enumerate([*texts(20), "a  b\n\n c", "x\x1cy \x1f", "<|endoftext|> z", "it's we'll  DON'T", " lead", "trail  "]))
+    rows = list(enumerate([*texts(20), "a  b\n\n c", "x\x1cy \x1f", "<|endoftext|> z", "it's we'll  DON'T", "end. ab.'s über!? (schön), x中. a1. é\u0301. foo\u00a0bar.", " lead", "trail  "]))
     table = spark.createDataFrame(rows[::-1], "doc_id long, text string")
     token_files.write_tokens(table, f"{tmp_path}/ids", file)
     got = {r["doc_id"]: tuple(r)[1:] for r in token_files.checksums(token_files.read_tokens(spark, f"{tmp_path}/ids")).collect()}

@@ -251,30 +251,25 @@ def _unit_hash(*cols) -> F.Column:
 
 
 def training_sample(vectors: DataFrame, n_events: int, n_trees: int, max_samples: int,
-                    seed: int, prefilter: bool = True) -> DataFrame:
+                    seed: int) -> DataFrame:
     """(tree_id, event_id, z...) rows: each tree gets psi = min(max_samples, n) distinct events.
 
-    With at least n_trees x psi events the pool of the n_trees x psi smallest
-    hash keys is dealt out round-robin; the pool is found by a hash prefilter
-    that keeps about four times the pool, so only that bounded set is sorted.
-    With fewer events, each tree ranks all events by its own hash.
+    Every tree draws from all events on its own: it takes the events with the smallest values
+    of its own hash. Only events below a bound that lets about 4 x psi of them through (at
+    least 1,024, so that fewer than psi are out of the question) are ranked, tree by tree.
     """
     psi = min(max_samples, n_events)
-    pool = n_trees * psi
     zcols = [f"z{i}" for i in range(len(config.FEATURE_COLUMNS))]
-    if n_events >= pool:
-        keep = min(1.0, 4.0 * pool / max(n_events, 1)) if prefilter else 1.0
-        keyed = vectors.withColumn("_u", _unit_hash(F.lit(seed), F.col("event_id")))
-        cand = keyed.where(F.col("_u") < F.lit(keep))
-        ranked = cand.withColumn("_rank", F.row_number().over(Window.orderBy("_u", "event_id")))
-        picked = ranked.where(F.col("_rank") <= pool)
-        return picked.select((F.pmod(F.col("_rank") - 1, F.lit(n_trees))).cast("int").alias("tree_id"),
-                             "event_id", *zcols)
-    exploded = vectors.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    keyed = exploded.withColumn("_u", _unit_hash(F.lit(seed), F.col("tree_id"), F.col("event_id")))
+    keep = max(4.0 * psi, 1024.0) / max(n_events, 1)
+
+    def draw(tree: F.Column) -> F.Column:
+        return _unit_hash(F.lit(seed), tree, F.col("event_id"))
+
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < F.lit(keep))
+    drawn = vectors.withColumn("tree_id", F.explode(trees)).withColumn("_u", draw(F.col("tree_id")))
     w = Window.partitionBy("tree_id").orderBy("_u", "event_id")
-    return (keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= psi)
-            .select(F.col("tree_id").cast("int"), "event_id", *zcols))
+    return (drawn.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= psi)
+            .select("tree_id", "event_id", *zcols))
 
 
 def make_tree_grower(seed: int, psi: int):

@@ -42,9 +42,6 @@ def fit_forest(features: DataFrame, *, n_estimators: int = config.N_ESTIMATORS,
     vectors = FO.scaled_vectors(features, stats)
     sample = FO.training_sample(vectors, n, n_estimators, max_samples, seed)
     sample = materialise(sample, "training_sample")
-    if n >= n_estimators * psi and sample.count() < n_estimators * psi:
-        sample = materialise(FO.training_sample(vectors, n, n_estimators, max_samples, seed,
-                                                prefilter=False), "training_sample")
     nodes = materialise(FO.grow_forest(sample, psi, seed), "forest_nodes")
     by_pos = sorted(stats, key=lambda r: r["position"])
     params = {"scale_mean": [r["mean"] for r in by_pos], "scale_std": [r["scale"] for r in by_pos],

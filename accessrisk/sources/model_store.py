@@ -1,9 +1,9 @@
 """Saved isolation forests as two Parquet tables: nodes and parameters.
 
 The layout is the one models are delivered in: ``forest_node`` (one row per
-tree node) and ``forest_model`` (one row per model). Saving appends a
-model's rows under its own ``model_id`` partition folder, so models never
-overwrite each other.
+tree node) and ``forest_model`` (one row per model). Each model's rows lie in
+a ``model_id`` partition of their own: saving a model replaces an earlier one
+of the same id and leaves all others as they are.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accessrisk import config
+from accessrisk.operators.forest import NODE_SCHEMA
 
 MODEL_SCHEMA = ("model_id string, trained_at timestamp_ntz, n_trees int, sample_size int, "
                 "contamination double, offset double, feature_names array<string>, "
@@ -35,15 +37,17 @@ def save_model(nodes: DataFrame, params: DataFrame, folder: str) -> tuple[str, s
     node_path = f"{folder.rstrip('/')}/forest_node.parquet"
     model_path = f"{folder.rstrip('/')}/forest_model.parquet"
     model_id = params.first()["model_id"]
-    (nodes.withColumn("model_id", F.lit(model_id))
-     .select("model_id", "tree_id", "node_id", "depth", "feature", "threshold", "left_id",
-             "right_id", "leaf_size")
-     .write.mode("overwrite").parquet(node_path))
-    params.write.mode("overwrite").parquet(model_path)
+    for table, path in ((nodes.select(F.lit(model_id).alias("model_id"), *NODE_SCHEMA.names), node_path),
+                        (params, model_path)):
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("model_id").parquet(path))
     return node_path, model_path
 
 
 def load_model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The node and parameter tables of all models saved under ``folder``."""
     base = folder.rstrip("/")
-    return (spark.read.parquet(f"{base}/forest_node.parquet"),
-            spark.read.parquet(f"{base}/forest_model.parquet"))
+    # stated types keep an id such as "007" a text
+    nodes = T.StructType([*NODE_SCHEMA.fields, T.StructField("model_id", T.StringType())])
+    return (spark.read.schema(nodes).parquet(f"{base}/forest_node.parquet"),
+            spark.read.schema(MODEL_SCHEMA).parquet(f"{base}/forest_model.parquet"))

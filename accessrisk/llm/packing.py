@@ -7,20 +7,18 @@ sequence shrinks to the shortest permitted length that holds its contents.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accessrisk.llm.common import words_of
+from accessrisk.llm.common import BLANKS, let, words_of
 from accessrisk.session import materialise
 
 #: Permitted sequence lengths, in words.
 LENGTHS = (512, 1024, 2048, 4096, 8192)
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,21 +67,20 @@ def spans(documents: DataFrame, longest: int = LENGTHS[-1], text_col: str = "tex
 
 def text_pieces(documents: DataFrame, longest: int = LENGTHS[-1], text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``spans`` with the ``text`` of each piece; the pieces of a document add up to its text."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text, n in batch.itertuples(index=False):
-                if n <= longest:
-                    rows.append((doc, 0, n, text))
-                    continue
-                at = [m.start() for i, m in enumerate(WORD.finditer(text)) if i % longest == 0]
-                rows += [(doc, i * longest, min(longest, n - i * longest), text[a:b])
-                         for i, (a, b) in enumerate(zip([0, *at[1:]], [*at[1:], None]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "text"])
-
-    kind = documents.schema[id_col].dataType.simpleString()
     counted = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.size(words_of(F.col(text_col))).alias("n"))
-    return counted.mapInPandas(cut, f"doc_id {kind}, start int, length int, text string")
+    text, n = F.col("text"), F.col("n")
+    # blanks before the first word are a part of their own; all other parts start with a word
+    before = text.rlike(rf"\A{BLANKS}").cast("int")
+
+    def piece(start: Column, length: Column, text: Column) -> Column:
+        return F.struct(start.alias("start"), length.alias("length"), text.alias("text"))
+
+    def cut(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), n - 1, F.lit(longest)), lambda at: piece(at, F.least(n - at, F.lit(longest)), F.array_join(
+            F.slice(parts, F.when(at == 0, 1).otherwise(at + before + 1), F.when(at == 0, before + longest).otherwise(longest)), "")))
+
+    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return counted.select("doc_id", F.inline(F.when(n > longest, let(parts, cut)).otherwise(F.array(piece(F.lit(0), n, text)))))
 
 
 def pack(pieces: DataFrame, lengths: Sequence[int] = LENGTHS, overhead: int = 64, shard_words: int = 4_000_000) -> DataFrame:

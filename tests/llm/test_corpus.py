@@ -116,7 +116,7 @@ def test_a_mix_reaches_its_targets(spark):
 
 
 def test_packing_keeps_every_word_and_fits(spark):
-    rows = [(i, " ".join(f"{i}w{k}" for k in range(n))) for i, n in enumerate([0, 1, 5, 600, 9000, 20000, 511, 512, 513])] + [(90, None)]
+    rows = [(i, " ".join(f"{i}w{k}" for k in range(n))) for i, n in enumerate([0, 1, 5, 600, 9000, 20000, 511, 512, 513])] + [(90, None), (91, " \n" + "a  b\t" * 9000)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     packed = packing.pack(packing.text_pieces(table)).toPandas()
     for i, text in rows:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from accessrisk import config
 from accessrisk.functions import text_or_unknown
+from accessrisk.operators.ranking import global_row_number
 from accessrisk.operators.scoring import SCORED_COLUMNS
 
 DLP_COLUMNS = ("dlp_action", "dlp_policy_rule", "dlp_justification", "dlp_evaluated_at", "dlp_sla")
@@ -110,9 +111,12 @@ def dlp_queue(audit: DataFrame, verdict: str = "BLOCK", limit: int | None = None
         "resource_sensitivity", "risk_score", "severity", "dlp_policy_rule", "dlp_justification",
         "ml_score")
     order = (F.col("risk_score").desc(), F.col("ml_score").desc(), F.col("event_id").asc())
-    if limit is not None:
-        rows = rows.orderBy(*order).limit(int(limit))
-    ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    if limit is None:
+        ranked = global_row_number(rows, order)
+    else:
+        # the few rows of a bounded queue fit one ordered window
+        ranked = (rows.orderBy(*order).limit(int(limit))
+                  .withColumn("rank", F.row_number().over(Window.orderBy(*order))))
     return ranked.select("rank", "event_id", "timestamp", "username", "department", "action",
                          "resource", "resource_sensitivity", "risk_score", "severity",
                          "dlp_policy_rule", "dlp_justification")

@@ -8,10 +8,10 @@ both cuts lineage and keeps a Python scorer from running twice.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accessrisk import config
 from accessrisk.operators import baselines as B
@@ -54,6 +54,16 @@ class AuditRun:
     def events(self) -> DataFrame:
         return self._keep(S.standardise_events(self.access_log), "standardised_events")
 
+    @property
+    def log(self) -> DataFrame:
+        """The standardised events for a single pass: the stored stage if there is one already.
+
+        A report that reads two columns once is then not made to store the whole log first.
+        """
+        if "events" in self.__dict__:
+            return self.events
+        return S.standardise_events(self.access_log)
+
     @cached_property
     def _profile_split(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         versioned, _, _ = S.split_profiles(self.user_profile, self.as_of)
@@ -163,25 +173,23 @@ def attach_vector_scores(features: DataFrame, vector_table: DataFrame) -> DataFr
 _RUNS: dict[tuple, AuditRun] = {}
 
 
-def _fingerprint(base_dir: str) -> tuple | None:
-    """Size and modification time of the audit inputs, when they are local files."""
-    marks = []
-    for name in ("access_log", "user_profile", "forest_node", "forest_model", "log_feed"):
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        marks.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(marks)
+def _fingerprint(spark: SparkSession, base_dir: str) -> tuple:
+    """Equal while no file of the audit inputs is added, removed or changed.
+
+    Spark lists the files, also those in partition folders and in remote stores; their
+    contents are not read.
+    """
+    tables = "{access_log,user_profile,forest_node,forest_model,log_feed}.parquet"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{base_dir.rstrip('/')}/{tables}"))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())
 
 
 def shared_run(spark: SparkSession, base_dir: str) -> AuditRun:
     """The audit run over ``base_dir``; queries in one session share its stage tables
     while the input files are unchanged (otherwise a fresh run is built)."""
-    mark = _fingerprint(base_dir)
-    if mark is None:
-        return AuditRun.from_dir(spark, base_dir)
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), mark)
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), _fingerprint(spark, base_dir))
     if key not in _RUNS:
         _RUNS[key] = AuditRun.from_dir(spark, base_dir)
     return _RUNS[key]
@@ -189,6 +197,6 @@ def shared_run(spark: SparkSession, base_dir: str) -> AuditRun:
 
 def fresh_run(spark: SparkSession, base_dir: str) -> AuditRun:
     """Forget the shared stages of ``base_dir`` so the next query rebuilds them."""
-    for key in [k for k in _RUNS if k[1] == os.path.abspath(base_dir)]:
+    for key in [k for k in _RUNS if k[1] == base_dir.rstrip("/")]:
         del _RUNS[key]
     return shared_run(spark, base_dir)

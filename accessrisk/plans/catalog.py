@@ -34,9 +34,9 @@ def ingest_summary(spark, base_dir):
     return R.ingest_summary(run.events, run.profiles, run.pairs)
 
 
-def category_breakdown(spark, base_dir): return R.category_breakdown(_run(spark, base_dir).events)
-def hourly_volume(spark, base_dir): return R.hourly_volume(_run(spark, base_dir).events)
-def monthly_volume(spark, base_dir): return R.monthly_volume(_run(spark, base_dir).events)
+def category_breakdown(spark, base_dir): return R.category_breakdown(_run(spark, base_dir).log)
+def hourly_volume(spark, base_dir): return R.hourly_volume(_run(spark, base_dir).log)
+def monthly_volume(spark, base_dir): return R.monthly_volume(_run(spark, base_dir).log)
 def tiled_events(spark, base_dir): return tile_events(_run(spark, base_dir).events)
 
 

@@ -48,8 +48,10 @@ def score_batch(batch: DataFrame, frozen: FrozenHistory, seen_pairs: DataFrame |
     """Scored columns for a batch of raw log records, against the frozen history."""
     events = standardise_events(batch)
     known = frozen.pairs if seen_pairs is None else frozen.pairs.unionByName(seen_pairs)
-    firsts = (B.first_access_events(B.pair_activity(events))
-              .join(known.distinct(), ["user_id", "resource"], "left_anti"))
+    firsts = B.first_access_events(B.pair_activity(events)).alias("new")
+    # events without a resource are a pair too, so nulls have to match
+    firsts = firsts.join(known.distinct().alias("old"), F.expr(
+        "new.user_id <=> old.user_id and new.resource <=> old.resource"), "left_anti")
     feats = FE.event_features(events, frozen.users, firsts)
     vectors = score_vectors_once(feats, frozen.forest, rank=False)
     scored = attach_vector_scores(feats, vectors)

@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are learned with a bound on wrongly rejected good documents.
 
 A rule rejects texts above a cutoff of one measure, such as the share of repeated words. For each
-stratum (a language, say) labelled good documents decide which cutoffs are safe: an exact
-binomial test must show, at an error level split over all cutoffs and strata tried, that the
-rule rejects no more than its share of good documents. The strictest safe cutoff is taken; with too
-few labels none is safe, and the rule rejects nothing there.
+stratum (a language, say) labelled good documents decide which cutoffs are safe. Cutoffs are added
+one by one in a fixed order, as long as an exact binomial test shows that all rules together reject
+no more than the allowed share of good documents. As the first failure ends the trial, the error
+level is split over the strata only, not over the cutoffs. With too few labels no cutoff is safe,
+and the rules reject nothing there.
 """
 
 from __future__ import annotations
@@ -17,13 +18,19 @@ from pyspark.sql import functions as F
 from accessrisk.llm.common import let, small_table, words_of
 from accessrisk.session import materialise
 
-#: The cutoffs tried for each measure, strictest first.
-CUTOFFS = {
-    "symbols_per_word": (0.05, 0.1, 0.2, 0.3, 0.5, 1.0, 2.0),
-    "repeated_line_share": (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7),
-    "repeated_word_share": (0.05, 0.1, 0.15, 0.2, 0.3, 0.4),
-    "word_length": (6.5, 7.0, 8.0, 9.0, 10.0, 12.0, 15.0),
-}
+#: The measures that have a rule.
+RULES = ("symbols_per_word", "repeated_line_share", "repeated_word_share", "word_length")
+#: The cutoffs in the order of trial, looser ones of a rule first. Symbols lead, as prose has hardly any; repeated
+#: words come late, as the base rules already reject the worst.
+TRIALS = (
+    ("symbols_per_word", 2.0), ("symbols_per_word", 1.0), ("symbols_per_word", 0.5), ("repeated_line_share", 0.7), ("word_length", 15.0),
+    ("symbols_per_word", 0.3), ("symbols_per_word", 0.2), ("repeated_line_share", 0.5), ("word_length", 12.0),
+    ("symbols_per_word", 0.1), ("symbols_per_word", 0.05), ("repeated_line_share", 0.4), ("word_length", 10.0), ("repeated_word_share", 0.4),
+    ("repeated_line_share", 0.3), ("word_length", 9.0), ("repeated_word_share", 0.3),
+    ("repeated_line_share", 0.2), ("word_length", 8.0), ("repeated_word_share", 0.2), ("repeated_word_share", 0.15),
+    ("repeated_line_share", 0.1), ("word_length", 7.0), ("repeated_word_share", 0.1),
+    ("repeated_line_share", 0.05), ("word_length", 6.5), ("repeated_word_share", 0.05),
+)
 
 
 def measure(text: Column) -> Column:
@@ -104,24 +111,33 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = 0.01, error: float = 0.05,
                  measure_col: str = "measures", stratum_col: str = "stratum", id_col: str = "doc_id") -> DataFrame:
-    """The cutoff of each rule and stratum: columns ``stratum`` and one for each of ``CUTOFFS``.
+    """The cutoff of each rule and stratum: columns ``stratum`` and one for each of ``RULES``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for good). In each stratum, with probability
-    1 - ``error`` over all strata together, the rules reject at most the share
-    ``false_rejections`` of good documents. Only counts for each stratum come to the driver.
+    1 - ``error`` over all strata together, the rules together reject at most the share
+    ``false_rejections`` of good documents. Strata with too few labels to show that for any cutoff
+    are left out and take no part of ``error``. Only counts for each stratum come to the driver.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias(id_col)).distinct()
     known = measured.join(good, id_col, "left_semi").where(F.col(measure_col)["n_words"] > 0)
-    exceeding = [F.count_if(value > cutoff).alias(f"{rule}_{i}") for rule, value in ratios(F.col(measure_col)).items()
-                 for i, cutoff in enumerate(CUTOFFS[rule])]
+    values = ratios(F.col(measure_col))
+    first = F.least(*(F.when(values[rule] > cutoff, i) for i, (rule, cutoff) in enumerate(TRIALS)))
     # so many labels are needed before even a cutoff that rejects none of them is safe
-    least = log(error / sum(map(len, CUTOFFS.values()))) / log1p(-false_rejections / len(CUTOFFS))
-    counts = (known.groupBy(F.col(stratum_col).alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *exceeding)
-              .where(F.col("n") >= least).collect())
-    level, share = error / (max(len(counts), 1) * sum(map(len, CUTOFFS.values()))), false_rejections / len(CUTOFFS)
-    rows = [{"stratum": c["stratum"]} | {rule: next((cutoff for i, cutoff in enumerate(tried) if binomial_cdf(
-        c[f"{rule}_{i}"], c["n"], share) <= level), None) for rule, tried in CUTOFFS.items()} for c in counts]
-    return small_table(measured.sparkSession, rows, "stratum string, " + ", ".join(f"{r} double" for r in CUTOFFS))
+    least = log(error) / log1p(-false_rejections)
+    counts = (known.select(F.col(stratum_col).alias("stratum"), first.alias("first")).groupBy("stratum")
+              .agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("first") == i).alias(f"trial_{i}") for i in range(len(TRIALS))))
+              .where(F.col("n") >= least).orderBy(F.desc("n"), "stratum").collect())
+    taking_part = max((k for k, c in enumerate(counts, 1) if c["n"] * log1p(-false_rejections) <= log(error / k)), default=0)
+    rows = []
+    for c in counts[:taking_part]:
+        cutoffs, rejected = {}, 0
+        for i, (rule, cutoff) in enumerate(TRIALS):
+            rejected += c[f"trial_{i}"]
+            if binomial_cdf(rejected, c["n"], false_rejections) > error / taking_part:
+                break
+            cutoffs[rule] = cutoff
+        rows.append({"stratum": c["stratum"]} | cutoffs)
+    return small_table(measured.sparkSession, rows, "stratum string, " + ", ".join(f"{r} double" for r in RULES))
 
 
 def judge(documents: DataFrame, labels: DataFrame, text_col: str = "text", stratum_col: str = "lang", keep_text: bool = True,
@@ -138,7 +154,7 @@ def judge(documents: DataFrame, labels: DataFrame, text_col: str = "text", strat
     cutoffs = safe_cutoffs(measured, labels)
     m = F.col("measures")
     base = (m["n_words"] < least_words) | (m["n_repeat_words"] > most_repeated * m["n_words"])
-    limits = F.struct(*CUTOFFS).alias("limits")
+    limits = F.struct(*RULES).alias("limits")
     over = [F.coalesce(value > F.col("limits")[rule], F.lit(False)) for rule, value in ratios(m).items()]
     rejected = over[0]
     for x in over[1:]:

@@ -89,6 +89,29 @@ def test_binomial_bound_and_rules_without_labels(spark):
         1: (False, True), 2: (True, False), 3: (True, False)}
 
 
+def test_rules_act_with_a_few_hundred_good_labels(spark):
+    # made-up texts: plain ones, and ones littered with symbols
+    plain, littered = (" ".join(f"w{i}{end}" for i in range(60)) for end in ("", "&&&"))
+    rows = [(i, plain, lang) for lang, ids in (("de", range(500)), ("es", range(500, 600))) for i in ids]
+    rows += [(1000, littered, "de"), (1001, littered, "es")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(600)], "doc_id long, quality int")
+    judged = quality.judge(table, labels)
+    assert [r["doc_id"] for r in judged.where("not kept").collect()] == [1000]
+    assert judged.where("base_failed").count() == 0
+
+
+def test_all_rules_together_keep_to_the_allowed_share(spark):
+    # 2,000 good documents; 0.45% exceed each of three rules, so any two of them are over what can be shown
+    shape = {"n_words": 100, "word_chars": 500, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0, "n_lines": 10}
+    odd = [{"n_symbols": 300}] * 9 + [{"n_dup_lines": 8}] * 9 + [{"word_chars": 1600}] * 9
+    rows = [(i, "en", shape | (odd[i] if i < len(odd) else {})) for i in range(2000)]
+    measured = spark.createDataFrame(rows, "doc_id long, stratum string, measures struct<" + ", ".join(f"{k}: long" for k in shape) + ">")
+    labels = spark.createDataFrame([(i, 1) for i in range(2000)], "doc_id long, quality int")
+    assert [r.asDict() for r in quality.safe_cutoffs(measured, labels).collect()] == [
+        {"stratum": "en", "symbols_per_word": 0.5, "repeated_line_share": None, "repeated_word_share": None, "word_length": None}]
+
+
 def test_source_targets_stop_at_twice_the_source():
     assert mixing.source_targets([100, 100, 100], [5, 2, 1]) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.source_targets([0, 10], [5, 2]) == [0.0, 15.0]

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 #: What separates words: a space, or one of the control characters tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+#: For every byte of UTF-8: digits, letters in lower case and all parts of other characters; else a space.
+WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
+
+
+def byte_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text, A-Z in lower case: runs of letters, digits and non-ASCII characters."""
+    return text.translate(WORD_BYTES).split()
+
 
 def words_of(text: Column) -> Column:
     """The words of a text in order; an empty array for null or blank text."""

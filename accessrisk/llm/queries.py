@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessrisk.llm import (
-    language_id, licenses, mixing, nearest, packing, quality, secrets, simhash, token_files, url_filter)
+    language_id, lexical, licenses, mixing, nearest, packing, pieces, quality, resampling, secrets, simhash, token_files,
+    url_filter)
 from accessrisk.session import materialise, stage_path
 
 
@@ -99,3 +100,26 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
     vectors = x.where(finite).select("vec_id", F.transform("embedding", lambda v: F.floor(v.cast("double") * 256)).alias("vector"))
     return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document looks like the benchmark, and the tenth of them drawn for it."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    weighed = resampling.weigh(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return resampling.draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, word by word."""
+    return lexical.search(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and the checksum of their text.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return pieces.decode(pieces.encode(spark.read.parquet(f"{folder}/documents.parquet"), model), model).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -117,8 +117,8 @@ def dlp_queue(audit: DataFrame, verdict: str = "BLOCK", limit: int | None = None
         # the few rows of a bounded queue fit one ordered window
         ranked = (rows.orderBy(*order).limit(int(limit))
                   .withColumn("rank", F.row_number().over(Window.orderBy(*order))))
-    return ranked.select("rank", "event_id", "timestamp", "username", "department", "action",
-                         "resource", "resource_sensitivity", "risk_score", "severity",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "event_id", "timestamp", "username",
+                         "department", "action", "resource", "resource_sensitivity", "risk_score", "severity",
                          "dlp_policy_rule", "dlp_justification")
 
 

@@ -209,7 +209,7 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
     local = Window.partitionBy("_part").orderBy(*order)
     return (ranged.withColumn("_local", F.row_number().over(local))
             .join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))
 
 

@@ -275,7 +275,7 @@ def filter_alerts(scored: DataFrame, min_risk: float = 50.0,
         "event_id", "timestamp", "username", "department", "action", "resource",
         "resource_sensitivity", "time_classification", "risk_score", "severity", "ml_score")
     ranked = global_row_number(kept, alert_order())
-    return ranked.select("rank", "event_id", "timestamp", "username", "department", "action",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "event_id", "timestamp", "username", "department", "action",
                          "resource", "resource_sensitivity", "time_classification", "risk_score",
                          "severity")
 

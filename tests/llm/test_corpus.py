@@ -138,10 +138,11 @@ def test_a_mix_reaches_its_targets(spark):
     assert mixing.mix(table.limit(0)).columns == table.columns and mixing.mix(table.limit(0)).count() == 0
 
 
-def test_packing_keeps_every_word_and_fits(spark):
+@pytest.mark.parametrize("sized", [False, True])
+def test_packing_keeps_every_word_and_fits(spark, sized):
     rows = [(i, " ".join(f"{i}w{k}" for k in range(n))) for i, n in enumerate([0, 1, 5, 600, 9000, 20000, 511, 512, 513])] + [(90, None), (91, " \n" + "a  b\t" * 9000)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    packed = packing.pack(packing.text_pieces(table)).toPandas()
+    packed = packing.pack(packing.text_pieces(table), packing.spans(table) if sized else None).toPandas()
     for i, text in rows:
         own = packed[packed.doc_id == i].sort_values("start")
         assert "".join(own.text.fillna("")) == (text or "")
@@ -153,6 +154,22 @@ def test_packing_keeps_every_word_and_fits(spark):
     assert packing.pack(packing.spans(table.limit(0))).count() == 0
 
 
+def test_packing_opens_the_cheapest_sequences():
+    flat = {"lengths": (10, 100), "cost": lambda n: n + 1}
+    # long sequences cost less a word while there is enough to fill them
+    assert set(packing.best_fit([9] * 50, **flat)[2]) == {100}
+    # nothing fits beside these but in short ones
+    assert packing.best_fit([60, 9, 9], lengths=(10, 100), cost=lambda n: n * n)[2].tolist() == [100, 100, 100]
+    assert packing.best_fit([9, 9, 9], lengths=(10, 100), cost=lambda n: n * n)[2].tolist() == [10, 10, 10]
+    # with production settings several lengths are in use
+    draw = random.Random(2)
+    sizes = sorted((int(2 ** draw.uniform(3, 13)) for _ in range(3000)), reverse=True)
+    sequence, _, capacity = packing.best_fit(sizes)
+    each = dict(zip(sequence.tolist(), capacity.tolist()))
+    assert len(set(each.values())) >= 4
+    assert sum(sizes) > 0.97 * sum(each.values())
+
+
 def test_token_files_return_the_tokenizer_ids(spark, tmp_path):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -36,7 +36,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all texts with their places in the training sequences."""
-    return packing.pack(packing.text_pieces(docs))
+    return packing.pack(packing.text_pieces(docs), packing.spans(docs))
 
 
 STAGES = [

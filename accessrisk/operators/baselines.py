@@ -63,7 +63,8 @@ def event_id_of_key(key: F.Column) -> F.Column:
     return (F.pmod(key, _dec(_ID_SPAN)) - _dec(_ID_SHIFT)).cast("bigint")
 
 
-def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
+def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",),
+                  by: tuple[str, ...] = ("user_id", "resource")) -> DataFrame:
     """Per (user_id, resource) -- NULL resource being one value -- counts, sums and the first event.
 
     ``keys`` are the columns that identify an event row (``event_id``, plus
@@ -72,7 +73,7 @@ def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> D
     """
     first = first_event_key()
     extra = [F.min_by(F.col(k), first).alias(f"first_{k}") for k in keys if k != "event_id"]
-    return events.groupBy("user_id", "resource").agg(
+    return events.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum("is_offhours").alias("n_offhours"),
         F.sum("is_weekend").alias("n_weekend"),
@@ -87,10 +88,20 @@ def pair_activity(events: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> D
     ).withColumn("first_event_id", event_id_of_key(F.col("_first_key"))).drop("_first_key")
 
 
+def habit_columns(offhours: str, weekend: str, export: str, failure: str, sensitivity: str) -> list[F.Column]:
+    """A user's baseline figures from ``total_events`` and the named sums over their events."""
+    total = F.col("total_events")
+    active_days = F.floor(elapsed_seconds("first_seen", "last_seen") / 86400).cast("bigint") + F.lit(1)
+    rates = zip((offhours, weekend, export, failure, sensitivity),
+                ("pct_offhours", "pct_weekend", "pct_export", "pct_failure", "mean_sensitivity"))
+    return ["total_events", "n_unique_resources", *((F.col(c) / total).alias(name) for c, name in rates),
+            "max_sensitivity", "first_seen", "last_seen", active_days.alias("active_days"),
+            rnd(total / active_days, 2).alias("avg_daily_events"), "top_resource"]
+
+
 def user_activity(pairs: DataFrame) -> DataFrame:
     """Roll pair rows up to one activity row per user."""
     known = F.col("resource").isNotNull()
-    total = F.col("total_events")
     rolled = pairs.groupBy("user_id").agg(
         F.sum("n_events").alias("total_events"),
         F.count("resource").alias("n_unique_resources"),
@@ -110,19 +121,7 @@ def user_activity(pairs: DataFrame) -> DataFrame:
            .withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
            .select("user_id", F.col("resource").alias("top_resource")))
     rolled = rolled.join(top, "user_id", "left")
-    active_days = F.floor(elapsed_seconds("first_seen", "last_seen") / 86400).cast("bigint") + F.lit(1)
-    return rolled.select(
-        "user_id", "total_events", "n_unique_resources",
-        (F.col("_off") / total).alias("pct_offhours"),
-        (F.col("_wkd") / total).alias("pct_weekend"),
-        (F.col("_exp") / total).alias("pct_export"),
-        (F.col("_fail") / total).alias("pct_failure"),
-        (F.col("_sens") / total).alias("mean_sensitivity"),
-        "max_sensitivity", "first_seen", "last_seen",
-        active_days.cast("bigint").alias("active_days"),
-        rnd(total / active_days, 2).alias("avg_daily_events"),
-        "top_resource",
-    )
+    return rolled.select("user_id", *habit_columns("_off", "_wkd", "_exp", "_fail", "_sens"))
 
 
 def user_baselines_from_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

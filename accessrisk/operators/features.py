@@ -51,14 +51,19 @@ def user_dimension(baselines: DataFrame, profiles: DataFrame, roles: DataFrame)
     # one row per privilege word: broadcast after the size check like any dimension
     users = dimension_join(users, roles.select("privilege_level", *ROLE_COLUMNS),
                            ["privilege_level"])
-    thin = F.coalesce(F.col("total_events"), F.lit(0)) < F.lit(config.THIN_HISTORY_EVENTS)
-    habits = {h: F.when(thin, F.col(ROLE_FOR_HABIT[h])).otherwise(F.col(h)) for h in HABIT_COLUMNS}
-    return users.withColumns(habits).select(
+    return with_fallback(users).select(
         "user_id", *HABIT_COLUMNS, "max_sensitivity", "total_events", "department",
         "job_title", "privilege_level", "days_inactive", "stale_account", *ROLE_COLUMNS,
     )
 
 
+def with_fallback(users: DataFrame) -> DataFrame:
+    """Users with a thin history take their privilege level's habits."""
+    thin = F.coalesce(F.col("total_events"), F.lit(0)) < F.lit(config.THIN_HISTORY_EVENTS)
+    return users.withColumns({
+        h: F.when(thin, F.col(ROLE_FOR_HABIT[h])).otherwise(F.col(h)) for h in HABIT_COLUMNS})
+
+
 def cross_department(department: Column, resource: Column) -> Column:
     """1 when the department has a usual-systems list that lacks the resource."""
     expr = None

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from accessrisk import config
 from accessrisk.functions import rnd
 from accessrisk.operators.joins import dimension_join
+from accessrisk.session import materialise
 
 def _bucketize(df: DataFrame, col: str, splits: list[float], out: str) -> DataFrame:
     if len(splits) < 3:
@@ -140,6 +141,49 @@ def percentile_risk(scores: DataFrame, score_col: str = "anomaly_score", *,
                  .drop("_n", "_below")
 
 
+def nightly_rank(scores: DataFrame, night: str, score_col: str = "anomaly_score", *,
+                 rows_per_bucket: int = 1_000_000, max_buckets: int = 4096) -> DataFrame:
+    """``percentile_risk`` of every event among the events of its own and all earlier nights.
+
+    Nights are numbered. For each bit of the numbers, nights that agree in the higher bits form a
+    block, in which those with the bit set come after those without it: two nights are compared
+    in exactly one block. Running counts over a block's scores therefore add up to the rank.
+    Blocks are cut into score ranges, so no task holds one whole.
+    """
+    counts = scores.groupBy(night, score_col).agg(F.count(F.lit(1)).alias("_w"))
+    # one row a night
+    by_night = Window.orderBy(night).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nights = scores.groupBy(night).agg(F.count(F.lit(1)).alias("_here")).select(
+        night, F.row_number().over(by_night).alias("_night"), F.sum("_here").over(by_night).alias("_total"))
+    counts = materialise(counts.join(F.broadcast(nights), night), "night_counts")
+    last, distinct = counts.agg(F.max("_night"), F.count(F.lit(1))).first()
+    bits = int(last or 0).bit_length()
+    splits = _bucket_splits(counts, score_col, distinct, rows_per_bucket, max_buckets)
+    number = F.col("_night")
+    def level(bit: int, block: F.Column, counts: F.Column, asks: F.Column) -> F.Column:
+        return F.struct(F.lit(bit).alias("level"), block.alias("block"), counts.alias("counts"), asks.alias("asks"))
+
+    levels = [level(-1, number, F.lit(True), F.lit(True))]  # the night itself
+    for bit in range(bits):
+        later = F.shiftright(number, bit) % 2 == 1
+        levels.append(level(bit, F.shiftright(number, bit + 1), ~later, later))
+    rows = _bucketize(counts, score_col, splits, "_bucket").select("*", F.inline(F.array(*levels)))
+    rows = rows.withColumn("_counted", F.when(F.col("counts"), F.col("_w")).otherwise(0))
+    block = ["level", "block"]
+    totals = rows.groupBy(*block, "_bucket").agg(F.sum("_counted").alias("_sum"))
+    before = Window.partitionBy(*block).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*block, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    upto = Window.partitionBy(*block, "_bucket").orderBy(score_col).rangeBetween(Window.unboundedPreceding, 0)
+    peers = Window.partitionBy(*block, "_bucket", score_col)
+    ranked = (rows.withColumns({"_upto": F.sum("_counted").over(upto), "_equal": F.sum("_counted").over(peers)})
+              .where("asks").join(totals, [*block, "_bucket"])
+              .groupBy(night, score_col).agg(F.sum(F.col("_offset") + F.col("_upto") - F.col("_equal")).alias("_below"),
+                                             F.sum("_equal").alias("_n"), F.max("_total").alias("_total"), F.max("_w").alias("_w")))
+    fraction = (F.col("_below") + (F.col("_n") + F.lit(1)) / F.lit(2.0)) / F.col("_total")
+    return dimension_join(scores, ranked.select(night, score_col, "_w", *(c.alias(n) for n, c in _risk_columns(fraction).items())),
+                          [night, score_col], weight="_w").drop("_w")
+
+
 def score_distribution(scores: DataFrame, score_col: str = "anomaly_score", *, grid: int = 2000,
                    accuracy: int = 100_000) -> tuple[DataFrame, list[float], int]:
     """A frozen, compact picture of a score distribution: one quantile sketch pass.
@@ -196,7 +240,6 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
     bounds, so it is written once and both the sizes and the numbering read
     that same assignment.
     """
-    from accessrisk.session import materialise
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = materialise(df.repartitionByRange(parts, *order)

@@ -41,15 +41,15 @@ def with_event_ids(log: DataFrame) -> DataFrame:
     return log.withColumn("event_id", F.xxhash64(h, F.row_number().over(w)))
 
 
-def first_copies(log: DataFrame) -> DataFrame:
-    """One row per event_id: the first-received copy (copies are identical anyway).
+def first_copies(log: DataFrame, order: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """One row per event_id: the first by ``order``; copies from one log are identical anyway.
 
     One shuffle on the uniformly spread event id and a sort inside each
     partition; cheaper than a generic dropDuplicates, whose string-valued
     buffers force a sort-based aggregation on both sides of the shuffle.
     """
-    order = [F.col("received_at").asc_nulls_last()] if "received_at" in log.columns else []
-    w = Window.partitionBy("event_id").orderBy(*(order or [F.col("timestamp")]))
+    known = [F.col(c).asc_nulls_last() for c in order if c in log.columns]
+    w = Window.partitionBy("event_id").orderBy(*(known or [F.col("timestamp")]))
     return log.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
@@ -67,9 +67,12 @@ def calendar_columns(ts: str = "timestamp") -> dict:
 def standardise_events(log: DataFrame) -> DataFrame:
     """One row per distinct event with cleaned categories, encodings, calendar parts and flags."""
     require_columns(log, config.REQUIRED_LOG_COLUMNS, "access log")
-    log = with_event_ids(log)
-    deduped = first_copies(log)
-    cleaned = deduped.select(
+    return clean_events(first_copies(with_event_ids(log)))
+
+
+def clean_events(log: DataFrame, *extra: str) -> DataFrame:
+    """The standardised columns of a log without copies, then its columns ``extra`` unchanged."""
+    cleaned = log.select(
         "event_id",
         F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         "user_id", "username",
@@ -79,6 +82,7 @@ def standardise_events(log: DataFrame) -> DataFrame:
         clean_category("status").alias("status"),
         "source_ip",
         clean_category("time_classification").alias("time_classification"),
+        *extra,
     )
     derived = {
         "sensitivity_score": lookup("resource_sensitivity", config.SENSITIVITY_SCORES,
@@ -92,7 +96,7 @@ def standardise_events(log: DataFrame) -> DataFrame:
         "is_export": flag(F.col("action") == "export_data"),
         "is_failure": flag(F.col("status") == "failure"),
     }
-    return cleaned.withColumns(derived).select(*STANDARDISED_EVENT_COLUMNS)
+    return cleaned.withColumns(derived).select(*STANDARDISED_EVENT_COLUMNS, *extra)
 
 
 def _with_versions(profiles: DataFrame) -> DataFrame:

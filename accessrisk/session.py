@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
+_WRITTEN: list[str] = []
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,10 +49,25 @@ def materialise(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     target = path or stage_path(spark, name)
     df.write.mode("overwrite").parquet(target)
+    if path is None:
+        _WRITTEN.append(target)
     # the schema is known: no footer pass to infer it again
     return spark.read.schema(df.schema).parquet(target)
 
 
+def remove_stages(spark: SparkSession) -> int:
+    """Delete the stage tables that this process wrote under names of its own; returns their number.
+
+    Call it when no result that reads them is needed any more. Tables written to a path that
+    the caller chose stay.
+    """
+    removed = 0
+    while _WRITTEN:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
+
+
 def broadcast_budget_bytes(spark: SparkSession) -> int:
     """Largest table size the session allows to be broadcast (0 when disabled)."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")

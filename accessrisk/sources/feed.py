@@ -2,8 +2,8 @@
 
 A message is valid when its payload is one JSON object holding an integer
 ``event_id``, an ISO-8601 local date-time ``timestamp`` (fractional seconds
-optional) and all nine log keys; any other key may be NULL in JSON and gives
-NULL. Replays of an event keep the copy with the smallest ``feed_offset``,
+optional), a ``user_id`` and all nine log keys; any other key may be NULL in
+JSON and gives NULL. Replays of an event keep the copy with the smallest ``feed_offset``,
 chosen with a map-side combined ``min_by`` rather than a sort.
 """
 
@@ -44,13 +44,15 @@ def _reason(keys: Column, parsed: Column, ts: Column) -> Column:
             .when(keys.isNull(), F.lit("not a JSON object"))
             .when(F.size(missing) > 0, F.concat(F.lit("missing keys: "), F.array_join(missing, ", ")))
             .when(parsed["event_id"].isNull(), F.lit("event_id is not an integer"))
+            .when(parsed["user_id"].isNull(), F.lit("user_id is null"))
             .when(ts.isNull(), F.lit("timestamp is not ISO-8601 local date-time text")))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every message with its parsed fields and ``reason`` (NULL when valid)."""
-    # text after the object would be ignored by the parser, so count the values first
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    # the parser ignores text after the object: count the values, and look for a field behind them
+    alone = (F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1) & (
+        F.get_json_object(F.concat(F.lit('{"p":'), F.col("payload"), F.lit(',"end":1}')), "$.end") == "1")
     keys = F.when(alone, F.json_object_keys("payload"))
     parsed = F.from_json("payload", PAYLOAD_SCHEMA)
     with_parts = feed.select("feed_offset", "received_at", "collector", "payload",
@@ -121,7 +123,7 @@ valid AS (
 )
 SELECT event_id, "timestamp", user_id, username, action, resource, resource_sensitivity, status,
        source_ip, time_classification, feed_offset, received_at
-FROM valid WHERE "timestamp" IS NOT NULL
+FROM valid WHERE "timestamp" IS NOT NULL AND user_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_offset) = 1"""
 
 
@@ -139,7 +141,8 @@ fields AS (
     CASE WHEN is_object THEN TRY_CAST(json_extract(payload, '$.event_id') AS BIGINT) END AS event_id,
     CASE WHEN is_object THEN json_type(payload, '$.event_id') END AS id_type,
     CASE WHEN is_object THEN json_type(payload, '$.timestamp') END AS ts_type,
-    CASE WHEN is_object THEN json_extract_string(payload, '$.timestamp') END AS ts_text
+    CASE WHEN is_object THEN json_extract_string(payload, '$.timestamp') END AS ts_text,
+    CASE WHEN is_object THEN json_extract_string(payload, '$.user_id') END AS user_id
   FROM parts
 ),
 checked AS (
@@ -156,7 +159,8 @@ SELECT feed_offset, received_at, collector, payload,
        WHEN NOT is_object THEN 'not a JSON object'
        WHEN len(missing) > 0 THEN 'missing keys: ' || array_to_string(missing, ', ')
        WHEN id_type NOT IN ('UBIGINT', 'BIGINT') OR event_id IS NULL THEN 'event_id is not an integer'
+       WHEN user_id IS NULL THEN 'user_id is null'
        WHEN ts IS NULL THEN 'timestamp is not ISO-8601 local date-time text' END AS reason
 FROM checked
 WHERE payload IS NULL OR NOT is_object OR len(missing) > 0
-   OR id_type NOT IN ('UBIGINT', 'BIGINT') OR event_id IS NULL OR ts IS NULL"""
+   OR id_type NOT IN ('UBIGINT', 'BIGINT') OR event_id IS NULL OR user_id IS NULL OR ts IS NULL"""

@@ -52,7 +52,8 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} is missing required column(s): {', '.join(missing)}")
 
 
-def _read(spark: SparkSession, path: str, fmt: str, **options) -> DataFrame:
+def read_path(spark: SparkSession, path: str, fmt: str, **options) -> DataFrame:
+    """Read ``path``; raises ``FileNotFoundError`` naming it if it does not exist."""
     try:
         reader = spark.read.options(**options)
         return reader.format(fmt).load(path)
@@ -84,11 +85,11 @@ def cast_by_name(df: DataFrame, types: dict[str, str], strict: Iterable[str] = (
 def read_access_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read an access log (Parquet, headed CSV or JSON records) with typed columns."""
     if fmt == "csv":
-        df = _read(spark, path, "csv", header=True, inferSchema=False, multiLine=True, escape='"')
+        df = read_path(spark, path, "csv", header=True, inferSchema=False, multiLine=True, escape='"')
     elif fmt == "json":
-        df = _read(spark, path, "json", multiLine=False)
+        df = read_path(spark, path, "json", multiLine=False)
     else:
-        df = _read(spark, path, fmt)
+        df = read_path(spark, path, fmt)
     require_columns(df, config.REQUIRED_LOG_COLUMNS, "access log")
     if fmt in ("csv", "json"):
         df = df.withColumn("timestamp", F.regexp_replace("timestamp", "T", " "))
@@ -98,9 +99,9 @@ def read_access_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 def read_user_profile(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the user directory with typed columns; bad dates and flags become NULL."""
     if fmt == "csv":
-        df = _read(spark, path, "csv", header=True, inferSchema=False, escape='"')
+        df = read_path(spark, path, "csv", header=True, inferSchema=False, escape='"')
     else:
-        df = _read(spark, path, fmt)
+        df = read_path(spark, path, fmt)
     require_columns(df, config.REQUIRED_PROFILE_COLUMNS, "user profile")
     if "email" not in df.columns:
         df = df.withColumn("email", F.lit(None).cast("string"))
@@ -109,4 +110,4 @@ def read_user_profile(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def read_named(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read Parquet table ``name`` from a folder of tables."""
-    return _read(spark, table_path(base_dir, name), "parquet")
+    return read_path(spark, table_path(base_dir, name), "parquet")

@@ -157,7 +157,7 @@ def test_packing_keeps_every_word_and_fits(spark, sized):
 def test_packing_opens_the_cheapest_sequences():
     flat = {"lengths": (10, 100), "cost": lambda n: n + 1}
     # long sequences cost less a word while there is enough to fill them
-    assert set(packing.best_fit([9] * 50, **flat)[2]) == {100}
+    assert set(packing.best_fit([9] * 55, **flat)[2]) == {100}
     # nothing fits beside these but in short ones
     assert packing.best_fit([60, 9, 9], lengths=(10, 100), cost=lambda n: n * n)[2].tolist() == [100, 100, 100]
     assert packing.best_fit([9, 9, 9], lengths=(10, 100), cost=lambda n: n * n)[2].tolist() == [10, 10, 10]

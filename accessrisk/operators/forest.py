@@ -254,19 +254,24 @@ def training_sample(vectors: DataFrame, n_events: int, n_trees: int, max_samples
                     seed: int) -> DataFrame:
     """(tree_id, event_id, z...) rows: each tree gets psi = min(max_samples, n) distinct events.
 
-    Every tree draws from all events on its own: it takes the events with the smallest values
-    of its own hash. Only events below a bound that lets about 4 x psi of them through (at
-    least 1,024, so that fewer than psi are out of the question) are ranked, tree by tree.
+    Every tree takes each event with the same small chance, on its own, and keeps psi of them in
+    random order. The chance lets about 4 x psi events a tree through (at least 1,024, so that
+    fewer than psi are out of the question). One hash an event tells the first tree that takes
+    it, if any does; only the few events taken draw for the trees after that.
     """
     psi = min(max_samples, n_events)
     zcols = [f"z{i}" for i in range(len(config.FEATURE_COLUMNS))]
     keep = max(4.0 * psi, 1024.0) / max(n_events, 1)
 
-    def draw(tree: F.Column) -> F.Column:
-        return _unit_hash(F.lit(seed), tree, F.col("event_id"))
+    def draw(purpose: str, *tree: F.Column) -> F.Column:
+        return _unit_hash(F.lit(seed), F.lit(purpose), *tree, F.col("event_id"))
 
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < F.lit(keep))
-    drawn = vectors.withColumn("tree_id", F.explode(trees)).withColumn("_u", draw(F.col("tree_id")))
+    # trees passed over before the first that takes the event are geometrically distributed
+    passed = F.floor(F.log(1 - draw("first")) / F.lit(math.log1p(-keep) if keep < 1 else -math.inf))
+    taken = vectors.withColumn("_first", passed).where(F.col("_first") < n_trees)
+    later = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
+                     lambda tree: (tree == F.col("_first")) | ((tree > F.col("_first")) & (draw("later", tree) < F.lit(keep))))
+    drawn = taken.withColumn("tree_id", F.explode(later)).withColumn("_u", draw("order", F.col("tree_id")))
     w = Window.partitionBy("tree_id").orderBy("_u", "event_id")
     return (drawn.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= psi)
             .select("tree_id", "event_id", *zcols))

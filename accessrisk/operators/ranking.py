@@ -212,6 +212,30 @@ def score_distribution(scores: DataFrame, score_col: str = "anomaly_score", *, g
     return table, [-math.inf] + values + [math.inf], n
 
 
+def weighted_distribution(scores: DataFrame, weight: str, score_col: str = "anomaly_score", *, grid: int = 2000) -> DataFrame:
+    """A score distribution as a table to save, from rows that each stand for ``weight`` events.
+
+    At most ``grid`` + 1 rows: every score that opens a new ``grid``-th of the events, with the rank
+    fraction of an equal score (exact) and of one between it and the next row's (within a
+    ``grid``-th).
+    """
+    ranked, total = rank_weighted(scores, score_col, weight)
+    below, here = F.col("_rank_below"), F.col("_rank_n")
+    cells = ranked.groupBy(F.floor(below * grid / max(total, 1)).alias("cell")).agg(
+        F.min(score_col).alias("boundary"), F.min(below).alias("below"), F.min_by(here, score_col).alias("here"))
+    upper = F.coalesce(F.lead("below").over(Window.orderBy("boundary")), F.lit(total))
+    return cells.select("boundary", ((F.col("below") + F.col("here") / 2) / total).alias("p_exact"),
+                        ((F.col("below") + F.col("here") + upper) / 2 / total).alias("p_gap"), F.lit(total).cast("long").alias("n"))
+
+
+def read_distribution(saved: DataFrame) -> tuple[DataFrame, list[float], int]:
+    """A saved ``weighted_distribution`` in the form that ``apply_score_distribution`` takes."""
+    rows = saved.orderBy("boundary").collect()
+    table = [(0.0, None, None, 0.0)] + [(float(i), r["boundary"], r["p_exact"], r["p_gap"]) for i, r in enumerate(rows, 1)]
+    return (saved.sparkSession.createDataFrame(table, "segment double, boundary double, p_exact double, p_gap double"),
+            [-math.inf] + [r["boundary"] for r in rows] + [math.inf], rows[0]["n"] if rows else 0)
+
+
 def apply_score_distribution(scores: DataFrame, distribution: tuple[DataFrame, list[float], int],
                          score_col: str = "anomaly_score") -> DataFrame:
     """base_risk / ml_score of each score from its approximate rank fraction in the frozen distribution."""

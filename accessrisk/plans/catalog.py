@@ -196,7 +196,7 @@ def streaming_risk_scoring(spark, base_dir):
 def streaming_dlp_enforcement(spark, base_dir):
     from accessrisk.session import stage_path
     from accessrisk.streaming.risk_stream import run_risk_stream
-    return run_risk_stream(spark, base_dir, stage_path(spark, "dlp_stream"), dlp=True)
+    return run_risk_stream(spark, base_dir, stage_path(spark, "dlp_stream"), result=D.dlp_audit_log)
 
 
 def fit_isolation_forest(spark, base_dir):

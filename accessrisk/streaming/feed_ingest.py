@@ -1,54 +1,36 @@
-"""Streaming ingest of the JSON feed into the access log, exactly once, restartable.
-
-Two queries share the file source (read in file order, optionally a few files
-per micro-batch):
-
-* events: parse and validate each message, then keep the first-received copy
-  of every event id with ``applyInPandasWithState`` keyed by event id. Within
-  a micro-batch the smallest feed_offset wins; across batches the state
-  remembers ids already written, so replays arriving days or months later are
-  dropped and late events (old timestamps) are never dropped. The state is
-  never expired, because replays may arrive at any time; on a cluster it
-  lives in the configured state store (RocksDB for large key counts).
-* quarantine: invalid messages with their reason, stateless.
-
-Both write Parquet through the file sink, whose commit log together with the
-checkpoint gives exactly-once output across stops and restarts.
+"""Streaming ingest of the JSON feed: every event once, restartable.
+
+Each micro-batch parses its messages, sets the invalid ones aside and keeps the first copy of each
+event id that no earlier batch has had. Ids already seen lie in a table cut into ranges of
+ids; a batch reads only the ranges its own ids fall into, so that the look-up does not grow with
+the history as long as new events have new ids. Replays are dropped however late they come,
+and late events never are.
+
+All output is written per batch id. A batch that is repeated after a failure replaces its own
+files, which gives exactly-once results for any handler that does the same.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from accessrisk.sources.feed import FEED_EVENT_COLUMNS, QUARANTINE_COLUMNS, parse_feed
+from accessrisk.session import materialise
+from accessrisk.sources.feed import QUARANTINE_COLUMNS, first_received, parse_feed
 
 FEED_SCHEMA = "feed_offset bigint, received_at timestamp_ntz, collector string, payload string"
 EVENT_SCHEMA = ("event_id bigint, timestamp timestamp_ntz, user_id string, username string, "
                 "action string, resource string, resource_sensitivity string, status string, "
                 "source_ip string, time_classification string, feed_offset bigint, "
                 "received_at timestamp_ntz")
-
-
-def make_first_copy():
-    """Per event id: emit the smallest-offset copy once, then remember the id."""
-    import pandas as pd
-
-    def first_copy(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        batch = pd.concat(list(frames), ignore_index=True)
-        if batch.empty:
-            return
-        state.update((True,))
-        yield batch.loc[[batch["feed_offset"].idxmin()]]
-
-    return first_copy
+#: Event ids in one range of the table of seen ids, and the most ranges that a batch picks out.
+ID_RANGE = 1 << 24
+PICKED_RANGES = 1000
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
@@ -63,32 +45,62 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def first_copies_stream(parsed: DataFrame) -> DataFrame:
-    valid = parsed.where(F.col("reason").isNull()).select(*FEED_EVENT_COLUMNS)
-    return valid.groupBy("event_id").applyInPandasWithState(
-        make_first_copy(), EVENT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def write_batch(table: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows to its own partition of ``folder``, replacing an earlier attempt."""
+    table.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
-def start_feed_ingest(spark: SparkSession, source: str, events_out: str, quarantine_out: str,
-                      checkpoint: str, *, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
-    """Start both queries; returns (events query, quarantine query)."""
-    parsed = parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
+def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of all batches in ``folder``, or of those ``before`` a batch; none if nothing is there."""
+    try:
+        rows = spark.read.schema(f"{schema}, batch_id int").parquet(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+
+
+def unseen(events: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The events whose id is in no batch before ``batch_id``."""
+    ranges = events.select(F.floor(F.col("event_id") / ID_RANGE).alias("id_range")).distinct()
+    touched = [r[0] for r in ranges.limit(PICKED_RANGES + 1).collect()]
+    known = read_batches(events.sparkSession, seen, "event_id bigint, id_range bigint", batch_id)
+    if len(touched) <= PICKED_RANGES:
+        known = known.where(F.col("id_range").isin(touched))
+    return events.join(known.select("event_id"), "event_id", "left_anti")
+
+
+def start_feed(spark: SparkSession, source: str, handle: Callable[[DataFrame, int], None], quarantine_out: str,
+               checkpoint: str, *, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the feed; ``handle`` gets each micro-batch's new events and its batch id.
+
+    A batch may be handled again after a failure, with the same events and id.
+    """
+    seen = f"{checkpoint.rstrip('/')}_seen"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialise(parse_feed(batch), "feed_batch")
+        write_batch(parsed.where("reason is not null").select(*QUARANTINE_COLUMNS), quarantine_out, batch_id)
+        new = materialise(unseen(first_received(parsed.where("reason is null")), seen, batch_id), "new_events")
+        handle(new, batch_id)
+        (new.select("event_id", F.floor(F.col("event_id") / ID_RANGE).alias("id_range")).write.mode("overwrite")
+         .partitionBy("id_range").parquet(f"{seen}/batch_id={batch_id}"))
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    events_q = (first_copies_stream(parsed).writeStream.format("parquet")
-                .option("path", events_out).option("checkpointLocation", f"{checkpoint}/events")
-                .outputMode("append").trigger(**trigger).start())
-    bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    quarantine_q = (bad.writeStream.format("parquet").option("path", quarantine_out)
-                    .option("checkpointLocation", f"{checkpoint}/quarantine")
-                    .outputMode("append").trigger(**trigger).start())
-    return events_q, quarantine_q
+    return (read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def start_feed_ingest(spark: SparkSession, source: str, events_out: str, quarantine_out: str,
+                      checkpoint: str, **opts) -> StreamingQuery:
+    """Append the feed's events to the log table ``events_out``; ``opts``: see ``start_feed``."""
+    return start_feed(spark, source, lambda new, batch_id: write_batch(new, events_out, batch_id),
+                      quarantine_out, checkpoint, **opts)
 
 
 def run_feed_ingest(spark: SparkSession, source: str, folder: str, **opts) -> DataFrame:
     """Run the ingest until the source is drained and return the log table it wrote."""
-    queries = start_feed_ingest(spark, source, f"{folder}/events", f"{folder}/quarantine",
-                                f"{folder}/checkpoint", **opts)
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{folder}/events")
+    start_feed_ingest(spark, source, f"{folder}/events", f"{folder}/quarantine", f"{folder}/checkpoint",
+                      **opts).awaitTermination()
+    return read_batches(spark, f"{folder}/events", EVENT_SCHEMA)

@@ -98,10 +98,8 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf_dir):
             .parquet(os.path.join(src, f"part-{k}"))
 
     def run_once():
-        qs = start_feed_ingest(spark, f"{src}/part-*", f"{out}/events", f"{out}/quarantine",
-                               f"{out}/checkpoint", max_files_per_trigger=1)
-        for q in qs:
-            q.awaitTermination()
+        start_feed_ingest(spark, f"{src}/part-*", f"{out}/events", f"{out}/quarantine",
+                          f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
 
     deliver(0)
     deliver(1)
@@ -188,3 +186,44 @@ def test_feed_times_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2025, 3, 9, 2, 30), None]
+
+
+def test_feed_rules(spark):
+    import json
+    fields = {"event_id": 1, "timestamp": "2025-03-01T10:00:00", "user_id": "U", "username": None, "action": "login",
+              "resource": None, "resource_sensitivity": "low", "status": "success", "source_ip": "x", "time_classification": "night"}
+    good = json.dumps(fields)
+    # made-up messages, damaged in one place each
+    payloads = [good, good + "] garbage", good + "]", good + good, "[" + good + "]", good[:-1], json.dumps(fields | {"user_id": None}),
+                json.dumps(fields | {"timestamp": None}), None, json.dumps(fields | {"extra": {"event_id": 2}, "event_id": 3})]
+    feed = spark.createDataFrame([(i, dt.datetime(2025, 3, 2), "edge-a", p) for i, p in enumerate(payloads)],
+                                 "feed_offset long, received_at timestamp_ntz, collector string, payload string")
+    assert sorted(r["feed_offset"] for r in feed_events(feed).collect()) == [0, 9]
+    reasons = {r["feed_offset"]: r["reason"] for r in feed_quarantine(feed).collect()}
+    assert sorted(reasons) == [1, 2, 3, 4, 5, 6, 7, 8] and reasons[6] == "user_id is null"
+
+
+def test_rolling_activity_counts_late_events_and_survives_restarts(spark, tmp_path):
+    import json
+
+    from accessrisk.streaming.activity import read_activity, start_activity
+
+    def deliver(part, *events):
+        # made-up events: id, hour after midnight, resource
+        rows = [(part * 10 + i, dt.datetime(2025, 3, 2), "edge-a", json.dumps({
+            "event_id": e, "timestamp": f"2025-03-0{1 + h // 24}T{h % 24:02}:30:00", "user_id": "U", "username": "u", "action": "export_data",
+            "resource": r, "resource_sensitivity": "high", "status": "failure", "source_ip": "x", "time_classification": "night"}))
+            for i, (e, h, r) in enumerate(events)]
+        spark.createDataFrame(rows, "feed_offset long, received_at timestamp_ntz, collector string, payload string") \
+            .coalesce(1).write.parquet(f"{tmp_path}/feed/part-{part}")
+        start_activity(spark, f"{tmp_path}/feed/part-*", f"{tmp_path}/out").awaitTermination()
+
+    deliver(1, (1, 30, "HRIS"), (2, 30, "SIEM"), (2, 30, "SIEM"))
+    deliver(2, (1, 30, "HRIS"), (3, 20, "HRIS"), (4, 54, None))  # a replay, a late event, the first hour beyond
+    got = {r["window_start"]: r for r in read_activity(spark, f"{tmp_path}/out").collect()}
+    assert sum(r["n_events"] for r in got.values()) == 4 * 24
+    at = got[dt.datetime(2025, 3, 1, 20)]
+    assert (at["n_events"], at["n_exports"], at["n_failures"], at["n_offhours"], at["n_sensitive"], at["n_resources"]) == (3, 3, 3, 3, 3, 2)
+    assert at["window_end"] == dt.datetime(2025, 3, 2, 20)
+    assert got[dt.datetime(2025, 3, 2, 7)]["n_events"] == 1 and got[dt.datetime(2025, 3, 2, 7)]["n_resources"] == 0
+    assert min(got) == dt.datetime(2025, 2, 28, 21) and max(got) == dt.datetime(2025, 3, 3, 6)

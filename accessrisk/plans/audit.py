@@ -65,18 +65,16 @@ class AuditRun:
         return S.standardise_events(self.access_log)
 
     @cached_property
-    def _profile_split(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        versioned, _, _ = S.split_profiles(self.user_profile, self.as_of)
-        versioned = self._keep(versioned, "profile_versions")
-        return versioned, S.accepted_profiles(versioned, self.as_of), S.rejected_profiles(versioned)
+    def _profile_versions(self) -> DataFrame:
+        return S.split_profiles(self.user_profile, self.as_of)[0]
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return self._profile_split[1]
+        return self._keep(S.accepted_profiles(self._profile_versions, self.as_of), "standardised_profiles")
 
     @cached_property
     def duplicate_profiles(self) -> DataFrame:
-        return self._profile_split[2]
+        return self._keep(S.rejected_profiles(self._profile_versions), "duplicate_profiles")
 
     # -- baselines ---------------------------------------------------------
     @cached_property
@@ -89,7 +87,7 @@ class AuditRun:
 
     @cached_property
     def roles(self) -> DataFrame:
-        return B.role_baselines(self.baselines)
+        return self._keep(B.role_baselines(self.baselines), "role_baselines")
 
     @cached_property
     def first_access(self) -> DataFrame:
@@ -139,12 +137,12 @@ class AuditRun:
     @cached_property
     def evaluated(self) -> DataFrame:
         from accessrisk.operators.evaluate import evaluated_events
-        return evaluated_events(self.scored)
+        return self._keep(evaluated_events(self.scored), "evaluated_events")
 
     @cached_property
     def audit_log(self) -> DataFrame:
         from accessrisk.operators.dlp import dlp_audit_log
-        return dlp_audit_log(self.scored)
+        return self._keep(dlp_audit_log(self.scored), "dlp_audit_log")
 
 
 def score_vectors_once(features: DataFrame, forest, keep=materialise, rank: bool = True

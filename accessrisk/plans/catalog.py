@@ -14,9 +14,12 @@ from accessrisk.operators import explain as X
 from accessrisk.operators import features as FE
 from accessrisk.operators import ranking as RK
 from accessrisk.operators import reports as R
+from accessrisk.operators import reviews as RV
 from accessrisk.operators.features import POLICY_FLAG_COLUMNS
 from accessrisk.operators.tiling import tile_events
 from accessrisk.plans.audit import AuditRun, shared_run
+from accessrisk.session import materialise, stage_path
+from accessrisk.sources.csv_stage import write_csv
 
 
 def _run(spark: SparkSession, base_dir: str) -> AuditRun:
@@ -24,14 +27,21 @@ def _run(spark: SparkSession, base_dir: str) -> AuditRun:
 
 
 # -- ingest -------------------------------------------------------------------
-def standardised_events(spark, base_dir): return _run(spark, base_dir).events
+def standardised_events(spark, base_dir):
+    """The standardised log; the directory is checked and stored with it."""
+    run = _run(spark, base_dir)
+    _, events = run.profiles, run.events  # each is stored when it is first asked for
+    return events
+
+
 def standardised_profiles(spark, base_dir): return _run(spark, base_dir).profiles
 def duplicate_profiles(spark, base_dir): return _run(spark, base_dir).duplicate_profiles
 
 
 def ingest_summary(spark, base_dir):
     run = _run(spark, base_dir)
-    return R.ingest_summary(run.events, run.profiles, run.pairs)
+    # the pair table is only worth using if another query has built it
+    return R.ingest_summary(run.log, run.profiles, run.__dict__.get("pairs"))
 
 
 def category_breakdown(spark, base_dir): return R.category_breakdown(_run(spark, base_dir).log)
@@ -41,7 +51,13 @@ def tiled_events(spark, base_dir): return tile_events(_run(spark, base_dir).even
 
 
 # -- baselines ----------------------------------------------------------------
-def user_baselines(spark, base_dir): return _run(spark, base_dir).baselines
+def user_baselines(spark, base_dir):
+    """The user baselines; the role baselines made from them are stored as well."""
+    run = _run(spark, base_dir)
+    baselines, _ = run.baselines, run.roles
+    return baselines
+
+
 def role_baselines(spark, base_dir): return _run(spark, base_dir).roles
 def user_resource_sets(spark, base_dir): return B.user_resource_sets(_run(spark, base_dir).pairs)
 def privilege_summary(spark, base_dir): return R.privilege_summary(_run(spark, base_dir).baselines)
@@ -112,7 +128,12 @@ def scored_events(spark, base_dir): return _run(spark, base_dir).scored
 # -- evaluation ---------------------------------------------------------------
 def pseudo_labels(spark, base_dir): return E.pseudo_labels(_run(spark, base_dir).features_stage)
 def evaluated_events(spark, base_dir): return _run(spark, base_dir).evaluated
-def detection_metrics(spark, base_dir): return E.detection_metrics(_run(spark, base_dir).evaluated)
+
+
+def detection_metrics(spark, base_dir, threshold: int = config.DEFAULT_THRESHOLD):
+    return E.detection_metrics(_run(spark, base_dir).evaluated, threshold)
+
+
 def confusion_matrix(spark, base_dir): return E.confusion_matrix(_run(spark, base_dir).evaluated)
 
 
@@ -133,11 +154,20 @@ def feature_importance(spark, base_dir): return E.feature_importance(_run(spark,
 
 # -- explanations ---------------------------------------------------------------
 def alert_signals(spark, base_dir): return X.alert_signals(_run(spark, base_dir).scored)
-def incident_report(spark, base_dir): return X.incident_report(_run(spark, base_dir).scored)
 
 
-def llm_prompts(spark, base_dir):
-    return X.llm_prompts(X.incident_report(_run(spark, base_dir).scored))
+def incident_report(spark, base_dir, top_n: int = 20, out_dir: str | None = None):
+    """The riskiest events with their narratives, also written as headed CSV: ``incident_report``."""
+    report = materialise(X.incident_report(_run(spark, base_dir).scored, top_n), "incident_report")
+    write_csv(report, f"{out_dir or stage_path(spark, 'reports')}/incident_report")
+    return report
+
+
+def llm_prompts(spark, base_dir, top_n: int = 20, out_dir: str | None = None):
+    """The prompts for the reported events, also written as headed CSV: ``llm_prompts``."""
+    prompts = X.llm_prompts(materialise(X.incident_report(_run(spark, base_dir).scored, top_n), "incident_report"))
+    write_csv(prompts, f"{out_dir or stage_path(spark, 'reports')}/llm_prompts")
+    return prompts
 
 
 def alert_context(spark, base_dir, event_id: int | None = None):
@@ -153,7 +183,25 @@ def alert_context(spark, base_dir, event_id: int | None = None):
 def dlp_audit_log(spark, base_dir): return _run(spark, base_dir).audit_log
 def dlp_summary(spark, base_dir): return D.dlp_summary(_run(spark, base_dir).audit_log)
 def dlp_rules_fired(spark, base_dir): return D.dlp_rules_fired(_run(spark, base_dir).audit_log)
-def dlp_queue(spark, base_dir): return D.dlp_queue(_run(spark, base_dir).audit_log)
+def dlp_queue(spark, base_dir, verdict: str = "BLOCK"): return D.dlp_queue(_run(spark, base_dir).audit_log, verdict)
+
+
+# -- reviews --------------------------------------------------------------------
+def user_case_files(spark, base_dir): return RV.user_case_files(_run(spark, base_dir).audit_log)
+def false_positive_review(spark, base_dir): return RV.false_positive_review(_run(spark, base_dir).evaluated)
+
+
+def financial_access_review(spark, base_dir, systems=RV.FINANCIAL_SYSTEMS):
+    return RV.financial_access_review(_run(spark, base_dir).audit_log, systems)
+
+
+def peer_group_outliers(spark, base_dir, min_events: int = 5, min_z: float = 3.0):
+    return RV.peer_group_outliers(_run(spark, base_dir).baselines, min_events, min_z)
+
+
+def directory_reconciliation(spark, base_dir):
+    run = _run(spark, base_dir)
+    return RV.directory_reconciliation(run.log, run.user_profile, run.profiles, run.as_of)
 
 
 # -- dashboards -----------------------------------------------------------------
@@ -163,16 +211,22 @@ def risk_histogram(spark, base_dir): return R.risk_histogram(_run(spark, base_di
 def department_risk(spark, base_dir): return R.department_risk(_run(spark, base_dir).scored)
 def monthly_risk(spark, base_dir): return R.monthly_risk(_run(spark, base_dir).scored)
 def list_departments(spark, base_dir): return R.list_departments(_run(spark, base_dir).scored)
-def filter_alerts(spark, base_dir): return R.filter_alerts(_run(spark, base_dir).scored)
+
+
+def filter_alerts(spark, base_dir, min_risk: float = 50.0, severities=("CRITICAL", "HIGH"), departments=()):
+    return R.filter_alerts(_run(spark, base_dir).scored, min_risk, severities, departments)
+
+
 def flagged_timeline(spark, base_dir): return R.flagged_timeline(_run(spark, base_dir).scored)
-def top_alerts(spark, base_dir): return R.top_alerts(_run(spark, base_dir).scored)
+def top_alerts(spark, base_dir, k: int = 5): return R.top_alerts(_run(spark, base_dir).scored, k)
 def overview_kpis(spark, base_dir): return R.overview_kpis(_run(spark, base_dir).audit_log)
 
 
 # -- feed, model fitting and multi-stage jobs -------------------------------------------
 def json_feed_events(spark, base_dir):
-    from accessrisk.sources.feed import feed_events
-    return feed_events(_run(spark, base_dir).table("log_feed"))
+    """The feed's events, stored as a log table next to the quarantine of invalid messages."""
+    from accessrisk.plans.ingest import store_feed
+    return store_feed(_run(spark, base_dir).table("log_feed"), stage_path(spark, "feed"))[0]
 
 
 def feed_quarantine(spark, base_dir):
@@ -181,20 +235,17 @@ def feed_quarantine(spark, base_dir):
 
 
 def feed_stream_ingest(spark, base_dir):
-    from accessrisk.session import stage_path
     from accessrisk.sources.tables import table_path
     from accessrisk.streaming.feed_ingest import run_feed_ingest
     return run_feed_ingest(spark, table_path(base_dir, "log_feed"), stage_path(spark, "feed_ingest"))
 
 
 def streaming_risk_scoring(spark, base_dir):
-    from accessrisk.session import stage_path
     from accessrisk.streaming.risk_stream import run_risk_stream
     return run_risk_stream(spark, base_dir, stage_path(spark, "risk_stream"))
 
 
 def streaming_dlp_enforcement(spark, base_dir):
-    from accessrisk.session import stage_path
     from accessrisk.streaming.risk_stream import run_risk_stream
     return run_risk_stream(spark, base_dir, stage_path(spark, "dlp_stream"), result=D.dlp_audit_log)
 

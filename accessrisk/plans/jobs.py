@@ -21,10 +21,10 @@ from accessrisk.operators import features as FE
 from accessrisk.operators import forest as FO
 from accessrisk.operators import ranking as RK
 from accessrisk.operators import reports as R
-from accessrisk.operators.scoring import scored_events
+from accessrisk.operators.scoring import final_risk, scored_events, severity_of
 from accessrisk.operators.tiling import tile_events
 from accessrisk.plans.audit import AuditRun, attach_vector_scores, score_vectors_once, shared_run
-from accessrisk.session import materialise, stage_path
+from accessrisk.session import materialise, spread_for_python, stage_path
 from accessrisk.sources import csv_stage, model_store
 
 
@@ -53,11 +53,21 @@ def fit_forest(features: DataFrame, *, n_estimators: int = config.N_ESTIMATORS,
     return nodes, by_pos, float(offset), psi
 
 
-def fit_isolation_forest(spark: SparkSession, base_dir: str, seed: int = config.SEED) -> DataFrame:
-    """The fitted forest's node table with the model's offset on every row."""
-    run = shared_run(spark, base_dir)
-    nodes, _, offset, _ = fit_forest(run.features_stage, seed=seed)
-    return nodes.withColumn("offset", F.lit(offset))
+def fit_and_save(features: DataFrame, folder: str, model_id: str = "trained", seed: int = config.SEED,
+                 n_estimators: int = config.N_ESTIMATORS, contamination: float = config.CONTAMINATION,
+                 trained_at: _dt.datetime = _dt.datetime(2026, 3, 1)) -> tuple[DataFrame, DataFrame]:
+    """Fit a forest on all events and save it under ``folder``; returns its node and parameter tables."""
+    nodes, stats, offset, psi = fit_forest(features, n_estimators=n_estimators, contamination=contamination, seed=seed)
+    params = model_store.model_row(features.sparkSession, model_id, trained_at, n_estimators, psi, contamination, offset,
+                                   [r["mean"] for r in stats], [r["scale"] for r in stats])
+    model_store.save_model(nodes, params, folder)
+    return model_store.load_model_tables(features.sparkSession, folder)
+
+
+def fit_isolation_forest(spark: SparkSession, base_dir: str, seed: int = config.SEED, model_dir: str | None = None) -> DataFrame:
+    """The saved node table of a forest fitted on all events, with the model's offset on every row."""
+    nodes, params = fit_and_save(shared_run(spark, base_dir).features_stage, model_dir or stage_path(spark, "model"), seed=seed)
+    return nodes.drop("model_id").withColumn("offset", F.lit(params.first()["offset"]))
 
 
 def train_and_score(spark: SparkSession, base_dir: str, *, model_dir: str | None = None,
@@ -66,14 +76,8 @@ def train_and_score(spark: SparkSession, base_dir: str, *, model_dir: str | None
                     contamination: float = config.CONTAMINATION) -> DataFrame:
     """Fit on all events, save the model, reload it and score the same events with it."""
     run = AuditRun.from_dir(spark, base_dir)
-    nodes, stats, offset, psi = fit_forest(run.features_stage, n_estimators=n_estimators,
-                                           contamination=contamination, seed=seed)
-    params = model_store.model_row(spark, model_id, _dt.datetime(2026, 3, 1), n_estimators, psi,
-                                   contamination, offset, [r["mean"] for r in stats],
-                                   [r["scale"] for r in stats])
-    folder = model_dir or stage_path(spark, "model")
-    model_store.save_model(nodes, params, folder)
-    node_table, model_table = model_store.load_model_tables(spark, folder)
+    node_table, model_table = fit_and_save(run.features_stage, model_dir or stage_path(spark, "model"), model_id, seed,
+                                           n_estimators, contamination)
     run.forest = FO.load_forest(node_table, model_table, model_id)
     return run.scored
 
@@ -99,6 +103,45 @@ def historical_baseline_scoring(spark: SparkSession, base_dir: str,
     return scored_events(attach_vector_scores(feats, vectors))
 
 
+# -- comparing models ----------------------------------------------------------------
+
+def compare_models(run: AuditRun, model_before: str, model_after: str) -> DataFrame:
+    """Every event with its risk and severity under two saved models, each ranked by its own scores.
+
+    The distinct feature vectors are scored with both forests in one pass and joined to the events
+    once.
+    """
+    vectors = spread_for_python(materialise(FE.distinct_vectors(run.features_stage), "feature_vectors"))
+    names = {"before": model_before, "after": model_after}
+    for name, model_id in names.items():
+        forest = FO.load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
+        vectors = FO.score_vectors(vectors, forest, FE.VECTOR_KEYS).drop("raw_score").withColumnRenamed("anomaly_score", f"score_{name}")
+    vectors = materialise(vectors, "both_scores")
+    for name in names:
+        vectors = materialise(RK.percentile_risk(vectors, f"score_{name}", weight="n").drop("ml_score", f"score_{name}")
+                              .withColumnRenamed("base_risk", f"base_{name}"), "both_ranks")
+    events = attach_vector_scores(run.features_stage, vectors)
+    risks = {f"risk_{name}": final_risk(F.col(f"base_{name}")) for name in names}
+    return events.withColumns(risks).withColumns({f"severity_{name}": severity_of(F.col(f"risk_{name}")) for name in names})
+
+
+def model_rollout_review(spark: SparkSession, base_dir: str, model_before: str = "iforest-2025-12",
+                         model_after: str = "iforest-2026-02", out_dir: str | None = None) -> DataFrame:
+    """The events whose severity a new model would change.
+
+    Writes ``band_changes``, the events counted per pair of severities, unchanged ones included.
+    """
+    folder = out_dir or stage_path(spark, "rollout")
+    both = materialise(compare_models(shared_run(spark, base_dir), model_before, model_after), "both_models")
+    materialise(both.groupBy("severity_before", "severity_after").agg(F.count(F.lit(1)).alias("n_events")),
+                "band_changes", f"{folder}/band_changes")
+    alarm = {name: F.col(f"risk_{name}") >= F.lit(config.ANOMALY_THRESHOLD) for name in ("before", "after")}
+    change = F.when(alarm["after"] & ~alarm["before"], "new").when(alarm["before"] & ~alarm["after"], "lost").otherwise("moved")
+    return both.where("severity_before <> severity_after").select(
+        "event_id", "timestamp", "user_id", "action", "resource", "risk_before", "severity_before", "risk_after",
+        "severity_after", change.alias("alert_change"))
+
+
 # -- scale benchmark ---------------------------------------------------------------
 
 def tiled_scale_run(spark: SparkSession, base_dir: str, target_n: int = 1_000_000,
@@ -133,8 +176,12 @@ def tiled_scale_run(spark: SparkSession, base_dir: str, target_n: int = 1_000_00
     return scores, times
 
 
-def tiled_scale_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tiled_scale_run(spark, base_dir)[0]
+def tiled_scale_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The scores of ``tiled_scale_run``; its stage times are written as the table ``stage_times``."""
+    scores, times = tiled_scale_run(spark, base_dir)
+    table = spark.createDataFrame(list(times.items()), "stage string, seconds double")
+    materialise(table, "stage_times", f"{out_dir or stage_path(spark, 'benchmark')}/stage_times")
+    return scores
 
 
 # -- exports ------------------------------------------------------------------------
@@ -153,15 +200,21 @@ def csv_stage_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None
     csv_stage.write_csv(report, f"{folder}/incident_report")
     csv_stage.write_csv(prompts, f"{folder}/llm_prompts")
     report_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields)
-    csv_stage.read_csv(spark, f"{folder}/incident_report", report_schema)
+    back = csv_stage.read_csv(spark, f"{folder}/incident_report", report_schema)
+    if back.exceptAll(report).count() or report.exceptAll(back).count():
+        raise ValueError("the incident report changed on its way through CSV")
     return csv_stage.read_csv(spark, f"{folder}/llm_prompts", PROMPT_SCHEMA)
 
 
 def end_to_end_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
-    """Whole audit from the raw log and directory, writing every stage; returns a manifest."""
-    run = shared_run(spark, base_dir)
+    """Whole audit from the raw log and directory, writing every stage; returns a manifest.
+
+    The events are scored with a forest fitted on them, which is saved under ``model``.
+    """
+    run = AuditRun.from_dir(spark, base_dir)
     folder = out_dir or stage_path(spark, "audit")
+    run.forest = FO.load_forest(*fit_and_save(run.features_stage, f"{folder}/model"), "trained")
     evaluated = run.evaluated
     audit = run.audit_log
     report = X.incident_report(run.scored)
@@ -194,18 +247,19 @@ def investigation_dashboard(spark: SparkSession, base_dir: str, min_risk: float
                             severities=("CRITICAL", "HIGH"), departments=()) -> DataFrame:
     """Every dashboard panel from one stored audit table, as (panel, row as JSON)."""
     run = shared_run(spark, base_dir)
-    audit = materialise(run.audit_log, "dlp_audit_log")
+    audit = run.audit_log
     evaluated = E.evaluated_events(audit)
-    top = X.alert_order()
-    chosen = audit.orderBy(*top).select("event_id").first()
+    alerts = R.filter_alerts(audit, min_risk, severities, departments)
+    listed = audit.join(alerts.select("event_id"), "event_id", "left_semi")  # what the picker offers
+    chosen = alerts.orderBy("rank").select("event_id").first()
     panels = {
         "overview_kpis": R.overview_kpis(audit),
         "severity_distribution": R.severity_distribution(audit),
         "department_risk": R.department_risk(audit),
         "monthly_risk": R.monthly_risk(audit),
         "flagged_timeline": R.flagged_timeline(audit),
-        "filter_alerts": R.filter_alerts(audit, min_risk, severities, departments),
-        "top_alerts": R.top_alerts(audit, 50),
+        "filter_alerts": alerts,
+        "top_alerts": R.top_alerts(listed, 50),
         "alert_context": X.alert_context(audit, chosen["event_id"] if chosen else -1),
         "dlp_summary": D.dlp_summary(audit),
         "dlp_rules_fired": D.dlp_rules_fired(audit).where(F.col("dlp_policy_rule") != "DLP-000"),

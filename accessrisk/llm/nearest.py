@@ -78,28 +78,33 @@ def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
 
     def packed(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
-        matrix = np.stack(block["vector"].to_numpy()).astype(np.float64)
+        matrix = np.stack(block["vector"].to_numpy()).astype(np.int64)
+        small = matrix.astype(np.int32)
         return pd.DataFrame({"width": [key[0]], "block": [key[1]], "ids": [block["id"].to_numpy(np.int64).tobytes()],
-                             "matrix": [matrix.astype(np.int32).tobytes()]})
+                             "matrix": [(small if (small == matrix).all() else matrix).tobytes()]})
 
     dealt = vectors.withColumn("width", F.size("vector")).withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
     return materialise(dealt.groupBy("width", "block").applyInPandas(
         packed, "width int, block int, ids binary, matrix binary"), name)
 
 
+def _matrix(packed: bytes, rows: int, width: int) -> np.ndarray:
+    """The vectors of a block, whose numbers take 4 bytes each, or 8 if one needs them."""
+    return np.frombuffer(packed, f"<i{len(packed) // (rows * width)}").reshape(rows, width)
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8192, query_rows: int = 2048,
                  id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Vectors are arrays of whole numbers. Those that are null, empty, or hold a null or a number
-    outside the 32-bit range take no part, and vectors of another length than the query's are
-    no candidates. Ties go to the smaller id. Rows that repeat an id are candidates of their
+    Vectors are arrays of whole numbers, whose products have to fit 64 bits. Those that are null, empty
+    or hold a null take no part, and vectors of another length than the query's are no candidates. Ties go to the smaller id. Rows that repeat an id are candidates of their
     own, but never for a query of that id; repeated queries are answered once.
     """
     def valid(table: DataFrame) -> DataFrame:
-        fits = F.forall(vector_col, lambda x: F.coalesce(x.between(-(1 << 31) + 1, (1 << 31) - 1), F.lit(False)))
-        return table.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & fits).select(
-            F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.monotonically_increasing_id().alias("row"))
+        whole = F.forall(vector_col, lambda x: x.isNotNull())
+        return table.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & whole).select(
+            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"), F.monotonically_increasing_id().alias("row"))
 
     shards = _blocks(valid(vectors), shard_rows, "vector-shards")
     asked = _blocks(valid(queries).dropDuplicates(["id"]), query_rows, "query-blocks").withColumnsRenamed(
@@ -112,9 +117,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows:
         for batch in batches:
             for x in batch.itertuples(index=False):
                 ids, query_ids = np.frombuffer(x.ids, np.int64), np.frombuffer(x.query_ids, np.int64)
-                rows = np.frombuffer(x.matrix, np.int32).reshape(-1, x.width)
-                asks = np.frombuffer(x.query_matrix, np.int32).reshape(-1, x.width)
-                largest = float(np.abs(rows).max()) * float(np.abs(asks).max()) * x.width
+                rows, asks = _matrix(x.matrix, len(ids), x.width), _matrix(x.query_matrix, len(query_ids), x.width)
+                largest = np.abs(rows.astype(float)).max() * np.abs(asks.astype(float)).max() * x.width
                 kind = np.float64 if largest < EXACT else np.longdouble
                 key = (x.width, x.query_block)
                 _, scores, found = best.get(key) or (None, np.full((len(asks), k), -np.inf, np.longdouble), np.full((len(asks), k), -1))

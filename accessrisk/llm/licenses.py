@@ -3,7 +3,8 @@
 Texts and templates are compared by their shingles of five words. A paragraph is looked up by the
 MinHash bands of overlapping text windows; a short notice, which would be lost in a wide window,
 by windows of one shingle. Templates found that way are confirmed exactly: most of their shingles
-must stand in the text.
+must stand in the text, and so must those that set them apart from similar notices of other licenses,
+such as the version.
 """
 
 from __future__ import annotations
@@ -19,9 +20,17 @@ WORDS = 5
 #: Shingles in a window of text, and from one window to the next.
 WINDOW, STEP = 16, 8
 #: Each band is one MinHash. Windows that share 60% of their shingles meet in one of these 8 bands
-#: with a probability of 1 - 0.4 ** 8, or 99.9%; equal windows always do.
+#: with a probability of over 99% (99.6% in a trial); equal windows always do.
 BANDS = [((2 * i + 1) << 59) - (1 << 63) + 0x5DEECE66D * (i + 1) for i in range(8)]
 
+_GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.")
+
 #: License notices as they stand in source files and under texts.
 NOTICES = (
     ("MIT", "Released under the MIT License"),
@@ -30,18 +39,25 @@ NOTICES = (
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
                    "software distributed under the License is distributed on an \"AS IS\" BASIS"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met: Redistributions of source code must retain the above copyright "
-                     "notice, this list of conditions and the following disclaimer"),
+    ("GPL-2.0", _GNU.format("program", "General Public License", "2")),
+    ("GPL-3.0", _GNU.format("program", "General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("program", "Affero General Public License", "3")),
+    ("BSD-2-Clause", f"{_BSD} THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
@@ -79,7 +95,12 @@ def _index(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> tuple[C
     rows = [r.asDict() for r in coded.select("license", "codes", F.when(wide, F.array_distinct(
         window_bands(F.col("codes"), 1))).otherwise(F.col("codes")).alias("keys")).collect()]
     keys = sorted({k for r in rows for k in r["keys"]})
-    return (F.from_json(F.lit(json.dumps(rows)), "array<struct<license string, codes array<long>, keys array<long>>>"),
+    for r in rows:
+        own = set(r["codes"])
+        others = [set(o["codes"]) for o in rows if o["license"] != r["license"]]
+        # what a similar notice of another license lacks, for each of them
+        r["marks"] = [sorted(own - other) for other in others if 2 * len(own & other) >= len(own) and own - other]
+    return (F.from_json(F.lit(json.dumps(rows)), "array<struct<license string, codes array<long>, keys array<long>, marks array<array<long>>>>"),
             F.from_json(F.lit(json.dumps(keys)), "array<long>"))
 
 
@@ -97,7 +118,8 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
 
     def matches(codes: Column) -> Column:
         def confirmed(found: Column) -> Column:
-            fetched = F.filter(templates, lambda t: F.arrays_overlap(t["keys"], found))
+            fetched = F.filter(templates, lambda t: F.arrays_overlap(t["keys"], found) & F.forall(
+                t["marks"], lambda marks: 2 * F.size(F.array_intersect(codes, marks)) >= F.size(marks)))
             shared = F.transform(fetched, lambda t: let(F.array_intersect(codes, t["codes"]), lambda both: F.struct(
                 (-F.size(both) / F.size(t["codes"])).alias("order"),
                 (F.array_position(codes, F.get(both, F.lit(0))) - 1).alias("first_word"), t["license"].alias("license"))))

@@ -15,7 +15,7 @@ from math import exp, lgamma, log, log1p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accessrisk.llm.common import let, small_table, words_of
+from accessrisk.llm.common import fresh_name, let, small_table, words_of
 from accessrisk.session import materialise
 
 #: The measures that have a rule.
@@ -149,15 +149,16 @@ def judge(documents: DataFrame, labels: DataFrame, text_col: str = "text", strat
     exceed a safe cutoff of their stratum. A null stratum is a stratum of its own. Without
     ``keep_text`` the text is left out of the result. Columns of those names are replaced.
     """
-    measured = documents.withColumn("measures", measure(F.col(text_col))).withColumn("stratum", F.coalesce(F.col(stratum_col).cast("string"), F.lit("")))
+    stratum, limits = (fresh_name(documents.columns, name) for name in ("stratum", "limits"))
+    measured = documents.withColumn("measures", measure(F.col(text_col))).withColumn(stratum, F.coalesce(F.col(stratum_col).cast("string"), F.lit("")))
     measured = materialise(measured if keep_text else measured.drop(text_col), "measured-documents")
-    cutoffs = safe_cutoffs(measured, labels)
+    cutoffs = safe_cutoffs(measured, labels, stratum_col=stratum)
     m = F.col("measures")
     base = (m["n_words"] < least_words) | (m["n_repeat_words"] > most_repeated * m["n_words"])
-    limits = F.struct(*RULES).alias("limits")
-    over = [F.coalesce(value > F.col("limits")[rule], F.lit(False)) for rule, value in ratios(m).items()]
+    over = [F.coalesce(value > F.col(limits)[rule], F.lit(False)) for rule, value in ratios(m).items()]
     rejected = over[0]
     for x in over[1:]:
         rejected |= x
-    return (measured.join(F.broadcast(cutoffs.select("stratum", limits)), "stratum", "left")
-            .withColumn("base_failed", base).withColumn("kept", ~base & ~rejected).drop("stratum", "limits"))
+    safe = cutoffs.select(F.col("stratum").alias(stratum), F.struct(*RULES).alias(limits))
+    return (measured.join(F.broadcast(safe), stratum, "left")
+            .withColumn("base_failed", base).withColumn("kept", ~base & ~rejected).drop(stratum, limits))

@@ -215,3 +215,19 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["lang"] == r["x"]["lang"] and 0 <= r["x"]["score"] <= 1 for r in got)
     nothing = language_id.fit(table.limit(0))
     assert {r[0]["lang"] for r in asked.select(language_id.identify(asked["text"], nothing)).collect()} == {"und"}
+
+
+def test_large_vectors_take_part_in_searches(spark):
+    rows = [(0, [1, 3]), (1, [1 << 40, 5]), (2, [1 << 40, 7]), (3, [9, 9]), (4, [-(1 << 40), 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = nearest.top_products(table, table.where("vec_id = 0"), k=4).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(2, (1 << 40) + 21), (1, (1 << 40) + 15), (3, 36), (4, 3 - (1 << 40))]
+
+
+def test_quality_rules_take_any_extra_column(spark):
+    table = spark.createDataFrame([(i, "good words here " * 30, "en", "a", 1) for i in range(3)],
+                                  "doc_id long, text string, lang string, stratum string, limits int")
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    judged = quality.judge(table, labels)
+    assert set(table.columns) <= set(judged.columns)
+    assert {(r["stratum"], r["limits"]) for r in judged.collect()} == {("a", 1)}

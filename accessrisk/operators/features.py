@@ -109,10 +109,14 @@ def first_event_ids(first_access: DataFrame, keys: tuple[str, ...] = ("event_id"
 
 
 def event_features(events: DataFrame, users: DataFrame, first_access: DataFrame,
-                   keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
-    """Every event with its user's habits, profile, role values and the fifteen features."""
-    enriched = dimension_join(events, users, ["user_id"], weight="total_events")
-    enriched = dimension_join(enriched, first_event_ids(first_access, keys), list(keys))
+                   keys: tuple[str, ...] = ("event_id",), weight: str = "total_events") -> DataFrame:
+    """Every event with its user's habits, profile, role values and the fifteen features.
+
+    ``weight`` names the column of ``users`` that tells how many of ``events`` a user has. The first
+    accesses are joined before the user columns, while the events are narrow.
+    """
+    enriched = dimension_join(events, first_event_ids(first_access, keys), list(keys))
+    enriched = dimension_join(enriched, users, ["user_id"], weight=weight)
     enriched = enriched.withColumn(
         "is_first_time_resource", F.coalesce(F.col("is_first_time_resource"), F.lit(0)))
     return (enriched.withColumns(deviation_features())

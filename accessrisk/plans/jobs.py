@@ -96,8 +96,9 @@ def historical_baseline_scoring(spark: SparkSession, base_dir: str,
     after = events.where(F.col("timestamp") >= at)
     base_before = B.user_baselines(before, run.profiles)
     roles_before = B.role_baselines(base_before)
-    users = FE.user_dimension(base_before, run.profiles, roles_before)
-    feats = materialise(FE.event_features(after, users, run.first_access), "recent_features")
+    recent = after.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_recent"))
+    users = FE.user_dimension(base_before, run.profiles, roles_before).join(recent, "user_id", "left")
+    feats = materialise(FE.event_features(after, users, run.first_access, weight="n_recent"), "recent_features")
     forest = FO.load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
     vectors = score_vectors_once(feats, forest)
     return scored_events(attach_vector_scores(feats, vectors))

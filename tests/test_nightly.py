@@ -74,3 +74,17 @@ def test_late_events_change_no_earlier_score(spark, sf_dir):
     assert whole.where("baseline_date >= scored_on").count() == 0
     firsts = whole.groupBy("user_id", "resource").agg(F.sum("is_first_time_resource").alias("n"))
     assert firsts.where("n <> 1").count() == 0
+
+
+def test_role_figures_are_those_of_the_versions_before_the_night(spark, sf_dir):
+    run = AuditRun.from_dir(spark, sf_dir.replace("sf0.01", "sf0.001"))
+    versions = nightly.load_nights(run.access_log, str(nightly.stage_path(spark, "nightly"))).cache()
+    roles = nightly.roles_by_night(versions, run.profiles).cache()
+    for night in (dt.date(2025, 3, 20), dt.date(2025, 11, 3)):
+        latest = nightly.Window.partitionBy("user_id").orderBy(F.desc("refresh_date"))
+        known = versions.where(F.col("refresh_date") < F.lit(night)).withColumn("n", F.row_number().over(latest)).where("n = 1")
+        want = {r["privilege_level"]: r for r in B.role_baselines(known.join(run.profiles.select("user_id", "privilege_level"), "user_id")).collect()}
+        got = {r["privilege_level"]: r for r in roles.where(F.col("scored_on") == F.lit(night)).collect()}
+        assert got.keys() == want.keys() and got
+        for level, row in want.items():
+            assert all(abs(got[level][c] - row[c]) < 1e-9 for c in B.ROLE_COLUMNS)

@@ -90,6 +90,7 @@ def test_directory_reconciliation(spark):
 
 
 def test_rollout_review_swaps_with_its_models(spark, sf_dir):
+    from accessrisk.plans.audit import AuditRun
     from accessrisk.plans.jobs import model_rollout_review
     base = sf_dir.rsplit("/", 1)[0] + "/sf0.001"
     one, two = "iforest-2025-12", "iforest-2026-02"
@@ -98,6 +99,11 @@ def test_rollout_review_swaps_with_its_models(spark, sf_dir):
     rows = {(r["event_id"], r["risk_before"], r["severity_after"], r["alert_change"]) for r in there.collect()}
     assert rows and rows == {(r["event_id"], r["risk_after"], r["severity_before"], swapped[r["alert_change"]]) for r in back.collect()}
     assert model_rollout_review(spark, base, one, one).count() == 0
+    # the risks are those of a whole scoring run with the model
+    run = AuditRun.from_dir(spark, base)
+    run.model_id = two
+    scored = {r["event_id"]: (r["risk_score"], r["severity"]) for r in run.scored.collect()}
+    assert all(scored[r["event_id"]] == (r["risk_after"], r["severity_after"]) for r in there.collect())
 
 
 def test_ingest_of_delivered_files(spark, sf_dir, tmp_path):

@@ -7,6 +7,7 @@ all of a file, and the column statistics let totals be read without the ids.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -29,27 +30,33 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordCachingEncoder:
-    """Encodes texts chunk by chunk and remembers the ids of up to ``room`` chunks.
+    """Encodes texts chunk by chunk and remembers the ids of the latest ``room`` to twice as many chunks.
 
     The result equals that of the tokenizer on the whole text. Texts where that isn't certain,
     because they spell out a special token or hold rare separators, are encoded whole.
     """
 
-    def __init__(self, definition: str, room: int = 500_000):
+    def __init__(self, definition: str, room: int = 700_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.room, self.known = room, {}
+        self.room, self.known, self.older = room, {}, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, chunks: set[str]) -> None:
+        """Make the ids of all ``chunks`` known; those unused for longest are forgotten."""
+        if len(self.known) > self.room:
+            self.older, self.known = self.known, {}
+        missing = chunks - self.known.keys()
+        self.known.update((c, self.older[c]) for c in missing & self.older.keys())
+        new = list(missing - self.older.keys())
+        self.known.update(zip(new, self._encode(new)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > self.room:
-            self.known.clear()
         chunks = [None if SEPARATORS.search(t) or any(s in t for s in self.special) else CHUNK.findall(t) for t in texts]
-        new = list(set(chain.from_iterable(filter(None, chunks))) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set(chain.from_iterable(filter(None, chunks))))
         known = self.known.__getitem__
         return [self._encode([t])[0] if c is None else b"".join(map(known, c)) for t, c in zip(texts, chunks)]
 
@@ -57,6 +64,7 @@ class WordCachingEncoder:
 @cache
 def _encoder(definition: str) -> WordCachingEncoder:
     """One encoder for all tasks of a Python process, which then share the known chunks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return WordCachingEncoder(definition)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from accessrisk import config
 from accessrisk.functions import flag
-from accessrisk.operators.baselines import elapsed_seconds
-from accessrisk.operators.explain import recommendation
+from accessrisk.operators.baselines import _base_ctes, _with, elapsed_seconds
+from accessrisk.operators.dlp import _audit_sql
+from accessrisk.operators.explain import _recommendation_sql, recommendation
 from accessrisk.operators.joins import dimension_join
 from accessrisk.operators.scoring import routine_event
 
@@ -148,3 +149,60 @@ def false_positive_review(evaluated: DataFrame) -> DataFrame:
         F.sum(1 - F.col("y_true_pseudo")).alias("_innocent"))
     rate = F.coalesce(F.try_divide("n_false", "_innocent"), F.lit(0.0))
     return counts.select("edge_case", "n_events", "n_flagged", "n_false", rate.alias("false_alarm_rate"))
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ----------------------
+
+USER_CASE_FILES_SQL = _audit_sql(f""",
+cases AS (
+SELECT user_id, any_value(department) AS department, any_value(job_title) AS job_title,
+       any_value(privilege_level) AS privilege_level, count(*) AS n_events,
+       count(*) FILTER (WHERE risk_score >= 40) AS n_flagged,
+       count(*) FILTER (WHERE severity = 'CRITICAL') AS n_critical,
+       count(*) FILTER (WHERE dlp_action = 'BLOCK') AS n_blocked,
+       min("timestamp") FILTER (WHERE risk_score >= 40) AS first_flagged,
+       max("timestamp") FILTER (WHERE risk_score >= 40) AS last_flagged,
+       coalesce(list_sort(list(DISTINCT resource) FILTER (WHERE risk_score >= 40 AND resource IS NOT NULL)), []) AS resources,
+       coalesce(list_sort(list(DISTINCT dlp_policy_rule) FILTER (WHERE risk_score >= 40 AND dlp_policy_rule <> 'DLP-000')), []) AS dlp_rules,
+       first(event_id ORDER BY risk_score DESC, ml_score DESC, event_id) AS top_event_id, max(risk_score) AS max_risk,
+       first(severity ORDER BY risk_score DESC, ml_score DESC, event_id) AS severity
+FROM audit_log GROUP BY user_id HAVING count(*) FILTER (WHERE risk_score >= 40) > 0)
+SELECT * EXCLUDE (severity), {_recommendation_sql()} AS recommendation FROM cases""")
+
+FINANCIAL_ACCESS_REVIEW_SQL = _audit_sql(f"""
+SELECT user_id, resource, any_value(department) AS department, any_value(privilege_level) AS privilege_level,
+       any_value(cross_dept_access) AS outside_department, count(*) AS n_events,
+       count(*) FILTER (WHERE is_export = 1) AS n_exports, count(*) FILTER (WHERE is_failure = 1) AS n_failures,
+       count(*) FILTER (WHERE is_offhours = 1) AS n_offhours, count(*) FILTER (WHERE risk_score >= 40) AS n_flagged,
+       count(*) FILTER (WHERE dlp_action = 'BLOCK') AS n_blocked,
+       min("timestamp") AS first_access, max("timestamp") AS last_access
+FROM audit_log WHERE resource IN {FINANCIAL_SYSTEMS} GROUP BY user_id, resource""")
+
+PEER_GROUP_OUTLIERS_SQL = _with(*_base_ctes()) + """,
+habits AS (
+  UNPIVOT (SELECT user_id, department, privilege_level, total_events, pct_offhours, pct_export, pct_failure, mean_sensitivity
+           FROM user_baselines WHERE total_events >= 5 AND department IS NOT NULL AND privilege_level IS NOT NULL)
+  ON pct_offhours, pct_export, pct_failure, mean_sensitivity INTO NAME habit VALUE value),
+peers AS (
+  SELECT department, privilege_level, habit, avg(value) AS peer_mean, stddev_pop(value) AS peer_std, count(*) AS n_peers
+  FROM habits GROUP BY ALL HAVING min(value) < max(value))
+SELECT user_id, habit, department, privilege_level, total_events, value, peer_mean,
+       (value - peer_mean) / peer_std AS z, n_peers
+FROM habits JOIN peers USING (department, privilege_level, habit) WHERE (value - peer_mean) / peer_std > 3"""
+
+DIRECTORY_RECONCILIATION_SQL = _with(*_base_ctes()) + f""",
+used AS (SELECT user_id, count(*) AS n_events, max("timestamp") AS last_seen FROM standardised_events GROUP BY user_id),
+listed AS (SELECT user_id, count(*) AS n_rows FROM user_profile GROUP BY user_id),
+accounts AS (
+  SELECT coalesce(u.user_id, l.user_id) AS user_id, n_events, last_seen, n_rows, p.user_id IS NOT NULL AS accepted,
+         p.department, p.privilege_level, p.last_login, p.stale_account, raw.is_active
+  FROM used u FULL JOIN listed l ON u.user_id = l.user_id
+  LEFT JOIN standardised_profiles p ON p.user_id = l.user_id LEFT JOIN user_profile raw ON raw.user_id = p.user_id),
+found AS (
+  SELECT *, 'unknown' AS finding FROM accounts WHERE n_rows IS NULL
+  UNION ALL SELECT *, 'conflicting' FROM accounts WHERE n_rows > 1
+  UNION ALL SELECT *, 'unused' FROM accounts WHERE accepted AND n_events IS NULL
+  UNION ALL SELECT *, 'disabled_in_use' FROM accounts WHERE NOT is_active AND CAST(last_seen AS DATE) > last_login
+  UNION ALL SELECT *, 'stale_in_use' FROM accounts
+  WHERE stale_account = 1 AND CAST(last_seen AS DATE) >= DATE '{config.DEFAULT_AS_OF}' - {config.STALE_AFTER_DAYS})
+SELECT user_id, finding, department, privilege_level, last_login, coalesce(n_events, 0) AS n_events, last_seen FROM found"""

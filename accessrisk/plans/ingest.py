@@ -15,7 +15,7 @@ from accessrisk import config
 from accessrisk.operators import standardise as S
 from accessrisk.session import materialise
 from accessrisk.sources import csv_stage
-from accessrisk.sources.feed import QUARANTINE_COLUMNS, first_received, parse_feed
+from accessrisk.sources.feed import JSON_FEED_EVENTS_SQL, QUARANTINE_COLUMNS, first_received, parse_feed
 from accessrisk.sources.tables import LOG_TYPES, PROFILE_TYPES, cast_by_name, read_path, require_columns
 
 
@@ -67,3 +67,14 @@ def ingest_files(spark: SparkSession, log_csv: str, feed_path: str, profile_csv:
     for table, name in ((invalid, "feed_quarantine"), (accepted, "standardised_profiles"), (rejected, "duplicate_profiles")):
         materialise(table, name, f"{folder}/{name}")
     return materialise(merge_sources(log, parsed.where("reason is null")), "standardised_events", f"{folder}/standardised_events")
+
+
+# Reference SQL (DuckDB): the log and the feed's other events, standardised together.
+MERGED_LOG_SQL = f"""WITH feed_events AS ({JSON_FEED_EVENTS_SQL}),
+merged AS (
+  SELECT * FROM access_log
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (feed_offset) FROM feed_events WHERE event_id NOT IN (SELECT event_id FROM access_log)),
+{S.STANDARDISED_EVENTS_CTE.replace("FROM access_log", "FROM merged")}
+SELECT *, CASE WHEN event_id IN (SELECT event_id FROM access_log) THEN 'csv' ELSE 'api' END AS source
+FROM standardised_events"""

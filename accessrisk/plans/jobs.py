@@ -21,7 +21,7 @@ from accessrisk.operators import features as FE
 from accessrisk.operators import forest as FO
 from accessrisk.operators import ranking as RK
 from accessrisk.operators import reports as R
-from accessrisk.operators.scoring import final_risk, scored_events, severity_of
+from accessrisk.operators.scoring import SCORED_EVENTS_SQL, final_risk, scored_events, severity_of
 from accessrisk.operators.tiling import tile_events
 from accessrisk.plans.audit import AuditRun, attach_vector_scores, score_vectors_once, shared_run
 from accessrisk.session import materialise, spread_for_python, stage_path
@@ -275,3 +275,12 @@ def investigation_dashboard(spark: SparkSession, base_dir: str, min_risk: float
         part = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB): two whole scoring runs side by side.
+MODEL_ROLLOUT_REVIEW_SQL = f"""
+SELECT event_id, a."timestamp", a.user_id, a.action, a.resource, b.risk_score AS risk_before, b.severity AS severity_before,
+       a.risk_score AS risk_after, a.severity AS severity_after,
+       CASE WHEN a.is_anomaly > b.is_anomaly THEN 'new' WHEN a.is_anomaly < b.is_anomaly THEN 'lost' ELSE 'moved' END AS alert_change
+FROM ({SCORED_EVENTS_SQL.replace(config.DEFAULT_MODEL_ID, "iforest-2025-12")}) b
+JOIN ({SCORED_EVENTS_SQL}) a USING (event_id) WHERE a.severity <> b.severity"""

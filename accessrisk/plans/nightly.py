@@ -169,3 +169,24 @@ def nightly_risk_scoring(spark: SparkSession, base_dir: str, store: str | None =
     load_nights(run.access_log, store)
     forest = load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
     return score_nights(run.access_log, store, run.profiles, forest)
+
+
+# Reference SQL (DuckDB): every version of the baselines from all events received by then.
+NIGHTLY_BASELINE_REFRESH_SQL = f"""WITH {S.STANDARDISED_EVENTS_CTE},
+received AS (
+  SELECT e.*, CAST(d.received_at AS DATE) AS night FROM standardised_events e JOIN std_dedup d USING (event_id)),
+versions AS (SELECT DISTINCT user_id, night AS refresh_date FROM received),
+known AS (SELECT v.refresh_date, r.* FROM versions v JOIN received r ON r.user_id = v.user_id AND r.night <= v.refresh_date),
+favourites AS (
+  SELECT user_id, refresh_date, resource AS top_resource FROM known WHERE resource IS NOT NULL
+  GROUP BY user_id, refresh_date, resource
+  QUALIFY row_number() OVER (PARTITION BY user_id, refresh_date ORDER BY count(*) DESC, resource) = 1),
+figures AS (
+  SELECT user_id, refresh_date, count(*) AS total_events, count(DISTINCT resource) AS n_unique_resources,
+         avg(is_offhours) AS pct_offhours, avg(is_weekend) AS pct_weekend, avg(is_export) AS pct_export,
+         avg(is_failure) AS pct_failure, avg(sensitivity_score) AS mean_sensitivity,
+         max(sensitivity_score) AS max_sensitivity, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+         (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 86400000000 + 1 AS active_days
+  FROM known GROUP BY user_id, refresh_date)
+SELECT f.*, round_even(total_events / active_days * 100, 0) / 100 AS avg_daily_events, top_resource
+FROM figures f LEFT JOIN favourites USING (user_id, refresh_date)"""

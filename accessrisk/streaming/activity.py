@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from accessrisk import config
 from accessrisk.functions import flag
 from accessrisk.operators.baselines import elapsed_seconds
-from accessrisk.operators.standardise import clean_events
+from accessrisk.operators.standardise import STANDARDISED_EVENTS_CTE, clean_events
 from accessrisk.session import stage_path
+from accessrisk.sources.feed import JSON_FEED_EVENTS_SQL
 from accessrisk.sources.tables import table_path
 from accessrisk.streaming.feed_ingest import read_batches, start_feed, write_batch
 
@@ -65,3 +66,15 @@ def rolling_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = stage_path(spark, "activity")
     start_activity(spark, table_path(base_dir, "log_feed"), folder).awaitTermination()
     return read_activity(spark, folder)
+
+
+# Reference SQL (DuckDB): every event listed once for each of its windows.
+ROLLING_USER_ACTIVITY_SQL = f"""WITH feed_events AS ({JSON_FEED_EVENTS_SQL}),
+{STANDARDISED_EVENTS_CTE.replace("FROM access_log", "FROM feed_events")},
+placed AS (
+  SELECT *, date_trunc('hour', "timestamp") - to_hours(unnest(range(24))) AS window_start FROM standardised_events)
+SELECT user_id, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS n_events,
+       count(*) FILTER (WHERE is_export = 1) AS n_exports, count(*) FILTER (WHERE is_failure = 1) AS n_failures,
+       count(*) FILTER (WHERE is_offhours = 1) AS n_offhours, count(*) FILTER (WHERE sensitivity_score >= 3) AS n_sensitive,
+       count(DISTINCT resource) AS n_resources
+FROM placed GROUP BY user_id, window_start"""

@@ -130,15 +130,21 @@ def _forest(members: np.ndarray, radius: int) -> list[np.ndarray]:
 
 
 def _midpoint_links(members: DataFrame, radius: int) -> DataFrame:
-    """Links between ``members`` (column ``a``) that share a point within half the radius of both."""
+    """Links between ``members`` (column ``a``) that meet at a point halfway between them.
+
+    With an odd radius one of the two is a bit nearer to the point. All who meet there are linked
+    to the smallest of the nearer ones, so that every link is within the radius.
+    """
     near = [0]
     for _ in range((radius + 1) // 2):
         near = sorted({p ^ (1 << i) for p in near for i in range(64)} | set(near))
     flips = F.array(*[F.lit(p - (1 << 64) if p >> 63 else p) for p in near])
     points = members.select("a", F.explode(flips).alias("flip")).select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("point"))
-    met = points.withColumn("b", F.min("a").over(Window.partitionBy("point"))).where("a <> b")
-    pairs = met.select("a", "b").distinct()
-    return pairs if radius % 2 == 0 else pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
+    nearer = F.col("a")
+    if radius % 2:
+        nearer = F.when(F.bit_count(F.col("a").bitwiseXOR(F.col("point"))) <= radius // 2, nearer)
+    met = points.withColumn("b", F.min(nearer).over(Window.partitionBy("point"))).where("a <> b")
+    return met.select("a", "b").distinct()
 
 
 def groups(documents: DataFrame, radius: int = 4, fingerprint_col: str = "fingerprint", id_col: str = "doc_id") -> DataFrame:

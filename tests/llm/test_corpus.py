@@ -231,3 +231,23 @@ def test_quality_rules_take_any_extra_column(spark):
     judged = quality.judge(table, labels)
     assert set(table.columns) <= set(judged.columns)
     assert {(r["stratum"], r["limits"]) for r in judged.collect()} == {("a", 1)}
+
+
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_crowded_buckets_lose_no_link_at_any_radius(spark, radius):
+    draws = np.random.default_rng(radius)
+    prints = {4, 10, 12, 14} | {int(x) for x in draws.integers(0, 1 << 9, 40) * 8}
+    table = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
+    links = [tuple(r) for r in simhash.linked_fingerprints(table, radius, bucket_limit=1).collect()]
+    assert all((a ^ b).bit_count() <= radius for a, b in links)
+
+    def sets(pairs):
+        of = {x: {x} for x in prints}
+        for a, b in pairs:
+            if of[a] is not of[b]:
+                of[a] |= of[b]
+                for x in of[b]:
+                    of[x] = of[a]
+        return {frozenset(x) for x in of.values()}
+
+    assert sets(links) == sets((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= radius)

@@ -60,7 +60,7 @@ def features(found: DataFrame) -> DataFrame:
     near = F.concat(before, F.lit(" "), F.lower(text), F.lit(" "), F.lower("after"))
     values = {
         "length": F.least(length, F.lit(200)), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
-        "changes": F.length(kinds) / length, "distinct": F.size(F.array_distinct(F.split(F.substring(text, 1, 64), ""))),
+        "changes": F.length(kinds) / length, "distinct": F.size(F.array_distinct(F.split(text, ""))),
         "covered": 1 - F.length(F.regexp_replace(F.lower(text), "|".join(sorted(PARTS, key=len, reverse=True)), "")) / length,
         "marks": share("[^A-Za-z0-9]"), "code": text.rlike(r"^[$%<{]|[(\[{]|^[A-Za-z_]\w*(\.[A-Za-z_]\w*)++$"), "web_token": text.rlike(r"^eyJ[\w-]+\."),
         "credential": before.rlike(CREDENTIAL), "assigned": before.rlike(r"[=:>]\s*[\"'`]?$|bearer\s+$|key( block)?-----(\s|\\[nr])*$"),
@@ -192,7 +192,7 @@ def redact_secrets(documents: DataFrame, model: RandomForestClassificationModel,
     """``documents`` with every secret in their texts replaced by ``mark``; all else stays as it is.
 
     ``length_col`` names a column with the text's length, which is set anew where the text changes.
-    Copies of a text under one path are judged once.
+    Copies of a text under one path are judged once. Null and empty texts stay as they are.
     """
     digest = F.sha2(F.concat(F.coalesce(F.col(path_col).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(F.col(text_col), F.lit(""))), 256)
     judged = _judged(_spread(documents, digest, text_col, path_col), model)

@@ -4,7 +4,9 @@ Every source gets a quota of words. Its documents are permuted by a hash and cut
 mix takes all blocks as often as the quota has whole passes, then blocks from the start until
 it is full. A splitting tree deals the blocks to the output shards: at each node the blocks of
 every source are split between the halves by a draw from the multivariate hypergeometric
-distribution, so shards differ as random samples do while the quotas hold exactly.
+distribution, so shards differ as random samples do while the quotas hold exactly. There are
+more blocks the more shards there are, so every shard gets blocks of every source that fills a fair part of
+the mix. A mix too large for a leaf of the tree per shard deals each leaf's documents on to equal shards.
 """
 
 from __future__ import annotations
@@ -18,8 +20,12 @@ from pyspark.sql import functions as F
 from accessrisk.llm.common import fresh_name, small_table, words_of
 from accessrisk.session import materialise
 
-#: A source's documents are permuted over BLOCKS blocks of STEPS places.
+#: A source's documents are permuted over BLOCKS blocks of STEPS places, from which its quota is cut.
 BLOCKS, STEPS = 1024, 1024
+#: About how many blocks a source has for each leaf of the splitting tree, if not more.
+LEAF_BLOCKS = 16
+#: The most numbers that the plan of a mix holds for all sources and leaves together.
+PLAN_NUMBERS = 1 << 18
 WEIGHTS = (5, 2, 1)
 
 
@@ -61,7 +67,7 @@ def split_blocks(quotas: Sequence[int], shards: int, seed: int = 0) -> np.ndarra
 
 
 def plan_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = 1.5, shard_words: int = 20_000_000,
-             most_shards: int = 4096, seed: int = 0) -> DataFrame:
+             most_leaves: int = 4096, seed: int = 0) -> DataFrame:
     """What the mix takes of each source: a table with a row a source, for ``place_documents``.
 
     ``documents`` has ``doc_id``, ``source`` and ``size`` (words) and is read several times, so it
@@ -71,8 +77,10 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, volume: f
 
     One row a source comes to the driver. The table has ``source``, ``source_size``, ``target``,
     ``passes`` (times that all documents are taken), ``cut`` (documents at places before it
-    are taken once more), ``extra`` (the id of the joining document) and ``ends`` (where each
-    output shard's blocks end).
+    are taken once more), ``extra`` (the id of the joining document), ``blocks`` (in which a
+    pass over the source is dealt), ``ends`` (where the blocks of each leaf of the splitting tree
+    end) and ``parts`` (output shards of a leaf). A shard gets about ``shard_words`` words at any size
+    of the mix.
     """
     spark = documents.sparkSession
     sources = documents.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -95,11 +103,18 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, volume: f
     for r in end.join(joining, "origin", "left").select("origin", "cut", "nearest.id").collect():
         plans[r["origin"]] |= {"cut": r["cut"], "extra": r["id"]}
 
-    shards = min(most_shards, max(1, -(-int(sum(targets)) // shard_words)))
-    blocks = [p["passes"] * BLOCKS + (p.get("cut", -1) // STEPS + 1) for p in plans]
-    ends = np.cumsum(split_blocks(blocks, shards, seed), axis=0).T.tolist() if plans else []
-    return small_table(spark, [p | {"ends": e} for p, e in zip(plans, ends)],
-                       "source string, source_size long, target double, passes int, cut int, extra string, ends array<long>")
+    shards = max(1, -(-int(sum(targets)) // shard_words))
+    leaves = min(shards, most_leaves, max(1, PLAN_NUMBERS // max(len(plans), 1)))
+    blocks = dealt_blocks(leaves)
+    quotas = [p["passes"] * blocks + (p.get("cut", -1) * blocks // (BLOCKS * STEPS) + 1) for p in plans]
+    ends = np.cumsum(split_blocks(quotas, leaves, seed), axis=0).T.tolist() if plans else []
+    return small_table(spark, [p | {"blocks": blocks, "ends": e, "parts": -(-shards // leaves)} for p, e in zip(plans, ends)],
+                       "source string, source_size long, target double, passes int, cut int, extra string, blocks int, ends array<long>, parts int")
+
+
+def dealt_blocks(leaves: int) -> int:
+    """In how many blocks every source is dealt to so many leaves: a power of two, as blocks hold whole places."""
+    return min(max(BLOCKS, 1 << (LEAF_BLOCKS * leaves - 1).bit_length()), BLOCKS * STEPS)
 
 
 def _place(doc_id: Column, seed: int) -> Column:
@@ -122,12 +137,14 @@ def place_documents(documents: DataFrame, plan: DataFrame, seed: int = 0, source
     more = (F.coalesce(place < F.col("cut"), F.lit(False)) | extra).cast("int")
 
     def shard(turn: Column) -> Column:
-        block = turn * BLOCKS + F.floor(place / STEPS)
-        return F.least(F.size(F.filter("ends", lambda end: end <= block)), F.size("ends") - 1)
+        block = turn * F.col("blocks") + F.floor(place * F.col("blocks") / (BLOCKS * STEPS))
+        leaf = F.least(F.size(F.filter("ends", lambda end: end <= block)), F.size("ends") - 1)
+        part = F.pmod(F.xxhash64(F.lit(seed), turn, F.col(id_col).cast("string")), F.col("parts"))
+        return (leaf * F.col("parts") + part).cast("int")
 
     turns = F.filter(F.sequence(F.lit(0), F.lit(1)), lambda turn: turn < F.col("passes") + more)
     return (documents.join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("mixed_source")), "left")
-            .withColumn("shards", F.transform(turns, shard)).drop("mixed_source", "passes", "cut", "extra", "ends"))
+            .withColumn("shards", F.transform(turns, shard)).drop("mixed_source", "passes", "cut", "extra", "blocks", "ends", "parts"))
 
 
 def document_sizes(documents: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
@@ -139,7 +156,8 @@ def document_sizes(documents: DataFrame, text_col: str = "text", source_col: str
 def mix(documents: DataFrame, **settings) -> DataFrame:
     """The mixed documents, each as often as it is taken, with all their columns.
 
-    Every partition holds whole output shards, in an order shuffled within each shard.
+    Every partition holds whole output shards, in an order shuffled within each shard. Null and
+    empty texts count 0 words and are taken as often as other documents at their place.
     ``settings`` go to ``plan_mix``.
     """
     plan = plan_mix(materialise(document_sizes(documents), "sizes"), **settings)

@@ -13,7 +13,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,38 @@ CHUNK = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s!-&(-/:-@\[-`{-~]|\Z)| ?\S
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+#: Chunks that the tokenizer never cuts further before it merges their bytes.
+UNCUT = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
+#: The characters that stand for the bytes 0 to 255 in a byte-level vocabulary: printable ones stand for
+#: themselves, the others for the characters from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+class KnownChunks(dict):
+    """The ids of chunks, as bytes. Unknown ones are taken from ``older`` or else encoded when they are looked up."""
+
+    def __init__(self, tokenizer: Tokenizer, older: dict[str, bytes]):
+        super().__init__()
+        self.tokenizer, self.merge, self.older = tokenizer, tokenizer.model.tokenize, older
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            if UNCUT.fullmatch(chunk):
+                spelled = chunk.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                ids = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+            else:
+                ids = encode_whole(self.tokenizer, chunk)
+        self[chunk] = ids
+        return ids
+
+
+def encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class WordCachingEncoder:
     """Encodes texts chunk by chunk and remembers the ids of the latest ``room`` to twice as many chunks.
 
@@ -39,26 +70,16 @@ class WordCachingEncoder:
     def __init__(self, definition: str, room: int = 700_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.room, self.known, self.older = room, {}, {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Make the ids of all ``chunks`` known; those unused for longest are forgotten."""
-        if len(self.known) > self.room:
-            self.older, self.known = self.known, {}
-        missing = chunks - self.known.keys()
-        self.known.update((c, self.older[c]) for c in missing & self.older.keys())
-        new = list(missing - self.older.keys())
-        self.known.update(zip(new, self._encode(new)))
+        self.room, self.known = room, KnownChunks(self.tokenizer, {})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        chunks = [None if SEPARATORS.search(t) or any(s in t for s in self.special) else CHUNK.findall(t) for t in texts]
-        self._learn(set(chain.from_iterable(filter(None, chunks))))
-        known = self.known.__getitem__
-        return [self._encode([t])[0] if c is None else b"".join(map(known, c)) for t, c in zip(texts, chunks)]
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if SEPARATORS.search(text) or any(s in text for s in self.special):
+            return encode_whole(self.tokenizer, text)
+        if len(self.known) > self.room:  # those unused for longest are forgotten
+            self.known.older = {}
+            self.known = KnownChunks(self.tokenizer, self.known)
+        return b"".join(map(self.known.__getitem__, CHUNK.findall(text)))
 
 
 @cache
@@ -87,7 +108,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                ids = [x + end for x in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+                ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)),

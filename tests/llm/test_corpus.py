@@ -5,10 +5,13 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from accessrisk.llm import language_id, mixing, nearest, packing, quality, simhash, token_files
 
@@ -124,6 +127,17 @@ def test_block_quotas_are_dealt_exactly():
     assert np.ptp(dealt.sum(axis=1)) <= 1
 
 
+@pytest.mark.parametrize("leaves", [4096, 7])
+def test_shards_of_large_mixes_hold_all_sources(spark, leaves):
+    sizes = spark.range(60_000).selectExpr("id doc_id", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) source", "10L size")
+    plan = mixing.plan_mix(sizes, weights=(1, 1, 1), shard_words=3000, most_leaves=leaves)
+    placed = mixing.place_documents(sizes, plan).selectExpr("source", "explode(shards) shard").collect()
+    shards = Counter(r["shard"] for r in placed)
+    assert len(shards) == {4096: 300, 7: 301}[leaves]
+    assert len({tuple(r) for r in placed}) == 3 * len(shards)
+    assert max(shards.values()) < 2 * 300
+
+
 def test_a_mix_reaches_its_targets(spark):
     rows = [(i, ("a", "b", None)[i % 3 if i % 2 else 0], " ".join(["w"] * (i % 17)), "x") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string, shard string")
@@ -187,6 +201,23 @@ def test_token_files_return_the_tokenizer_ids(spark, tmp_path):
         start += len(ids)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.one_of(st.sampled_from(" \n\t'.,_-()aBzé中1²ª\u00a0\u0301\x1c"), st.characters(exclude_categories=["Cs"]))), max_size=4))
+def test_any_text_gets_the_ids_of_the_tokenizer(some):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = small_encoder()
+    for text in [*some, " ".join(some)]:
+        assert encoder.encode(text) == token_files.encode_whole(encoder.tokenizer, text)
+
+
+@cache
+def small_encoder() -> token_files.WordCachingEncoder:
+    """An encoder that soon forgets what it has seen."""
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
+        return token_files.WordCachingEncoder(f.read(), room=20)
+
+
 def test_searches_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-40, 40, (900, 6))

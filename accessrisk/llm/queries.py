@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from accessrisk.llm import (
     language_id, lexical, licenses, mixing, nearest, packing, pieces, quality, resampling, secrets, simhash, token_files,
     url_filter)
+from accessrisk.llm.common import small_table
 from accessrisk.session import materialise, stage_path
 
 
@@ -65,7 +66,8 @@ PLACES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules for places first and for subjects second."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    rules = [*(url_filter.listed_rule(place, verdict) for place, verdict in PLACES.items()), *url_filter.UNWANTED]
+    places = small_table(spark, [{"place": place, "verdict": verdict} for place, verdict in PLACES.items()], "place string, verdict string")
+    rules = url_filter.place_rules(places).unionByName(url_filter.phrase_rules(spark))
     return url_filter.judge_urls(pages, rules).drop("url")
 
 

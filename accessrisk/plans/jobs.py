@@ -23,8 +23,8 @@ from accessrisk.operators import ranking as RK
 from accessrisk.operators import reports as R
 from accessrisk.operators.scoring import SCORED_EVENTS_SQL, final_risk, scored_events, severity_of
 from accessrisk.operators.tiling import tile_events
-from accessrisk.plans.audit import AuditRun, attach_vector_scores, score_vectors_once, shared_run
-from accessrisk.session import materialise, spread_for_python, stage_path
+from accessrisk.plans.audit import AuditRun, shared_run, with_risk
+from accessrisk.session import materialise, stage_path
 from accessrisk.sources import csv_stage, model_store
 
 
@@ -47,9 +47,9 @@ def fit_forest(features: DataFrame, *, n_estimators: int = config.N_ESTIMATORS,
     params = {"scale_mean": [r["mean"] for r in by_pos], "scale_std": [r["scale"] for r in by_pos],
               "sample_size": psi, "offset": 0.0}
     unshifted = FO.flatten_forest(nodes.toPandas(), params)
-    scored = score_vectors_once(features, unshifted, rank=False)
     # raw = -s - offset with offset 0 here, so raw_score is -s
-    offset = RK.exact_quantile(scored, "raw_score", contamination, weight="n")
+    scores = materialise(FO.score_counts(FO.score_vectors(features, unshifted), "raw_score"), "score_counts")
+    offset = RK.exact_quantile(scores, "raw_score", contamination, weight="n")
     return nodes, by_pos, float(offset), psi
 
 
@@ -98,10 +98,9 @@ def historical_baseline_scoring(spark: SparkSession, base_dir: str,
     roles_before = B.role_baselines(base_before)
     recent = after.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_recent"))
     users = FE.user_dimension(base_before, run.profiles, roles_before).join(recent, "user_id", "left")
-    feats = materialise(FE.event_features(after, users, run.first_access, weight="n_recent"), "recent_features")
+    feats = FE.event_features(after, users, run.first_access, weight="n_recent")
     forest = FO.load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
-    vectors = score_vectors_once(feats, forest)
-    return scored_events(attach_vector_scores(feats, vectors))
+    return scored_events(with_risk(materialise(FO.score_vectors(feats, forest), "recent_scores")))
 
 
 # -- comparing models ----------------------------------------------------------------
@@ -109,21 +108,20 @@ def historical_baseline_scoring(spark: SparkSession, base_dir: str,
 def compare_models(run: AuditRun, model_before: str, model_after: str) -> DataFrame:
     """Every event with its risk and severity under two saved models, each ranked by its own scores.
 
-    The distinct feature vectors are scored with both forests in one pass and joined to the events
-    once.
+    Both models score the features in one pass.
     """
-    vectors = spread_for_python(materialise(FE.distinct_vectors(run.features_stage), "feature_vectors"))
     names = {"before": model_before, "after": model_after}
+    events = run.feature_rows
     for name, model_id in names.items():
         forest = FO.load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
-        vectors = FO.score_vectors(vectors, forest, FE.VECTOR_KEYS).drop("raw_score").withColumnRenamed("anomaly_score", f"score_{name}")
-    vectors = materialise(vectors, "both_scores")
+        events = FO.score_vectors(events, forest).drop("raw_score").withColumnRenamed("anomaly_score", f"score_{name}")
+    events = materialise(events, "both_scores")
     for name in names:
-        vectors = materialise(RK.percentile_risk(vectors, f"score_{name}", weight="n").drop("ml_score", f"score_{name}")
-                              .withColumnRenamed("base_risk", f"base_{name}"), "both_ranks")
-    events = attach_vector_scores(run.features_stage, vectors)
-    risks = {f"risk_{name}": final_risk(F.col(f"base_{name}")) for name in names}
-    return events.withColumns(risks).withColumns({f"severity_{name}": severity_of(F.col(f"risk_{name}")) for name in names})
+        score = f"score_{name}"
+        steps = RK.risk_steps(materialise(FO.score_counts(events, score), "score_counts"), score)
+        events = (RK.apply_risk_steps(events, steps, score).withColumn(f"risk_{name}", final_risk(F.col("base_risk")))
+                  .withColumn(f"severity_{name}", severity_of(F.col(f"risk_{name}"))).drop("base_risk", "ml_score"))
+    return events
 
 
 def model_rollout_review(spark: SparkSession, base_dir: str, model_before: str = "iforest-2025-12",
@@ -133,7 +131,7 @@ def model_rollout_review(spark: SparkSession, base_dir: str, model_before: str =
     Writes ``band_changes``, the events counted per pair of severities, unchanged ones included.
     """
     folder = out_dir or stage_path(spark, "rollout")
-    both = materialise(compare_models(shared_run(spark, base_dir), model_before, model_after), "both_models")
+    both = compare_models(shared_run(spark, base_dir), model_before, model_after)
     materialise(both.groupBy("severity_before", "severity_after").agg(F.count(F.lit(1)).alias("n_events")),
                 "band_changes", f"{folder}/band_changes")
     alarm = {name: F.col(f"risk_{name}") >= F.lit(config.ANOMALY_THRESHOLD) for name in ("before", "after")}
@@ -169,8 +167,7 @@ def tiled_scale_run(spark: SparkSession, base_dir: str, target_n: int = 1_000_00
     times["features"] = time.perf_counter() - t
     t = time.perf_counter()
     forest = FO.load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
-    vectors = score_vectors_once(feats, forest, rank=False)
-    scores = materialise(attach_vector_scores(feats, vectors)
+    scores = materialise(FO.score_vectors(feats, forest)
                          .select("event_id", "tile_copy", "user_id", "anomaly_score"),
                          "tiled_scores")
     times["scoring"] = time.perf_counter() - t

@@ -16,11 +16,11 @@ from accessrisk import config
 from accessrisk.operators import baselines as B
 from accessrisk.operators import features as FE
 from accessrisk.operators import standardise as S
-from accessrisk.operators.forest import FlatForest, load_forest
+from accessrisk.operators.forest import FlatForest, load_forest, score_vectors
 from accessrisk.operators.joins import dimension_join
 from accessrisk.operators.ranking import nightly_rank
 from accessrisk.operators.scoring import score_columns
-from accessrisk.plans.audit import attach_vector_scores, score_vectors_once, shared_run
+from accessrisk.plans.audit import shared_run
 from accessrisk.session import materialise, stage_path
 from accessrisk.sources.tables import read_named
 
@@ -148,8 +148,7 @@ def score_nights(log: DataFrame, store: str, profiles: DataFrame, forest: FlatFo
     spark = log.sparkSession
     versions = spark.read.parquet(f"{store}/versions")
     events = materialise(received_events(log), "received_events")
-    features = materialise(nightly_features(events, versions, profiles), "nightly_features")
-    scored = attach_vector_scores(features, score_vectors_once(features, forest, rank=False))
+    scored = score_vectors(nightly_features(events, versions, profiles), forest)
     ranked = score_columns(nightly_rank(materialise(scored, "nightly_scores"), "scored_on")).select(*SCORE_COLUMNS)
     _write_nights(ranked if since is None else ranked.where(F.col("scored_on") >= F.lit(since)), f"{store}/scores", "scored_on")
     return spark.read.parquet(f"{store}/scores").select(*SCORE_COLUMNS)

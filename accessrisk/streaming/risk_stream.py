@@ -27,7 +27,7 @@ from accessrisk.operators.explain import recommendation, signals
 from accessrisk.operators.joins import fits_broadcast
 from accessrisk.operators.scoring import SCORED_COLUMNS, score_columns
 from accessrisk.operators.standardise import clean_events
-from accessrisk.plans.audit import AuditRun, attach_vector_scores, score_vectors_once
+from accessrisk.plans.audit import AuditRun
 from accessrisk.session import materialise, stage_path
 from accessrisk.sources.tables import table_path
 from accessrisk.streaming.feed_ingest import read_batches, start_feed, write_batch
@@ -47,10 +47,10 @@ class FrozenHistory:
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-            vectors = score_vectors_once(run.features_stage, self.forest, rank=False)
+            scores = materialise(FO.score_counts(FO.score_vectors(run.features, self.forest)), "score_counts")
             materialise(run.users, "users", f"{folder}/users")
             materialise(run.pairs.select("user_id", "resource"), "pairs", f"{folder}/pairs")
-            materialise(RK.weighted_distribution(vectors, "n"), "distribution", f"{folder}/distribution")
+            materialise(RK.weighted_distribution(scores, "n"), "distribution", f"{folder}/distribution")
         self.users = spark.read.parquet(f"{folder}/users")
         self.pairs = spark.read.parquet(f"{folder}/pairs")
         self.distribution = RK.read_distribution(spark.read.parquet(f"{folder}/distribution"))
@@ -75,9 +75,7 @@ def score_batch(batch: DataFrame, frozen: FrozenHistory, seen_pairs: DataFrame |
     """Scored columns for a batch of raw log records without copies, against the saved history."""
     events = clean_events(batch)
     firsts = new_pairs(events, frozen.pairs if seen_pairs is None else frozen.pairs.unionByName(seen_pairs))
-    feats = materialise(FE.event_features(events, frozen.users, firsts), "batch_features")
-    vectors = score_vectors_once(feats, frozen.forest, rank=False)
-    scored = attach_vector_scores(feats, vectors)
+    scored = FO.score_vectors(FE.event_features(events, frozen.users, firsts), frozen.forest)
     ranked = RK.apply_score_distribution(scored, frozen.distribution)
     return score_columns(ranked).select(*SCORED_COLUMNS)
 

@@ -263,15 +263,20 @@ def list_departments(scored: DataFrame) -> DataFrame:
     return names.withColumn("position", F.row_number().over(Window.orderBy("department")))
 
 
-def filter_alerts(scored: DataFrame, min_risk: float = 50.0,
-                  severities: Sequence[str] = ("CRITICAL", "HIGH"),
-                  departments: Sequence[str] = ()) -> DataFrame:
+def alert_filter(min_risk: float, severities: Sequence[str], departments: Sequence[str]) -> Column:
+    """Which events the alert list has."""
     cond = F.col("risk_score") >= F.lit(float(min_risk))
     if severities:
         cond = cond & F.col("severity").isin(*severities)
     if departments:
         cond = cond & F.coalesce(F.col("department").isin(*departments), F.lit(False))
-    kept = scored.where(cond).select(
+    return cond
+
+
+def filter_alerts(scored: DataFrame, min_risk: float = 50.0,
+                  severities: Sequence[str] = ("CRITICAL", "HIGH"),
+                  departments: Sequence[str] = ()) -> DataFrame:
+    kept = scored.where(alert_filter(min_risk, severities, departments)).select(
         "event_id", "timestamp", "username", "department", "action", "resource",
         "resource_sensitivity", "time_classification", "risk_score", "severity", "ml_score")
     ranked = global_row_number(kept, alert_order())

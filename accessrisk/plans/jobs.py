@@ -210,29 +210,25 @@ def end_to_end_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None
 
     The events are scored with a forest fitted on them, which is saved under ``model``.
     """
-    run = AuditRun.from_dir(spark, base_dir)
     folder = out_dir or stage_path(spark, "audit")
+    run = AuditRun.from_dir(spark, base_dir, folder=folder)
     run.forest = FO.load_forest(*fit_and_save(run.features_stage, f"{folder}/model"), "trained")
+    scored = run.scored
     evaluated = run.evaluated
-    audit = run.audit_log
-    report = X.incident_report(run.scored)
+    report = materialise(X.incident_report(scored), "incident_report", f"{folder}/incident_report")
     stages = {
-        "standardised_events": run.events,
+        "standardised_events": materialise(run.events, "standardised_events", f"{folder}/standardised_events"),
         "standardised_profiles": run.profiles,
         "duplicate_profiles": run.duplicate_profiles,
         "user_baselines": run.baselines,
         "role_baselines": run.roles,
         "event_features": run.features_stage,
-        "scored_events": run.scored,
+        "scored_events": scored,
         "evaluated_events": evaluated,
-        "dlp_audit_log": audit,
+        "dlp_audit_log": run.audit_log,
         "incident_report": report,
     }
-    rows = []
-    for name, df in stages.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+    rows = [(name, f"{folder}/{name}", df.count()) for name, df in stages.items()]
     csv_stage.write_csv(report, f"{folder}/csv/incident_report")
     csv_stage.write_csv(X.llm_prompts(report), f"{folder}/csv/llm_prompts")
     metrics = E.detection_metrics(evaluated)
@@ -248,7 +244,7 @@ def investigation_dashboard(spark: SparkSession, base_dir: str, min_risk: float
     audit = run.audit_log
     evaluated = E.evaluated_events(audit)
     alerts = R.filter_alerts(audit, min_risk, severities, departments)
-    listed = audit.join(alerts.select("event_id"), "event_id", "left_semi")  # what the picker offers
+    listed = audit.where(R.alert_filter(min_risk, severities, departments))  # what the picker offers
     chosen = alerts.orderBy("rank").select("event_id").first()
     panels = {
         "overview_kpis": R.overview_kpis(audit),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessrisk import config
+from accessrisk.operators import accounts as AC
 from accessrisk.operators import baselines as B
 from accessrisk.operators import features as FE
 from accessrisk.operators import standardise as S
@@ -27,13 +28,19 @@ from accessrisk.sources.tables import read_named
 SUMS = ("n_offhours", "n_weekend", "n_export", "n_failure", "sum_sensitivity")
 SCORE_COLUMNS = ("event_id", "scored_on", "baseline_date", "timestamp", "user_id", "action", "resource",
                  "is_first_time_resource", "ml_score", "risk_score", "severity", "is_anomaly")
+#: What the baselines and scores need of an event.
+EVENT_COLUMNS = ("event_id", "timestamp", "user_id", "action", "resource", "time_classification", "sensitivity_score",
+                 "time_risk_score", "action_risk_score", "is_weekend", "is_offhours", "is_export", "is_failure", "received_at")
+#: What the rules that raise or cap a risk need besides the columns of the result.
+RULE_COLUMNS = ("time_classification", "sensitivity_score", "is_offhours", "is_export", "is_failure", "cross_dept_access",
+                "priv_mismatch", "admin_op_by_nonadmin", "stale_account_active")
 VERSION_COLUMNS = ("user_id", "refresh_date") + B.USER_BASELINE_COLUMNS[1:14]
 
 
-def received_events(log: DataFrame) -> DataFrame:
-    """The standardised log, copies counted once, with ``received_at`` and its date ``refresh_date``."""
-    events = S.clean_events(S.first_copies(S.with_event_ids(log)), "received_at")
-    return events.withColumn("refresh_date", F.to_date("received_at"))
+def received_events(log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The standardised log with the date of ``received_at`` as ``refresh_date``, stored by account; and the busy accounts."""
+    events, busy = AC.events_by_account(log, EVENT_COLUMNS)
+    return events.withColumn("refresh_date", F.to_date("received_at")), busy
 
 
 def baseline_versions(nights: DataFrame) -> DataFrame:
@@ -76,11 +83,15 @@ def load_nights(log: DataFrame, store: str) -> DataFrame:
     ``log`` holds whole nights, usually one. Nights from the first loaded one on get new
     versions; earlier ones stay as they are. Loading a night twice changes nothing.
     """
-    spark = log.sparkSession
-    loaded = B.pair_activity(received_events(log), by=("user_id", "resource", "refresh_date"))
+    return add_nights(received_events(log)[0], store)
+
+
+def add_nights(events: DataFrame, store: str) -> DataFrame:
+    """``load_nights`` for events that are stored by account already."""
+    spark = events.sparkSession
+    loaded = B.pair_activity(events, by=("user_id", "resource", "refresh_date")).drop("first_event_id")
     schema = loaded.schema
-    loaded = materialise(loaded, "loaded_nights")
-    first = loaded.agg(F.min("refresh_date")).first()[0]
+    first = events.agg(F.min("refresh_date")).first()[0]
     if first is not None:
         _write_nights(loaded, f"{store}/nights", "refresh_date")
         nights = spark.read.schema(schema).parquet(f"{store}/nights")
@@ -114,27 +125,28 @@ def roles_by_night(versions: DataFrame, profiles: DataFrame) -> DataFrame:
     return state.withColumn("scored_on", F.explode(days)).drop("_from", "_to")
 
 
-def nightly_features(events: DataFrame, versions: DataFrame, profiles: DataFrame) -> DataFrame:
+def nightly_features(events: DataFrame, busy: list[str], versions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every event with ``scored_on``, ``baseline_date`` and the features known on that date.
 
-    A user has a version for each night with events, so the one before is found by its place, and
-    events meet it on user and night.
+    A user has a version for each night with events, so the one before is found by its place. All
+    that was known of a user, by night, goes to their events as one map: the log stays where it lies.
     """
     user = Window.partitionBy("user_id").orderBy("refresh_date")
-    before = versions.select(
+    before = versions.where("refresh_date is not null").select(
         "user_id", F.col("refresh_date").alias("scored_on"), F.lag("refresh_date").over(user).alias("baseline_date"),
-        *(F.lag(c).over(user).alias(c) for c in (*FE.HABIT_COLUMNS, "max_sensitivity", "total_events")))
-    # events of one user and night; the join spreads those of a busy account
-    weight = events.groupBy("user_id", F.col("refresh_date").alias("scored_on")).agg(F.count(F.lit(1)).alias("_n"))
-    people = before.join(weight, ["user_id", "scored_on"]).join(
-        profiles.select("user_id", "department", "job_title", "privilege_level", "days_inactive", "stale_account"), "user_id", "left")
-    people = FE.with_fallback(dimension_join(people, roles_by_night(versions, profiles), ["privilege_level", "scored_on"]))
-    first = events.groupBy("user_id", "resource").agg(B.event_id_of_key(F.min(B.first_event_key("received_at"))).alias("event_id"))
-    joined = dimension_join(events.withColumnRenamed("refresh_date", "scored_on"), people, ["user_id", "scored_on"], weight="_n").drop("_n")
-    joined = dimension_join(joined, first.select("event_id", F.lit(1).alias("is_first_time_resource")), ["event_id"])
-    joined = joined.withColumn("is_first_time_resource", F.coalesce("is_first_time_resource", F.lit(0)))
+        *(F.lag(c).over(user).alias(c) for c in (*FE.HABIT_COLUMNS, "total_events")))
+    people = profiles.select("user_id", "department", "privilege_level", "stale_account")
+    before = before.join(people.select("user_id", "privilege_level"), "user_id", "left")
+    before = FE.with_fallback(dimension_join(before, roles_by_night(versions, profiles), ["privilege_level", "scored_on"]))
+    night = F.struct("scored_on", F.struct("baseline_date", *FE.HABIT_COLUMNS))
+    known = before.groupBy("user_id").agg(F.map_from_entries(F.collect_list(night)).alias("_nights"))
+    firsts = events.groupBy("user_id", "resource").agg(B.event_id_of_key(F.min(B.first_event_key("received_at"))).alias("event_id"))
+    joined = AC.with_accounts(events.withColumnRenamed("refresh_date", "scored_on"), busy, known.join(people, "user_id", "left"),
+                              firsts.select("user_id", "event_id"))
+    joined = joined.withColumn("_known", F.col("_nights")[F.col("scored_on")]).select("*", "_known.*")
     return joined.withColumns(FE.deviation_features()).withColumns(FE.policy_flags()).select(
-        *FE.EVENT_FEATURE_COLUMNS, "scored_on", "baseline_date")
+        *dict.fromkeys(("event_id", "timestamp", "user_id", "action", "resource", *RULE_COLUMNS, *config.FEATURE_COLUMNS)),
+        "scored_on", "baseline_date")
 
 
 def score_nights(log: DataFrame, store: str, profiles: DataFrame, forest: FlatForest, since: _dt.date | None = None) -> DataFrame:
@@ -145,10 +157,16 @@ def score_nights(log: DataFrame, store: str, profiles: DataFrame, forest: FlatFo
     the nights from ``since`` on are written to its table ``scores``, which is returned. Scoring a
     night again replaces it by the same rows.
     """
-    spark = log.sparkSession
+    return add_scores(*received_events(log), store, profiles, forest, since)
+
+
+def add_scores(events: DataFrame, busy: list[str], store: str, profiles: DataFrame, forest: FlatForest,
+               since: _dt.date | None = None) -> DataFrame:
+    """``score_nights`` for events that are stored by account already."""
+    spark = events.sparkSession
     versions = spark.read.parquet(f"{store}/versions")
-    events = materialise(received_events(log), "received_events")
-    scored = score_vectors(nightly_features(events, versions, profiles), forest)
+    scored = score_vectors(nightly_features(events, busy, versions, profiles), forest).select(
+        *SCORE_COLUMNS[:8], *RULE_COLUMNS, "anomaly_score")
     ranked = score_columns(nightly_rank(materialise(scored, "nightly_scores"), "scored_on")).select(*SCORE_COLUMNS)
     _write_nights(ranked if since is None else ranked.where(F.col("scored_on") >= F.lit(since)), f"{store}/scores", "scored_on")
     return spark.read.parquet(f"{store}/scores").select(*SCORE_COLUMNS)
@@ -165,9 +183,10 @@ def nightly_risk_scoring(spark: SparkSession, base_dir: str, store: str | None =
                          model_id: str = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Every event's score on the night it was received, with the baselines of the night before."""
     run, store = shared_run(spark, base_dir), store or stage_path(spark, "nightly")
-    load_nights(run.access_log, store)
+    events, busy = received_events(run.access_log)
+    add_nights(events, store)
     forest = load_forest(run.table("forest_node"), run.table("forest_model"), model_id)
-    return score_nights(run.access_log, store, run.profiles, forest)
+    return add_scores(events, busy, store, run.profiles, forest)
 
 
 # Reference SQL (DuckDB): every version of the baselines from all events received by then.

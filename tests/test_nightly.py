@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from accessrisk.operators import baselines as B
 from accessrisk.operators.ranking import nightly_rank
+from accessrisk.operators.standardise import standardise_profiles
 from accessrisk.plans import nightly
 from accessrisk.plans.audit import AuditRun
+from tests.test_rules import profile_rows
 
 
 def event(i, user, hour, received, resource="HRIS", action="login"):
@@ -88,3 +90,28 @@ def test_role_figures_are_those_of_the_versions_before_the_night(spark, sf_dir):
         assert got.keys() == want.keys() and got
         for level, row in want.items():
             assert all(abs(got[level][c] - row[c]) < 1e-9 for c in B.ROLE_COLUMNS)
+
+
+def test_events_of_a_busy_account_meet_their_night_where_they_lie(spark, tmp_path):
+    rows = [event(i, "busy" if i % 2 else f"u{i % 40}", i % 90, 1 + i * 7 % 9, f"R{i % 5}") for i in range(600)]
+    events, busy = nightly.received_events(spark.createDataFrame(rows + rows[::10], LOG))
+    assert "busy" in busy
+    versions = nightly.add_nights(events, str(tmp_path / "store"))
+    people = standardise_profiles(profile_rows(spark, [dict(user_id="busy"), dict(user_id="u2")]))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features = nightly.nightly_features(events, busy, versions, people)
+        assert "Bucketed: true" in features._jdf.queryExecution().executedPlan().toString()
+        got = {r["event_id"]: r for r in features.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(got) == features.count() == 600
+    nights, firsts = {}, {}
+    for i, _, user, _, _, resource, *_, received in rows:
+        nights.setdefault(user, set()).add(received.date())
+        firsts[user, resource] = min(firsts.get((user, resource), (received, i)), (received, i))
+    for i, _, user, _, _, resource, *_, received in rows:
+        assert got[i]["scored_on"] == received.date()
+        assert got[i]["baseline_date"] == max((n for n in nights[user] if n < received.date()), default=None)
+        assert got[i]["is_first_time_resource"] == (firsts[user, resource][1] == i)
